@@ -37,9 +37,9 @@ def decoded_logins(spark: SparkSession, data_dir: str) -> DataFrame:
 def quarantined_logins(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records that do not decode, with the first failing rule and their raw text."""
     raw = logins(spark, data_dir)
-    df = decode_logins(raw.withColumn("__text", printable_text(F.col("value"))), keep=["partition", "offset", "timestamp", "__text"])
+    df = decode_logins(raw.withColumn("raw_text", printable_text(F.col("value"))), keep=["partition", "offset", "timestamp", "raw_text"])
     errors = df.where(F.col("status") == STATUS_ERROR).select(
-        "partition", "offset", "timestamp", "reason", F.col("__text").alias("value")
+        "partition", "offset", "timestamp", "reason", F.col("raw_text").alias("value")
     )
     return distinct_records(errors, ["partition", "offset"])
 
