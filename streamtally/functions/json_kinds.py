@@ -9,19 +9,21 @@ around it is ordinary Spark grouping.
 from __future__ import annotations
 
 import json
-
 import sys
 
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # Ship this module's functions to Python workers by value, so executors need no
 # installed copy of the package to run the helper.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-FIELD_KINDS_TYPE = "array<struct<field:string,kind:string>>"
+FIELD_KINDS_TYPE = T.ArrayType(
+    T.StructType([T.StructField("field", T.StringType()), T.StructField("kind", T.StringType())])
+)
 
 
 def _reject_constant(name: str):

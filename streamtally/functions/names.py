@@ -7,14 +7,14 @@ by it is ordinary Spark work.
 
 from __future__ import annotations
 
-import unicodedata
-
 import sys
+import unicodedata
 
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # Ship this module's functions to Python workers by value, so executors need no
 # installed copy of the package to run the helper.
@@ -28,7 +28,7 @@ def normal_form_of(name: str | None) -> str | None:
     return unicodedata.normalize("NFC", name.strip()).casefold()
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def _normal_form_udf(names: pd.Series) -> pd.Series:
     return names.map(normal_form_of)
 

@@ -9,17 +9,19 @@ same operators as a checkpointed stream.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from streamtally.functions.json_codec import STATUS_ERROR, printable_text
 from streamtally.functions.time import DAY_MS, MINUTE_MS, utc_day_of_ms
 from streamtally.operators.records import decode_logins, valid_logins
+from streamtally.operators.scans import running_max_before
 from streamtally.operators.windows import count_changelog, mark_late, window_counts
 from streamtally.schemas import LOGIN_MODEL, LOGIN_TABLE
 from streamtally.sources.topics import distinct_records, read_topic_table
 
 BURST_THRESHOLD = 5
+COMMIT_INTERVAL_MS = 10_000
 
 
 def logins(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -122,3 +124,43 @@ def dropped_late_records(spark: SparkSession, data_dir: str) -> DataFrame:
 def login_counts_with_day(spark: SparkSession, data_dir: str) -> DataFrame:
     counts = login_window_counts(spark, data_dir)
     return counts.withColumn("day", utc_day_of_ms(F.col("windowStart")))
+
+
+def coalesced_updates(spark: SparkSession, data_dir: str, commit_ms: int = COMMIT_INTERVAL_MS) -> DataFrame:
+    """Count revisions as a job committing every ``commit_ms`` emits them: merged per commit.
+
+    A landed record arrives at its partition's stream time (the greatest record
+    time up to and including it, in offset order), so its commit is the
+    ``commit_ms`` bucket of that arrival time.  One row per commit and
+    (userName, window) changed in it, with the running total after the commit; the
+    last row of each window equals its final count.
+    """
+    df = decode_logins(logins(spark, data_dir), keep=["partition", "offset", "timestamp"])
+    df = distinct_records(
+        df.select(
+            "partition",
+            "offset",
+            "timestamp",
+            "userName",
+            ((F.col("status") == "ok") & F.col("userName").isNotNull()).alias("counted"),
+        ),
+        ["partition", "offset"],
+    )
+    arrived = running_max_before(df, ["partition"], "offset", "timestamp", "before")
+    arrival = F.greatest(F.col("timestamp"), F.coalesce(F.col("before"), F.col("timestamp")))
+    commit = F.floor(F.unix_millis(arrival) / F.lit(commit_ms)) * F.lit(commit_ms)
+    valid = arrived.where("counted").withColumn("commitStart", commit)
+    window_start = F.unix_millis("timestamp") - F.pmod(F.unix_millis("timestamp"), F.lit(1000))
+    per_commit = valid.groupBy("userName", window_start.alias("windowStart"), "commitStart").agg(
+        F.count(F.lit(1)).alias("n")
+    )
+    running = Window.partitionBy("userName", "windowStart").orderBy("commitStart").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
+    return per_commit.select(
+        "commitStart",
+        "userName",
+        F.sum("n").over(running).alias("count"),
+        "windowStart",
+        (F.col("windowStart") + F.lit(1000)).alias("windowEnd"),
+    )

@@ -309,3 +309,19 @@ def read_dedup_output(spark: SparkSession, folder: str) -> DataFrame:
     cols = [f.name for f in ENVELOPE.fields]
     t = spark.read.parquet(folder)
     return t.select(*[F.col(c).cast(f.dataType).alias(c) for c, f in zip(cols, ENVELOPE.fields)])
+
+
+def dedup_login_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the landed login topic through the exactly-once landing job; read it back.
+
+    Each run lands into a fresh output folder with a fresh checkpoint inside the
+    shared folder, so the result is the topic with every position exactly once.
+    """
+    from streamtally.schemas import LOGIN_TABLE
+    from streamtally.session import fresh_dir
+
+    run = fresh_dir(spark, "dedup_login_records")
+    start_dedup(
+        spark, data_dir, f"{run}/out", f"{run}/checkpoint", glob=f"{LOGIN_TABLE}.parquet", trigger={"availableNow": True}
+    ).awaitTermination()
+    return read_dedup_output(spark, f"{run}/out")
