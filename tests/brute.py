@@ -6,6 +6,7 @@ tables; they exist to check the Spark jobs against an independent implementation
 
 from __future__ import annotations
 
+import datetime as dt
 import json
 import re
 from collections import defaultdict
@@ -58,7 +59,15 @@ def _long(v):
     return False, None
 
 
-_RULES = {"string": _string, "long": _long}
+def _integer(v):
+    if v is None:
+        return True, None
+    if isinstance(v, int) and not isinstance(v, bool) and BIGINT_MIN <= v <= BIGINT_MAX:
+        return True, v
+    return False, None
+
+
+_RULES = {"string": _string, "long": _long, "integer": _integer}
 
 
 def decode(raw: bytes | None, model: dict[str, str]):
@@ -105,7 +114,11 @@ def distinct_positions(rows: list[dict]) -> list[dict]:
 
 
 def epoch_ms(ts) -> int:
-    return int(ts.timestamp() * 1000) if ts.microsecond % 1000 == 0 else int(ts.timestamp() * 1_000_000) // 1000
+    """Epoch milliseconds of a datetime (naive values are UTC), floored."""
+    if ts.tzinfo is None:
+        ts = ts.replace(tzinfo=dt.timezone.utc)
+    delta = ts - dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
+    return (delta.days * 86_400_000_000 + delta.seconds * 1_000_000 + delta.microseconds) // 1000
 
 
 def valid_logins(path: str) -> list[dict]:
@@ -123,3 +136,27 @@ def window_counts(logins: list[dict], size_ms: int) -> dict[tuple[str, int], int
     for r in logins:
         counts[(r["userName"], r["ms"] - r["ms"] % size_ms)] += 1
     return dict(counts)
+
+
+ACCOUNT_FIELDS = {
+    "userName": "string", "displayName": "string", "email": "string", "plan": "string",
+    "status": "string", "country": "string", "updatedAt": "long",
+}
+
+
+def decoded(path: str, model: dict[str, str]) -> list[dict]:
+    """Distinct records with key text, status and decoded fields (prefixed ``f_``)."""
+    out = []
+    for r in distinct_positions(read_rows(path)):
+        status, reason, f = decode(r["value"], model)
+        key = None if r["key"] is None else bytes(r["key"]).decode("utf-8", "replace")
+        out.append({**r, "key_text": key, "status": status, "reason": reason, "ms": epoch_ms(r["timestamp"]),
+                    **{f"f_{k}": v for k, v in f.items()}})
+    return out
+
+
+def valid_logouts(path: str) -> list[dict]:
+    return [r for r in decoded(path, LOGOUT_FIELDS) if r["status"] == "ok" and r["f_userName"] is not None]
+
+
+COUNT_FIELDS = {"userName": "string", "count": "integer", "windowStart": "integer", "windowEnd": "integer"}
