@@ -217,3 +217,11 @@ def encode_json(fields: dict[str, Column]) -> Column:
     return F.to_json(
         F.struct(*[c.alias(n) for n, c in fields.items()]), {"ignoreNullFields": "false"}
     )
+
+
+def parse_schemaless(value: Column) -> Column:
+    """A record value read without a model: its JSON as a VARIANT (null when malformed).
+
+    Fields are reached with ``variant_get(v, '$.name', type)`` or ``v:name``.
+    """
+    return F.try_parse_json(value_text(value))

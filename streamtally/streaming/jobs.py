@@ -24,13 +24,15 @@ from pyspark.sql.utils import AnalysisException
 
 from streamtally.functions.json_codec import STATUS_ERROR, STATUS_OK, encode_json, printable_text
 from streamtally.operators.records import decode_counts, decode_logins
+from streamtally.plans.feeds import login_records, parse_feed
 from streamtally.plans.published import console_lines, fold_count_revisions, search_documents
-from streamtally.schemas import COUNT_TOPIC, ENVELOPE
+from streamtally.schemas import COUNT_TOPIC, ENVELOPE, LOGIN_TOPIC
 from streamtally.sources.topics import read_topic_stream
 from streamtally.streaming.sinks import (
     batch_path,
     topic_records,
     write_bulk_batch,
+    write_table_batch,
     write_text_batch,
     write_topic_batch,
 )
@@ -325,3 +327,35 @@ def dedup_login_records(spark: SparkSession, data_dir: str) -> DataFrame:
         spark, data_dir, f"{run}/out", f"{run}/checkpoint", glob=f"{LOGIN_TABLE}.parquet", trigger={"availableNow": True}
     ).awaitTermination()
     return read_dedup_output(spark, f"{run}/out")
+
+
+def start_feed_publish(
+    spark: SparkSession,
+    feed_folder: str,
+    topic_folder: str,
+    quarantine_folder: str,
+    checkpoint: str,
+    *,
+    glob: str | None = None,
+    trigger: dict | None = None,
+    topic: str = LOGIN_TOPIC,
+) -> StreamingQuery:
+    """Publish the delimited login feed as JSON login records with a null key.
+
+    Each micro-batch writes its accepted lines to the login topic and its rejected
+    lines, with the reason, to the quarantine; both writes are idempotent per batch.
+    """
+    source = read_topic_stream(spark, feed_folder, glob)
+
+    def emit(batch: DataFrame, batch_id: int) -> None:
+        parsed = parse_feed(batch.dropDuplicates(["topic", "partition", "offset"]))
+        parsed.persist()
+        recs = login_records(parsed)
+        write_topic_batch(topic_records(recs, F.col("key"), F.col("value"), topic, batch_id), topic_folder, batch_id)
+        rejects = parsed.where(F.col("reason").isNotNull() & (F.col("reason") != "skip")).select(
+            "partition", "offset", "reason", "line"
+        )
+        write_table_batch(rejects, quarantine_folder, batch_id)
+        parsed.unpersist()
+
+    return _trigger(source.writeStream.option("checkpointLocation", checkpoint).foreachBatch(emit), trigger).start()
