@@ -57,159 +57,102 @@ def printable_text(value: Column) -> Column:
     return F.make_valid_utf8(value.cast("string"))
 
 
-def _kind(v: Column) -> Column:
-    return F.schema_of_variant(v)
+_INTEGRAL = "({k} IN ('BIGINT', 'INT', 'SMALLINT', 'TINYINT') OR (startswith({k}, 'DECIMAL') AND endswith({k}, ',0)')))"
+_NUMBER = "({k} IN ('BIGINT', 'INT', 'SMALLINT', 'TINYINT', 'DOUBLE', 'FLOAT') OR startswith({k}, 'DECIMAL'))"
 
 
-def _is_number_kind(kind: Column) -> Column:
-    return kind.isin("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT") | kind.startswith(
-        "DECIMAL"
-    )
+def _string_value(v: str, k: str) -> str:
+    """A JSON string, or a JSON number as its text."""
+    return f"CASE WHEN {k} = 'STRING' OR {_NUMBER.format(k=k)} THEN try_variant_get({v}, '$', 'string') END"
 
 
-def _string_field(v: Column) -> tuple[Column, Column]:
-    kind = _kind(v)
-    ok = v.isNull() | (kind == "VOID") | (kind == "STRING") | _is_number_kind(kind)
-    value = F.when(kind == "STRING", F.try_variant_get(v, "$", "string")).when(
-        _is_number_kind(kind), F.try_variant_get(v, "$", "string")
+def _long_value(v: str, k: str) -> str:
+    """An integer, a string holding an integer, or a number truncated toward zero."""
+    text = f"try_variant_get({v}, '$', 'string')"
+    return (
+        f"CASE WHEN {k} = 'STRING' THEN CASE WHEN {text} RLIKE '{_INTEGER_TEXT}' THEN try_cast({text} AS BIGINT) END "
+        f"WHEN {_INTEGRAL.format(k=k)} THEN try_cast(try_variant_get({v}, '$', 'decimal(38,0)') AS BIGINT) "
+        f"WHEN startswith({k}, 'DECIMAL') THEN try_cast(try_variant_get({v}, '$', 'decimal(38,18)') AS BIGINT) "
+        f"WHEN {k} IN ('DOUBLE', 'FLOAT') THEN try_cast(try_variant_get({v}, '$', 'double') AS BIGINT) END"
     )
-    return ok, value
 
 
-def _long_field(v: Column) -> tuple[Column, Column]:
-    """Integer, string holding an integer, or a number truncated toward zero."""
-    kind = _kind(v)
-    as_text = F.try_variant_get(v, "$", "string")
-    from_string = F.when(as_text.rlike(_INTEGER_TEXT), as_text.try_cast("bigint"))
-    integral = kind.isin("BIGINT", "INT", "SMALLINT", "TINYINT") | (
-        kind.startswith("DECIMAL") & kind.endswith(",0)")
-    )
-    from_integral = F.try_variant_get(v, "$", "decimal(38,0)").try_cast("bigint")
-    from_fraction = F.when(
-        kind.startswith("DECIMAL"), F.try_variant_get(v, "$", "decimal(38,18)").try_cast("bigint")
-    ).when(kind.isin("DOUBLE", "FLOAT"), F.try_variant_get(v, "$", "double").try_cast("bigint"))
-    value = (
-        F.when(kind == "STRING", from_string)
-        .when(integral, from_integral)
-        .when(_is_number_kind(kind), from_fraction)
-    )
-    ok = v.isNull() | (kind == "VOID") | value.isNotNull()
-    return ok, value
+def _integer_value(v: str, k: str) -> str:
+    """A JSON integer fitting bigint; nothing else."""
+    return f"CASE WHEN {_INTEGRAL.format(k=k)} THEN try_cast(try_variant_get({v}, '$', 'decimal(38,0)') AS BIGINT) END"
 
 
-def _integer_field(v: Column) -> tuple[Column, Column]:
-    """A JSON integer (fitting bigint) or null; nothing else."""
-    kind = _kind(v)
-    integral = kind.isin("BIGINT", "INT", "SMALLINT", "TINYINT") | (
-        kind.startswith("DECIMAL") & kind.endswith(",0)")
-    )
-    value = F.when(integral, F.try_variant_get(v, "$", "decimal(38,0)").try_cast("bigint"))
-    ok = v.isNull() | (kind == "VOID") | value.isNotNull()
-    return ok, value
+_FIELD_VALUES = {"string": _string_value, "long": _long_value, "integer": _integer_value}
 
 
-_FIELD_RULES = {"string": _string_field, "long": _long_field, "integer": _integer_field}
+def _sql_string(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def decode_json(value: Column, model: dict[str, str]) -> Column:
-    """Decode a binary JSON record value by ``model`` as one column expression.
+def _decode_stages(value: str, model: dict[str, str]) -> list[list[tuple[str, str]]]:
+    """Decode steps as SQL expressions; each step reads only columns of earlier steps.
 
-    Returns ``struct<__status string, __reason string, <model fields typed>>``: status
-    is ``ok``, ``null`` (null bytes or JSON null) or ``error``; reason is set for
-    errors only; model fields are set for ``ok`` rows only.  ``decode_frame`` gives
-    the same result with each sub-expression evaluated once; prefer it for tables.
+    1. parse the text once (VARIANT-typed fields), flag null records, text that is
+       not an object or not UTF-8, and names outside the model;
+    2. take each field's VARIANT and its JSON kind;
+    3. convert each field by its kind rule (null when the kind is not allowed);
+    4. the error reason (first failing rule) and the status;
+    5. typed fields, set for ok records only.
     """
-    stages = _decode_stages(value, model)
-    cols: dict[str, Column] = {}
-    for stage in stages:
-        cols.update({name: _inline(expr, cols) for name, expr in stage})
-    return F.struct(*[cols[n].alias(n) for n in [STATUS_FIELD, REASON_FIELD, *model]])
-
-
-def _inline(expr, cols):
-    return expr(cols) if callable(expr) else expr
-
-
-def _decode_stages(value: Column, model: dict[str, str]):
-    """Decode steps; each step's expressions read only columns of earlier steps."""
-    text_col = "__text"
-    parsed_col = "__parsed"
     schema = ", ".join(f"`{name}` variant" for name in model) + ", `__corrupt` string"
-    names = F.array(*[F.lit(n) for n in model])
-    first = [
-        (text_col, value_text(value)),
-        ("__is_null", value.isNull()),
-    ]
-    second = [
-        (parsed_col, lambda c: F.from_json(c[text_col], schema, _STRICT_JSON)),
-        ("__null_record", lambda c: c["__is_null"] | c[text_col].rlike(_NULL_LITERAL)),
-        ("__bad_text", lambda c: F.try_validate_utf8(c[text_col]).isNull()
-         | ~F.ltrim(c[text_col], F.lit(" \t\r\n")).startswith("{")),
-        ("__unknown", lambda c: F.exists(F.json_object_keys(c[text_col]), lambda k: ~F.array_contains(names, k))),
+    options = ", ".join(f"{_sql_string(k)}, {_sql_string(v)}" for k, v in _STRICT_JSON.items())
+    names = ", ".join(_sql_string(n) for n in model)
+    text = f"CAST({value} AS STRING)"
+    parse = [
+        ("__parsed", f"from_json({text}, {_sql_string(schema)}, map({options}))"),
+        ("__null_record", f"{value} IS NULL OR {text} RLIKE {_sql_string(_NULL_LITERAL)}"),
+        ("__bad_text", f"try_validate_utf8({text}) IS NULL OR NOT startswith(ltrim(' \\t\\r\\n', {text}), '{{')"),
+        ("__unknown", f"exists(json_object_keys({text}), k -> NOT array_contains(array({names}), k))"),
     ]
-    third = [("__not_json", lambda c: c["__bad_text"] | c[parsed_col].isNull() | c[parsed_col]["__corrupt"].isNotNull())]
-    third += [(f"__v_{n}", (lambda n: lambda c: c[parsed_col][n])(n)) for n in model]
-    fourth = []
-    for name, kind in model.items():
-        def rule(c, name=name, kind=kind):
-            return _FIELD_RULES[kind](c[f"__v_{name}"])
-        fourth.append((f"__ok_{name}", (lambda rule: lambda c: rule(c)[0])(rule)))
-        fourth.append((f"__val_{name}", (lambda rule: lambda c: rule(c)[1])(rule)))
-
-    def all_ok(c):
-        out = None
-        for n in model:
-            out = c[f"__ok_{n}"] if out is None else out & c[f"__ok_{n}"]
-        return out
-
-    fifth = [
-        (
-            REASON_FIELD,
-            lambda c: F.when(c["__null_record"], F.lit(None).cast("string"))
-            .when(c["__not_json"], F.lit("not_json"))
-            .when(c["__unknown"], F.lit("unknown_field"))
-            .when(~all_ok(c), F.lit("bad_type")),
-        )
-    ]
-    sixth = [
+    kinds = [("__not_json", "__bad_text OR __parsed IS NULL OR __parsed.__corrupt IS NOT NULL")]
+    for i, name in enumerate(model):
+        kinds.append((f"__v{i}", f"__parsed.`{name}`"))
+        kinds.append((f"__k{i}", f"schema_of_variant(__parsed.`{name}`)"))
+    values = [(f"__val{i}", _FIELD_VALUES[kind](f"__v{i}", f"__k{i}")) for i, kind in enumerate(model.values())]
+    field_ok = " AND ".join(f"(__v{i} IS NULL OR __k{i} = 'VOID' OR __val{i} IS NOT NULL)" for i in range(len(model)))
+    reason = (
+        "CASE WHEN __null_record THEN NULL WHEN __not_json THEN 'not_json' "
+        f"WHEN __unknown THEN 'unknown_field' WHEN NOT ({field_ok}) THEN 'bad_type' END"
+    )
+    outcome = [
+        (REASON_FIELD, reason),
         (
             STATUS_FIELD,
-            lambda c: F.when(c["__null_record"], F.lit(STATUS_NULL))
-            .when(c[REASON_FIELD].isNotNull(), F.lit(STATUS_ERROR))
-            .otherwise(F.lit(STATUS_OK)),
-        )
+            f"CASE WHEN __null_record THEN '{STATUS_NULL}' WHEN ({reason}) IS NOT NULL THEN '{STATUS_ERROR}' ELSE '{STATUS_OK}' END",
+        ),
     ]
-    kinds = {"string": "string", "long": "bigint", "integer": "bigint"}
-    seventh = [
-        (n, (lambda n: lambda c: F.when(c[STATUS_FIELD] == STATUS_OK, c[f"__val_{n}"]).cast(kinds[model[n]]))(n))
-        for n in model
+    types = {"string": "STRING", "long": "BIGINT", "integer": "BIGINT"}
+    typed = [
+        (name, f"CAST(CASE WHEN {STATUS_FIELD} = '{STATUS_OK}' THEN __val{i} END AS {types[kind]})")
+        for i, (name, kind) in enumerate(model.items())
     ]
-    return [first, second, third, fourth, fifth, sixth, seventh]
+    return [parse, kinds, values, outcome, typed]
 
 
-def decode_frame(df, value: str, model: dict[str, str], keep: list[str]):
+def decode_frame(df, value: str, model: dict[str, str], keep: list[str], fields: list[str] | None = None):
     """``df`` with ``keep`` columns plus ``__status``, ``__reason`` and the model fields.
 
     Each decode step is its own projection, so the JSON text is parsed once and
-    every kind check is computed once per record.  Works on batch and streaming
+    every kind check is computed once per record.  ``fields`` limits the model
+    fields returned (every field is still checked).  Works on batch and streaming
     DataFrames alike.
     """
-    carried = list(keep)
-    out = df.select(*[F.col(c) for c in keep], F.col(value).alias("__value"))
-    produced: list[str] = []
-    for stage in _decode_stages(F.col("__value"), model):
-        cols = {c: F.col(c) for c in produced}
-        out = out.select(
-            *[F.col(c) for c in carried],
-            *[F.col(c) for c in produced],
-            *[_inline(expr, cols).alias(name) for name, expr in stage],
-        )
+    carried = [f"`{c}`" for c in keep]
+    out = df.selectExpr(*carried, f"`{value}` AS __value")
+    produced: list[str] = ["__value"]
+    for stage in _decode_stages("__value", model):
+        out = out.selectExpr(*carried, *produced, *[f"{sql} AS {name}" for name, sql in stage])
         produced += [name for name, _ in stage]
     # The decoded row leaves through a generator: predicates of later steps (status
     # filters) then stay above it instead of being inlined into a scan-side filter,
     # where the JSON would be parsed again for every reference.
-    final = [*carried, STATUS_FIELD, REASON_FIELD, *model]
-    return out.select(F.inline(F.array(F.struct(*[F.col(c) for c in final]))))
+    final = [*carried, STATUS_FIELD, REASON_FIELD, *[f"`{n}`" for n in (model if fields is None else fields)]]
+    return out.selectExpr(f"inline(array(struct({', '.join(final)})))")
 
 
 def encode_json(fields: dict[str, Column]) -> Column:

@@ -26,31 +26,36 @@ def decode_records(
     keep: list[str] | None = None,
     status_name: str = "status",
     reason_name: str = "reason",
+    fields: list[str] | None = None,
+    with_key: bool = True,
 ) -> DataFrame:
     """Envelope rows -> ``keep`` columns, key text, status, reason and the model's fields.
 
     ``status_name`` and ``reason_name`` rename the decode status and error reason for
-    models that have fields of those names.
+    models that have fields of those names.  ``fields`` limits the model fields
+    returned and ``with_key=False`` leaves out the key text, so a job carries only
+    the columns it uses past the decode.
     """
     keep = keep if keep is not None else ["topic", "partition", "offset", "timestamp"]
-    with_key = df.select(*[F.col(c) for c in keep], key_text().alias("__key"), F.col("value"))
-    decoded = decode_frame(with_key, "value", model, [*keep, "__key"])
+    extra = [key_text().alias("__key")] if with_key else []
+    framed = df.select(*[F.col(c) for c in keep], *extra, F.col("value"))
+    decoded = decode_frame(framed, "value", model, [*keep, *(["__key"] if with_key else [])], fields)
     return decoded.select(
         *keep,
-        F.col("__key").alias("key"),
+        *([F.col("__key").alias("key")] if with_key else []),
         F.col(STATUS_FIELD).alias(status_name),
         F.col(REASON_FIELD).alias(reason_name),
-        *model,
+        *(model if fields is None else fields),
     )
 
 
-def decode_logins(df: DataFrame, keep: list[str] | None = None) -> DataFrame:
-    return decode_records(df, LOGIN_MODEL, keep)
+def decode_logins(df: DataFrame, keep: list[str] | None = None, **kw) -> DataFrame:
+    return decode_records(df, LOGIN_MODEL, keep, **kw)
 
 
-def decode_logouts(df: DataFrame, keep: list[str] | None = None) -> DataFrame:
+def decode_logouts(df: DataFrame, keep: list[str] | None = None, **kw) -> DataFrame:
     """Logout records; the decode error reason is ``decode_reason`` (``reason`` is a field)."""
-    return decode_records(df, LOGOUT_MODEL, keep, reason_name="decode_reason")
+    return decode_records(df, LOGOUT_MODEL, keep, reason_name="decode_reason", **kw)
 
 
 def decode_counts(df: DataFrame, keep: list[str] | None = None) -> DataFrame:
@@ -76,7 +81,8 @@ def valid_logins(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
     columns = columns or ["partition", "offset", "timestamp", "userName"]
     need = list(dict.fromkeys(["partition", "offset", *columns]))
     envelope = [c for c in need if c in ("topic", "partition", "offset", "timestamp", "timestampType")]
-    logins = decode_logins(df, keep=envelope)
+    fields = list(dict.fromkeys(["userName", *[c for c in need if c in LOGIN_MODEL]]))
+    logins = decode_logins(df, keep=envelope, fields=fields, with_key="key" in need)
     valid = logins.where((F.col("status") == STATUS_OK) & F.col("userName").isNotNull())
     return distinct_records(valid.select(*need), ["partition", "offset"]).select(*columns)
 
@@ -86,6 +92,7 @@ def valid_logouts(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
     columns = columns or ["partition", "offset", "timestamp", "userName"]
     need = list(dict.fromkeys(["partition", "offset", *columns]))
     envelope = [c for c in need if c in ("topic", "partition", "offset", "timestamp", "timestampType")]
-    logouts = decode_logouts(df, keep=envelope)
+    fields = list(dict.fromkeys(["userName", *[c for c in need if c in LOGOUT_MODEL]]))
+    logouts = decode_logouts(df, keep=envelope, fields=fields, with_key="key" in need)
     valid = logouts.where((F.col("status") == STATUS_OK) & F.col("userName").isNotNull())
     return distinct_records(valid.select(*need), ["partition", "offset"]).select(*columns)
