@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from streamtally.functions.json_codec import REASON_FIELD, STATUS_FIELD, STATUS_NULL, STATUS_OK, decode_frame
 from streamtally.schemas import ACCOUNT_MODEL, COUNT_MODEL, LOGIN_MODEL, LOGOUT_MODEL
-from streamtally.sources.topics import distinct_records
+from streamtally.sources.topics import distinct_records, spread_partitions
 
 
 def key_text(key: Column | None = None) -> Column:
@@ -38,7 +38,7 @@ def decode_records(
     """
     keep = keep if keep is not None else ["topic", "partition", "offset", "timestamp"]
     extra = [key_text().alias("__key")] if with_key else []
-    framed = df.select(*[F.col(c) for c in keep], *extra, F.col("value"))
+    framed = spread_partitions(df).select(*[F.col(c) for c in keep], *extra, F.col("value"))
     decoded = decode_frame(framed, "value", model, [*keep, *(["__key"] if with_key else [])], fields)
     return decoded.select(
         *keep,

@@ -24,20 +24,20 @@ def table_path(data_dir: str, table: str) -> str:
     return f"{data_dir.rstrip('/')}/{table}.parquet"
 
 
-def read_topic(spark: SparkSession, path: str, spread: bool = True) -> DataFrame:
-    """Batch read of a landed topic table, with the explicit envelope schema.
-
-    Record decoding is CPU-bound per row.  When the scan yields fewer splits than
-    the cluster has cores (a small table written as one row group), the records
-    are spread round-robin over ``defaultParallelism`` tasks first; a large table
-    already has far more splits than cores and is left as scanned.
-    """
-    df = spark.read.schema(ENVELOPE).parquet(path)
-    return spread_partitions(df) if spread else df
+def read_topic(spark: SparkSession, path: str) -> DataFrame:
+    """Batch read of a landed topic table, with the explicit envelope schema."""
+    return spark.read.schema(ENVELOPE).parquet(path)
 
 
 def spread_partitions(df: DataFrame) -> DataFrame:
-    """Round-robin ``df`` over the cluster's cores when it has fewer partitions."""
+    """Round-robin a batch ``df`` over the cluster's cores when it has fewer partitions.
+
+    Record decoding is CPU-bound per row.  A small table written as one row group
+    scans as one task; spreading it first lets every core decode.  A large table
+    already has far more splits than cores and is left as scanned (no shuffle).
+    """
+    if df.isStreaming:
+        return df
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
         return df.repartition(cores)
