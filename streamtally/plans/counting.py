@@ -46,6 +46,20 @@ def quarantined_logins(spark: SparkSession, data_dir: str) -> DataFrame:
     return distinct_records(errors, ["partition", "offset"])
 
 
+def checked_logins(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
+    """Decodable login records (ok and null), the clean side of the quarantine.
+
+    With ``strict``, the job fails at the first undecodable record instead of
+    setting it aside.
+    """
+    df = decode_logins(logins(spark, data_dir), keep=["partition", "offset", "timestamp"])
+    if strict:
+        failure = F.format_string("undecodable login record at partition %s offset %s (%s)", "partition", "offset", "reason")
+        df = df.withColumn("status", F.when(F.col("status") == STATUS_ERROR, F.raise_error(failure)).otherwise(F.col("status")))
+    clean = df.where(F.col("status") != STATUS_ERROR)
+    return distinct_records(clean.select("partition", "offset", "timestamp", "key", "status", *LOGIN_MODEL), ["partition", "offset"])
+
+
 def login_window_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid logins per user and 1-second window of record time."""
     return window_counts(valid_logins(logins(spark, data_dir)), 1000)

@@ -78,9 +78,10 @@ def counts_configurable_sink_to(
     """Write the login counts to ``path`` as ``fmt`` and read them back typed."""
     opts = dict(options or {})
     if fmt == "csv":
-        # keep empty and space-padded user names exactly as they are
+        # keep space-padded user names exactly as they are; nulls are written as \N so
+        # that an empty name (written as "") reads back empty, not null
         opts = {"header": "true", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
-                "emptyValue": '""', "nullValue": "", **opts}
+                "nullValue": "\\N", **opts}
     write_configured(login_window_counts(spark, data_dir), path, fmt, opts)
     return read_configured(spark, path, fmt, COUNTS_SCHEMA, opts)
 

@@ -55,16 +55,18 @@ def all_topics(spark: SparkSession, data_dir: str) -> DataFrame:
 def exact_duplicate_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Positions landed more than once, with the number of copies and whether they agree.
 
-    ``min(row) <=> max(row)`` decides agreement with constant memory per position,
+    Two hash aggregates: rows are first counted per distinct full row (binary
+    compared byte by byte, nulls equal), then per position the counts are summed
+    and the distinct rows counted.  Copies collapse in the map-side partial step,
     so even a record landed millions of times never gathers its copies in one place.
     """
     df = all_topics(spark, data_dir)
-    row = F.struct(*[F.col(c) for c in ENVELOPE_COLUMNS])
+    per_row = df.groupBy(*ENVELOPE_COLUMNS).agg(F.count(F.lit(1)).alias("n"))
     return (
-        df.groupBy("topic", "partition", "offset")
-        .agg(F.count(F.lit(1)).alias("copies"), F.min(row).alias("lo"), F.max(row).alias("hi"))
+        per_row.groupBy("topic", "partition", "offset")
+        .agg(F.sum("n").alias("copies"), F.count(F.lit(1)).alias("variants"))
         .where(F.col("copies") > 1)
-        .select("topic", "partition", "offset", "copies", F.col("lo").eqNullSafe(F.col("hi")).alias("identical"))
+        .select("topic", "partition", "offset", "copies", (F.col("variants") == 1).alias("identical"))
     )
 
 
