@@ -249,3 +249,20 @@ def shared_ip_user_clusters(
     labels = components(edges, node="userName", group="g")
     size = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))
     return labels.join(size, "label").select("userName", F.col("label").alias("cluster_id"), "cluster_size")
+
+
+def new_users_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per UTC day: active users, users whose first valid login ever falls that day, and returning users.
+
+    First logins are a per-user minimum (a grouped aggregate, partial per task),
+    joined back to the per-user days; no user's logins are ever ordered.
+    """
+    v = _valid(spark, data_dir).withColumn("day", utc_day(F.col("timestamp")))
+    days = v.groupBy("userName", "day").agg(F.count(F.lit(1)).alias("n"))
+    first = days.groupBy("userName").agg(F.min("day").alias("first_day"))
+    joined = days.join(first, "userName")
+    return joined.groupBy("day").agg(
+        F.count(F.lit(1)).alias("active_users"),
+        F.count_if(F.col("day") == F.col("first_day")).alias("new_users"),
+        F.count_if(F.col("day") > F.col("first_day")).alias("returning_users"),
+    )
