@@ -14,7 +14,7 @@ from streamtally.functions.json_codec import STATUS_ERROR, STATUS_NULL, STATUS_O
 from streamtally.functions.json_kinds import field_kinds
 from streamtally.functions.text import render_login
 from streamtally.functions.time import HOUR_MS, bucket_timestamp, format_event_time
-from streamtally.operators.records import decode_accounts, decode_counts, decode_logins
+from streamtally.operators.records import decode_accounts, decode_counts
 from streamtally.operators.scans import previous_value
 from streamtally.plans.counting import decoded_logins, logins
 from streamtally.schemas import ACCOUNT_MODEL, ACCOUNT_TABLE, COUNT_MODEL, COUNT_TABLE, ENVELOPE_COLUMNS, TOPIC_TABLES
