@@ -107,7 +107,9 @@ def _decode_stages(value: str, model: dict[str, str]) -> list[list[tuple[str, st
         ("__parsed", f"from_json({text}, {_sql_string(schema)}, map({options}))"),
         ("__null_record", f"{value} IS NULL OR {text} RLIKE {_sql_string(_NULL_LITERAL)}"),
         ("__bad_text", f"try_validate_utf8({text}) IS NULL OR NOT startswith(ltrim(' \\t\\r\\n', {text}), '{{')"),
-        ("__unknown", f"exists(json_object_keys({text}), k -> NOT array_contains(array({names}), k))"),
+        # lambda-free on purpose: plans holding lambda functions do not match when
+        # compared, which would stop Spark from reusing a shared decode's shuffle
+        ("__unknown", f"size(array_except(json_object_keys({text}), array({names}))) > 0"),
     ]
     kinds = [("__not_json", "__bad_text OR __parsed IS NULL OR __parsed.__corrupt IS NOT NULL")]
     for i, name in enumerate(model):
