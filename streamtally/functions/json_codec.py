@@ -37,7 +37,7 @@ _STRICT_JSON = {
 # The JSON literal null as a whole record; text after it is ignored, like after an object.
 _NULL_LITERAL = r"^[ \t\r\n]*null($|[^\p{L}\p{N}_$])"
 
-_INTEGER_TEXT = r"^-?[0-9]+$"
+_INTEGER_TEXT = r"^-?[0-9]+\\z"
 
 STATUS_FIELD = "__status"
 REASON_FIELD = "__reason"
