@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamtally.functions.names import normal_form
@@ -16,6 +16,7 @@ from streamtally.functions.net import is_ipv4
 from streamtally.functions.time import HOUR_MS, MINUTE_MS, bucket_start, bucket_timestamp, epoch_ms, utc_day
 from streamtally.operators.graph import components
 from streamtally.operators.ranking import top_k
+from streamtally.operators.scans import running_max_before
 from streamtally.operators.records import valid_logins, valid_logouts
 from streamtally.plans.counting import logins
 from streamtally.schemas import LOGOUT_TABLE
@@ -177,7 +178,9 @@ def probe_gap_minutes(
 ) -> DataFrame:
     """Minutes of the checked span without a probe login, with the length of their gap.
 
-    The minute grid is sized by the span parameters, not by the data.
+    The gap holding an empty minute runs from just after the previous probe minute to
+    just before the next one (or the span's ends).  Both neighbours come from ordered
+    scans over the minute grid in day blocks, so no step sees the whole grid at once.
     """
     lo = int(first_minute.timestamp() * 1000) // MINUTE_MS
     hi = int(last_minute.timestamp() * 1000) // MINUTE_MS
@@ -187,13 +190,23 @@ def probe_gap_minutes(
         .select((F.floor(epoch_ms(F.col("timestamp")) / MINUTE_MS)).alias("m"))
         .where(F.col("m").between(lo, hi))
         .distinct()
+        .withColumn("probe", F.lit(True))
+    )
+    grid = spark.range(lo, hi + 1).select(F.col("id").alias("m"), F.lit(0).alias("g"))
+    marked = grid.join(probes, "m", "left").select(
+        "g", "m", "probe", F.when(F.col("probe"), F.col("m")).alias("pm"), F.when(F.col("probe"), -F.col("m")).alias("neg_pm"),
+        (-F.col("m")).alias("neg_m"),
+    )
+    day = 1440
+    with_prev = running_max_before(marked, ["g"], "m", "pm", "prev_probe", block_size=day)
+    with_both = running_max_before(with_prev, ["g"], "neg_m", "neg_pm", "neg_next_probe", block_size=day)
+    empty = with_both.where(F.col("probe").isNull())
+    prev_probe = F.coalesce(F.col("prev_probe"), F.lit(lo - 1))
+    next_probe = F.coalesce(-F.col("neg_next_probe"), F.lit(hi + 1))
+    return empty.select(
+        F.timestamp_millis(F.col("m") * MINUTE_MS).alias("minuteStart"),
+        (next_probe - prev_probe - 1).cast("bigint").alias("gap_minutes"),
     )
-    grid = spark.range(lo, hi + 1).select(F.col("id").alias("m"))
-    empty = grid.join(probes, "m", "left_anti")
-    run = F.col("m") - F.row_number().over(Window.orderBy("m"))
-    runs = empty.withColumn("run", run)
-    sized = runs.withColumn("gap_minutes", F.count(F.lit(1)).over(Window.partitionBy("run")))
-    return sized.select(F.timestamp_millis(F.col("m") * MINUTE_MS).alias("minuteStart"), "gap_minutes")
 
 
 def user_name_near_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
