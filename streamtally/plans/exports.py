@@ -6,6 +6,8 @@ replaces exactly the days it writes and never appends duplicates.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -41,8 +43,15 @@ def login_counts_backfill_to(spark: SparkSession, data_dir: str, path: str) -> D
     return spark.read.parquet(path).select("userName", "count", "windowStart", "windowEnd", "day")
 
 
+def _output_for(spark: SparkSession, name: str, data_dir: str) -> str:
+    """A stable output folder per job and input folder: reruns over the same input
+    replace their own output, and outputs of different inputs never mix."""
+    digest = hashlib.sha1(data_dir.rstrip("/").encode("utf-8")).hexdigest()[:12]
+    return job_dir(spark, "tables", name, digest)
+
+
 def login_counts_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
-    return login_counts_backfill_to(spark, data_dir, job_dir(spark, "tables", "login_counts"))
+    return login_counts_backfill_to(spark, data_dir, _output_for(spark, "login_counts", data_dir))
 
 
 def login_table_export_to(spark: SparkSession, data_dir: str, path: str) -> DataFrame:
@@ -57,7 +66,7 @@ def login_table_export_to(spark: SparkSession, data_dir: str, path: str) -> Data
 
 
 def login_table_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    return login_table_export_to(spark, data_dir, job_dir(spark, "tables", "logins"))
+    return login_table_export_to(spark, data_dir, _output_for(spark, "logins", data_dir))
 
 
 def write_configured(df: DataFrame, path: str, fmt: str, options: dict[str, str] | None = None) -> None:
@@ -87,4 +96,4 @@ def counts_configurable_sink_to(
 
 
 def counts_configurable_sink(spark: SparkSession, data_dir: str, fmt: str = "parquet") -> DataFrame:
-    return counts_configurable_sink_to(spark, data_dir, job_dir(spark, "sinks", f"counts_{fmt}"), fmt)
+    return counts_configurable_sink_to(spark, data_dir, _output_for(spark, f"counts_{fmt}", data_dir), fmt)
