@@ -9,13 +9,16 @@ from pyspark.sql import SparkSession
 
 # Settings the jobs are written for: adaptive execution re-plans joins and shuffle
 # sizes at run time (broadcasting only sides measured to be small, splitting skewed
-# join partitions), and times are handled in UTC.
+# join partitions), times are handled in UTC, and streaming state lives in RocksDB
+# (off the JVM heap, spilling to local disk, checkpointed incrementally).
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 
