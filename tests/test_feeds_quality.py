@@ -50,7 +50,7 @@ def parse_line(line):
             i = j + 1
 
 
-def judge(raw):
+def classify_line(raw):
     if raw is None:
         return "skip", None, None
     line = re.sub(r"(\r\n|\n|\r)\Z", "", bytes(raw).decode("utf-8", "replace"))
@@ -70,7 +70,7 @@ def judge(raw):
 
 @pytest.fixture(scope="module")
 def feed(odd_dir):
-    return [(r, *judge(r["value"])) for r in brute.distinct_positions(brute.read_rows(f"{odd_dir}/login_csv_topic.parquet"))]
+    return [(r, *classify_line(r["value"])) for r in brute.distinct_positions(brute.read_rows(f"{odd_dir}/login_csv_topic.parquet"))]
 
 
 def test_csv_parser_edges():
