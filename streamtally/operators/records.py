@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from streamtally.functions.json_codec import REASON_FIELD, STATUS_FIELD, STATUS_NULL, STATUS_OK, decode_frame
+from streamtally.functions.json_codec import REASON_FIELD, STATUS_ERROR, STATUS_FIELD, STATUS_NULL, STATUS_OK, decode_frame
 from streamtally.schemas import ACCOUNT_MODEL, COUNT_MODEL, LOGIN_MODEL, LOGOUT_MODEL
 from streamtally.sources.topics import distinct_records, spread_partitions
 
@@ -70,6 +70,18 @@ def decode_accounts(df: DataFrame, keep: list[str] | None = None) -> DataFrame:
     )
 
 
+def strict_status() -> Column:
+    """The decode ``status`` column, failing the job at the first undecodable record.
+
+    The check replaces the status itself, so every filter on status evaluates it and
+    the optimizer cannot prune it away.
+    """
+    failure = F.raise_error(
+        F.format_string("undecodable record at partition %s offset %s (%s)", "partition", "offset", "reason")
+    )
+    return F.when(F.col("status") == STATUS_ERROR, failure).otherwise(F.col("status"))
+
+
 def valid_logins(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Distinct login records that decode to a login with a non-null ``userName``.
 

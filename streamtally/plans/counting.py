@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from streamtally.functions.json_codec import STATUS_ERROR, printable_text
 from streamtally.functions.time import DAY_MS, MINUTE_MS, utc_day_of_ms
-from streamtally.operators.records import decode_logins, valid_logins
+from streamtally.operators.records import decode_logins, strict_status, valid_logins
 from streamtally.operators.scans import running_max_before
 from streamtally.operators.windows import count_changelog, mark_late, window_counts
 from streamtally.schemas import LOGIN_MODEL, LOGIN_TABLE
@@ -54,8 +54,7 @@ def checked_logins(spark: SparkSession, data_dir: str, strict: bool = False) ->
     """
     df = decode_logins(logins(spark, data_dir), keep=["partition", "offset", "timestamp"])
     if strict:
-        failure = F.format_string("undecodable login record at partition %s offset %s (%s)", "partition", "offset", "reason")
-        df = df.withColumn("status", F.when(F.col("status") == STATUS_ERROR, F.raise_error(failure)).otherwise(F.col("status")))
+        df = df.withColumn("status", strict_status())
     clean = df.where(F.col("status") != STATUS_ERROR)
     return distinct_records(clean.select("partition", "offset", "timestamp", "key", "status", *LOGIN_MODEL), ["partition", "offset"])
 

@@ -23,7 +23,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.utils import AnalysisException
 
 from streamtally.functions.json_codec import STATUS_ERROR, STATUS_OK, encode_json, printable_text
-from streamtally.operators.records import decode_counts, decode_logins
+from streamtally.operators.records import decode_counts, decode_logins, strict_status
 from streamtally.plans.feeds import login_records, parse_feed
 from streamtally.plans.published import console_lines, fold_count_revisions, search_documents
 from streamtally.schemas import COUNT_TOPIC, ENVELOPE, LOGIN_TOPIC
@@ -41,17 +41,21 @@ COMMIT_INTERVAL = {"processingTime": "10 seconds"}
 DEDUP_BLOCK = 1 << 20
 
 
-def login_count_stream(source: DataFrame, watermark: str | None = "1 day", size: str = "1 second") -> DataFrame:
+def login_count_stream(
+    source: DataFrame, watermark: str | None = "1 day", size: str = "1 second", strict: bool = False
+) -> DataFrame:
     """Streaming counts per user and window from envelope records.
 
     Landed copies of a record (same partition, offset and time) count once.  With a
     watermark, window and copy state is dropped once the watermark passes it; with
     ``None`` every window is kept (exact counts for any lateness, unbounded state).
+    With ``strict``, the first undecodable record fails the job.
     """
     decoded = decode_logins(source, keep=["partition", "offset", "timestamp"])
-    valid = decoded.where((F.col("status") == STATUS_OK) & F.col("userName").isNotNull()).select(
-        "partition", "offset", "timestamp", "userName"
-    )
+    if strict:
+        decoded = decoded.withColumn("status", strict_status())
+    keep = (F.col("status") == STATUS_OK) & F.col("userName").isNotNull()
+    valid = decoded.where(keep).select("partition", "offset", "timestamp", "userName")
     if watermark:
         valid = valid.withWatermark("timestamp", watermark)
     once = valid.dropDuplicates(["partition", "offset", "timestamp"])
@@ -98,22 +102,13 @@ def start_login_counts(
     ``strict`` fails the job on the first undecodable record instead of quarantining.
     """
     source = read_topic_stream(spark, source_folder, glob, max_files_per_trigger)
-    counts = login_count_stream(source, watermark)
+    counts = login_count_stream(source, watermark, strict=strict)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         key, value = count_record_values(batch)
         write_topic_batch(topic_records(batch, key, value, topic, batch_id), counts_folder, batch_id)
 
     queries = []
-    if strict:
-        checked = decode_logins(source, keep=["partition", "offset"]).select(
-            F.when(F.col("status") == STATUS_ERROR, F.raise_error(F.format_string(
-                "undecodable login record at partition %s offset %s (%s)", "partition", "offset", "reason"
-            ))).alias("failure")
-        )
-        queries.append(
-            _trigger(checked.writeStream.format("noop").option("checkpointLocation", f"{checkpoint}/strict"), trigger).start()
-        )
     queries.append(
         _trigger(
             counts.writeStream.outputMode("update")
