@@ -135,6 +135,18 @@ def start_login_counts(
     return queries
 
 
+def rows_dropped_as_late(query: StreamingQuery) -> int:
+    """Records a counting query dropped as too late (behind the watermark) so far in this run.
+
+    Read from the query's progress reports: each state operator (copy removal and
+    window counts) reports the rows it received behind the watermark.  Late landed
+    copies are included, so this is at least the number of logins left uncounted.
+    """
+    return sum(
+        op.get("numRowsDroppedByWatermark", 0) for p in query.recentProgress for op in p.get("stateOperators", [])
+    )
+
+
 def read_topic_folder(spark: SparkSession, folder: str) -> DataFrame:
     """A file-backed topic written by the sinks here (all batch folders), batch mode."""
     return spark.read.schema(ENVELOPE).option("recursiveFileLookup", "true").parquet(folder)

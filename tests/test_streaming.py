@@ -76,6 +76,11 @@ def test_stream_quarantine_and_watermark(spark, odd_dir, scratch_dir):
     full = counting.login_window_counts(spark, odd_dir).alias("f")
     joined = got.join(full, ["userName", "windowStart"], "left")
     assert joined.where(F.col("f.count").isNull() | (F.col("g.count") > F.col("f.count"))).count() == 0
+    # the watermark's drops are the logins the published counts miss, plus late landed copies
+    missing = full.agg(F.sum("count")).first()[0] - got.agg(F.sum("count")).first()[0]
+    raw = spark.read.parquet(f"{odd_dir}/login_topic.parquet")
+    copies = raw.count() - raw.select("partition", "offset").distinct().count()
+    assert missing <= jobs.rows_dropped_as_late(qs[0]) <= missing + copies
 
 
 def test_strict_mode_fails_on_bad_record(spark, odd_dir, scratch_dir):
