@@ -18,7 +18,7 @@ Error reasons, first match wins:
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Strict JSON: no single quotes, no NaN/Infinity, no comments, no leading zeros.
@@ -136,7 +136,9 @@ def _decode_stages(value: str, model: dict[str, str]) -> list[list[tuple[str, st
     return [parse, kinds, values, outcome, typed]
 
 
-def decode_frame(df, value: str, model: dict[str, str], keep: list[str], fields: list[str] | None = None):
+def decode_frame(
+    df: DataFrame, value: str, model: dict[str, str], keep: list[str], fields: list[str] | None = None
+) -> DataFrame:
     """``df`` with ``keep`` columns plus ``__status``, ``__reason`` and the model fields.
 
     Each decode step is its own projection, so the JSON text is parsed once and

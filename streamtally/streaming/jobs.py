@@ -17,7 +17,7 @@ the topic from the earliest record.  The default trigger commits every 10 second
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.utils import AnalysisException
@@ -26,7 +26,8 @@ from streamtally.functions.json_codec import STATUS_ERROR, STATUS_OK, encode_jso
 from streamtally.operators.records import decode_counts, decode_logins, strict_status
 from streamtally.plans.feeds import login_records, parse_feed
 from streamtally.plans.published import console_lines, fold_count_revisions, search_documents
-from streamtally.schemas import COUNT_TOPIC, ENVELOPE, LOGIN_TOPIC
+from streamtally.schemas import COUNT_TOPIC, ENVELOPE, LOGIN_TABLE, LOGIN_TOPIC
+from streamtally.session import fresh_dir
 from streamtally.sources.topics import read_topic_stream
 from streamtally.streaming.sinks import (
     batch_path,
@@ -71,11 +72,9 @@ def login_count_stream(
     )
 
 
-def count_record_values(counts: DataFrame) -> tuple:
+def count_record_columns() -> tuple[Column, Column]:
     """(key, value) columns of published count records: key = user, value = JSON."""
-    value = encode_json(
-        {n: F.col(n) for n in ["userName", "count", "windowStart", "windowEnd"]}
-    )
+    value = encode_json({n: F.col(n) for n in ["userName", "count", "windowStart", "windowEnd"]})
     return F.col("userName"), value
 
 
@@ -105,7 +104,7 @@ def start_login_counts(
     counts = login_count_stream(source, watermark, strict=strict)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        key, value = count_record_values(batch)
+        key, value = count_record_columns()
         write_topic_batch(topic_records(batch, key, value, topic, batch_id), counts_folder, batch_id)
 
     queries = []
@@ -326,9 +325,6 @@ def dedup_login_records(spark: SparkSession, data_dir: str) -> DataFrame:
     Each run lands into a fresh output folder with a fresh checkpoint inside the
     shared folder, so the result is the topic with every position exactly once.
     """
-    from streamtally.schemas import LOGIN_TABLE
-    from streamtally.session import fresh_dir
-
     run = fresh_dir(spark, "dedup_login_records")
     start_dedup(
         spark, data_dir, f"{run}/out", f"{run}/checkpoint", glob=f"{LOGIN_TABLE}.parquet", trigger={"availableNow": True}
