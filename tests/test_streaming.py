@@ -141,3 +141,38 @@ def test_console_search_and_table_streams(spark, odd_dir, scratch_dir):
     jobs.merge_count_batch(spark, again, table)
     assert _same(jobs.read_counts_table(spark, table), published.counts_table_upsert(spark, odd_dir))
     assert os.path.isdir(table)
+
+
+def test_update_mode_script(spark, scratch_dir):
+    """Five micro-batches (1 s windows, one-day watermark): revisions, a late record
+    still accepted, then one dropped once the watermark has passed its window."""
+    import time as _time
+
+    from streamtally.schemas import ENVELOPE
+
+    base_ms = 1545346143000
+    batches = [[("a", 0), ("a", 999), ("b", 1000)], [("a", 500)], [("c", 172_800_000)], [("a", 1)], [("a", 2)]]
+    folder = f"{scratch_dir}/update_script"
+    offset = 0
+    for i, batch in enumerate(batches):
+        rows = []
+        for user, ms in batch:
+            value = json.dumps({"userName": user, "userPassword": "pw", "ip": "10.0.0.1", "date": base_ms + ms})
+            rows.append((user.encode(), value.encode(), "users-login", 0, offset, 0, base_ms + ms))
+            offset += 1
+        schema = "key binary, value binary, topic string, partition int, offset bigint, timestampType int, ms bigint"
+        df = spark.createDataFrame(rows, schema).withColumn("timestamp", F.timestamp_millis("ms")).drop("ms")
+        df.select(*[f.name for f in ENVELOPE.fields]).coalesce(1).write.mode("append").parquet(f"{folder}/in")
+        _time.sleep(1.1)  # files are picked up in modification-time order, one per micro-batch
+    qs = jobs.start_login_counts(spark, f"{folder}/in", f"{folder}/out", f"{folder}/ckpt", trigger=NOW, max_files_per_trigger=1)
+    for q in qs:
+        q.awaitTermination()
+    out = jobs.read_topic_folder(spark, f"{folder}/out").select(F.col("value").cast("string").alias("value"), "offset")
+    per_batch: dict[int, set] = {}
+    for r in out.collect():
+        d = json.loads(r.value)
+        # the publishing batch id sits in the high bits of the record offset
+        per_batch.setdefault(r.offset >> 42, set()).add((d["userName"], d["count"], d["windowStart"] - base_ms))
+    got = [per_batch[b] for b in sorted(per_batch)]
+    assert got == [{("a", 2, 0), ("b", 1, 1000)}, {("a", 3, 0)}, {("c", 1, 172_800_000)}, {("a", 4, 0)}]
+    assert jobs.rows_dropped_as_late(qs[0]) == 1
