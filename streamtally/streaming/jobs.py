@@ -95,10 +95,14 @@ def start_login_counts(
     max_files_per_trigger: int | None = None,
     strict: bool = False,
     topic: str = COUNT_TOPIC,
+    output_mode: str = "update",
 ) -> list[StreamingQuery]:
     """Start the counting job (and its quarantine stream); returns the running queries.
 
     ``strict`` fails the job on the first undecodable record instead of quarantining.
+    ``output_mode`` ``update`` publishes every revised count; ``append`` publishes
+    each window once, with its final count, when the watermark closes it (for sinks
+    that cannot replace a record; needs a watermark).
     """
     source = read_topic_stream(spark, source_folder, glob, max_files_per_trigger)
     counts = login_count_stream(source, watermark, strict=strict)
@@ -110,7 +114,7 @@ def start_login_counts(
     queries = []
     queries.append(
         _trigger(
-            counts.writeStream.outputMode("update")
+            counts.writeStream.outputMode(output_mode)
             .option("checkpointLocation", f"{checkpoint}/counts")
             .foreachBatch(publish),
             trigger,

@@ -143,14 +143,17 @@ def test_console_search_and_table_streams(spark, odd_dir, scratch_dir):
     assert os.path.isdir(table)
 
 
-def test_update_mode_script(spark, scratch_dir):
-    """Five micro-batches (1 s windows, one-day watermark): revisions, a late record
-    still accepted, then one dropped once the watermark has passed its window."""
+BASE_MS = 1545346143000
+
+
+@pytest.fixture(scope="module")
+def script_folder(spark, scratch_dir):
+    """Five micro-batches of logins, one file each, landed in modification-time order."""
     import time as _time
 
     from streamtally.schemas import ENVELOPE
 
-    base_ms = 1545346143000
+    base_ms = BASE_MS
     batches = [[("a", 0), ("a", 999), ("b", 1000)], [("a", 500)], [("c", 172_800_000)], [("a", 1)], [("a", 2)]]
     folder = f"{scratch_dir}/update_script"
     offset = 0
@@ -164,15 +167,35 @@ def test_update_mode_script(spark, scratch_dir):
         df = spark.createDataFrame(rows, schema).withColumn("timestamp", F.timestamp_millis("ms")).drop("ms")
         df.select(*[f.name for f in ENVELOPE.fields]).coalesce(1).write.mode("append").parquet(f"{folder}/in")
         _time.sleep(1.1)  # files are picked up in modification-time order, one per micro-batch
-    qs = jobs.start_login_counts(spark, f"{folder}/in", f"{folder}/out", f"{folder}/ckpt", trigger=NOW, max_files_per_trigger=1)
+    return folder
+
+
+def _run_script(spark, folder, mode):
+    qs = jobs.start_login_counts(
+        spark, f"{folder}/in", f"{folder}/out_{mode}", f"{folder}/ckpt_{mode}", trigger=NOW, max_files_per_trigger=1,
+        output_mode=mode,
+    )
     for q in qs:
         q.awaitTermination()
-    out = jobs.read_topic_folder(spark, f"{folder}/out").select(F.col("value").cast("string").alias("value"), "offset")
+    out = jobs.read_topic_folder(spark, f"{folder}/out_{mode}").select(F.col("value").cast("string").alias("value"), "offset")
     per_batch: dict[int, set] = {}
     for r in out.collect():
         d = json.loads(r.value)
         # the publishing batch id sits in the high bits of the record offset
-        per_batch.setdefault(r.offset >> 42, set()).add((d["userName"], d["count"], d["windowStart"] - base_ms))
-    got = [per_batch[b] for b in sorted(per_batch)]
+        per_batch.setdefault(r.offset >> 42, set()).add((d["userName"], d["count"], d["windowStart"] - BASE_MS))
+    return [per_batch[b] for b in sorted(per_batch)], jobs.rows_dropped_as_late(qs[0])
+
+
+def test_update_mode_script(spark, script_folder):
+    """1 s windows, one-day watermark: revisions, a late record still accepted, then one
+    dropped once the watermark has passed its window."""
+    got, dropped = _run_script(spark, script_folder, "update")
     assert got == [{("a", 2, 0), ("b", 1, 1000)}, {("a", 3, 0)}, {("c", 1, 172_800_000)}, {("a", 4, 0)}]
-    assert jobs.rows_dropped_as_late(qs[0]) == 1
+    assert dropped == 1
+
+
+def test_append_mode_script(spark, script_folder):
+    """Each window is published once, with its final count, when the watermark closes it."""
+    got, dropped = _run_script(spark, script_folder, "append")
+    assert got == [{("a", 4, 0), ("b", 1, 1000)}]
+    assert dropped == 1
