@@ -177,3 +177,34 @@ def test_field_census(spark, odd_dir):
             expected[(k, kind)] += 1
     got = {(r.field, r.kind): r.records for r in quality.json_field_census(spark, odd_dir).collect()}
     assert got == dict(expected)
+
+
+def test_external_source_published_as_logins(spark, scratch_dir):
+    from pyspark.sql import functions as F
+
+    from streamtally.operators.records import decode_logins
+
+    # made-up logins in an external CSV export
+    path = f"{scratch_dir}/external/logins.csv"
+    rows = [("user_1", "secret", "10.0.0.1", 1545346143123), ("user_2", None, None, 0)]
+    spark.createDataFrame(rows, "userName string, userPassword string, ip string, date long").write.mode(
+        "overwrite"
+    ).option("header", "true").csv(path)
+    ext = feeds.read_external(spark, "csv", path, {"header": "true", "inferSchema": "true"})
+    recs = feeds.publish_logins(ext).withColumn("topic", F.lit("users-login")).withColumn("partition", F.lit(0))
+    recs = recs.withColumn("offset", F.monotonically_increasing_id()).withColumn("timestamp", F.current_timestamp())
+    decoded = {r.userName: r for r in decode_logins(recs, keep=["offset"]).collect()}
+    assert decoded["user_1"].status == "ok" and decoded["user_1"].dateAsString == "2018-12-20 22:49:03.000123"
+    assert decoded["user_2"].ip is None and decoded["user_2"].dateAsString == "1970-01-01 00:00:00.000000"
+    assert all(r.key is None for r in decoded.values())
+
+
+def test_schemaless_values(spark):
+    from pyspark.sql import functions as F
+
+    from streamtally.functions.json_codec import parse_schemaless
+
+    df = spark.createDataFrame([(b'{"a": {"b": [1, 2]}, "c": "x"}',), (b"not json",), (None,)], "value binary")
+    v = df.select(parse_schemaless(F.col("value")).alias("v"))
+    got = v.select(F.try_variant_get("v", "$.a.b[1]", "int").alias("b"), F.try_variant_get("v", "$.c", "string").alias("c")).collect()
+    assert [tuple(r) for r in got] == [(2, "x"), (None, None), (None, None)]
