@@ -2,6 +2,12 @@
 
 All times are record timestamps; days and hours are UTC and epoch-aligned; user
 names are compared exactly (case, spaces and Unicode form matter).
+
+Each report ``name(spark, data_dir)`` decodes the login topic and calls
+``name_of(valid)``, which takes any DataFrame of decoded valid logins (columns
+``partition, offset, timestamp, userName`` plus ``ip`` or ``date`` where used), for
+instance the landed day-partitioned login table, so a deployment can decode once
+and run every report over the typed rows.
 """
 
 from __future__ import annotations
@@ -39,47 +45,67 @@ def _valid(spark: SparkSession, data_dir: str, extra: list[str] | None = None) -
     return valid_logins(logins(spark, data_dir), ["partition", "offset", "timestamp", "userName", *(extra or [])])
 
 
-def top_users_daily(spark: SparkSession, data_dir: str, k: int = TOP_USERS) -> DataFrame:
+def top_users_daily_of(valid: DataFrame, k: int = TOP_USERS) -> DataFrame:
     """The ``k`` users with the most valid logins per UTC day (ties by name)."""
-    per_day = _valid(spark, data_dir).groupBy(utc_day(F.col("timestamp")).alias("day"), "userName").agg(
+    per_day = valid.groupBy(utc_day(F.col("timestamp")).alias("day"), "userName").agg(
         F.count(F.lit(1)).alias("logins")
     )
     ranked = top_k(per_day, ["day"], [F.col("logins").desc(), F.col("userName").asc()], k, "userName")
     return ranked.select("day", F.col("rank").cast("int").alias("rank"), "userName", "logins")
 
 
-def user_distinct_ips_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_users_daily(spark: SparkSession, data_dir: str, k: int = TOP_USERS) -> DataFrame:
+    """The ``k`` users with the most valid logins per UTC day (ties by name), decoding the login topic first."""
+    return top_users_daily_of(_valid(spark, data_dir), k=k)
+
+
+def user_distinct_ips_daily_of(valid: DataFrame) -> DataFrame:
     """Logins and distinct IP texts per user and UTC day."""
-    v = _valid(spark, data_dir, ["ip"])
+    v = valid
     return v.groupBy("userName", utc_day(F.col("timestamp")).alias("day")).agg(
         F.count(F.lit(1)).alias("logins"), F.count_distinct("ip").alias("distinct_ips")
     )
 
 
-def hourly_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
+def user_distinct_ips_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Logins and distinct IP texts per user and UTC day, decoding the login topic first."""
+    return user_distinct_ips_daily_of(_valid(spark, data_dir, ["ip"]))
+
+
+def hourly_active_users_of(valid: DataFrame) -> DataFrame:
     """Exact distinct users and logins per UTC hour."""
-    v = _valid(spark, data_dir)
+    v = valid
     return v.groupBy(bucket_timestamp(F.col("timestamp"), HOUR_MS).alias("hourStart")).agg(
         F.count_distinct("userName").alias("users"), F.count(F.lit(1)).alias("logins")
     )
 
 
-def approx_distinct_users_hourly(spark: SparkSession, data_dir: str, rsd: float = 0.02) -> DataFrame:
+def hourly_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact distinct users and logins per UTC hour, decoding the login topic first."""
+    return hourly_active_users_of(_valid(spark, data_dir))
+
+
+def approx_distinct_users_hourly_of(valid: DataFrame, rsd: float = 0.02) -> DataFrame:
     """HyperLogLog++ estimate of distinct users per hour (mergeable, fixed memory)."""
-    v = _valid(spark, data_dir)
+    v = valid
     return v.groupBy(bucket_timestamp(F.col("timestamp"), HOUR_MS).alias("hourStart")).agg(
         F.approx_count_distinct("userName", rsd).alias("users_approx"), F.count(F.lit(1)).alias("logins")
     )
 
 
-def approx_top_users_daily(spark: SparkSession, data_dir: str, share: float = HEAVY_HITTER_SHARE) -> DataFrame:
+def approx_distinct_users_hourly(spark: SparkSession, data_dir: str, rsd: float = 0.02) -> DataFrame:
+    """HyperLogLog++ estimate of distinct users per hour (mergeable, fixed memory), decoding the login topic first."""
+    return approx_distinct_users_hourly_of(_valid(spark, data_dir), rsd=rsd)
+
+
+def approx_top_users_daily_of(valid: DataFrame, share: float = HEAVY_HITTER_SHARE) -> DataFrame:
     """Users holding at least ``share`` of a day's valid logins, with their counts.
 
     Per-user daily counts pre-aggregate map-side, so the hot users cost one partial
     count per task; day totals are a tiny aggregate joined back.  The reported count
     is exact, which is within any over-estimate bound and never below the truth.
     """
-    v = _valid(spark, data_dir).withColumn("day", utc_day(F.col("timestamp")))
+    v = valid.withColumn("day", utc_day(F.col("timestamp")))
     per_user = v.groupBy("day", "userName").agg(F.count(F.lit(1)).alias("logins_est"))
     totals = per_user.groupBy("day").agg(F.sum("logins_est").alias("n"))
     return (
@@ -89,9 +115,14 @@ def approx_top_users_daily(spark: SparkSession, data_dir: str, share: float = HE
     )
 
 
-def approx_daily_count_quantiles(spark: SparkSession, data_dir: str, accuracy: int = 10_000) -> DataFrame:
+def approx_top_users_daily(spark: SparkSession, data_dir: str, share: float = HEAVY_HITTER_SHARE) -> DataFrame:
+    """Users holding at least ``share`` of a day's valid logins, with their counts, decoding the login topic first."""
+    return approx_top_users_daily_of(_valid(spark, data_dir), share=share)
+
+
+def approx_daily_count_quantiles_of(valid: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Approximate p50/p90/p99 of per-user daily login counts, exact users and maximum."""
-    v = _valid(spark, data_dir)
+    v = valid
     per_user = v.groupBy(utc_day(F.col("timestamp")).alias("day"), "userName").agg(F.count(F.lit(1)).alias("n"))
     q = F.percentile_approx("n", [0.5, 0.9, 0.99], accuracy)
     return (
@@ -108,9 +139,14 @@ def approx_daily_count_quantiles(spark: SparkSession, data_dir: str, accuracy: i
     )
 
 
-def password_spray_ips(spark: SparkSession, data_dir: str, min_users: int = SPRAY_MIN_USERS) -> DataFrame:
+def approx_daily_count_quantiles(spark: SparkSession, data_dir: str, accuracy: int = 10_000) -> DataFrame:
+    """Approximate p50/p90/p99 of per-user daily login counts, exact users and maximum, decoding the login topic first."""
+    return approx_daily_count_quantiles_of(_valid(spark, data_dir), accuracy=accuracy)
+
+
+def password_spray_ips_of(valid: DataFrame, min_users: int = SPRAY_MIN_USERS) -> DataFrame:
     """IPs logging in as at least ``min_users`` distinct users within one minute."""
-    v = _valid(spark, data_dir, ["ip"]).where(F.col("ip").isNotNull() & (F.col("ip") != UNKNOWN_IP))
+    v = valid.where(F.col("ip").isNotNull() & (F.col("ip") != UNKNOWN_IP))
     return (
         v.groupBy("ip", bucket_timestamp(F.col("timestamp"), MINUTE_MS).alias("minuteStart"))
         .agg(F.count_distinct("userName").alias("users"), F.count(F.lit(1)).alias("logins"))
@@ -118,9 +154,14 @@ def password_spray_ips(spark: SparkSession, data_dir: str, min_users: int = SPRA
     )
 
 
-def user_login_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def password_spray_ips(spark: SparkSession, data_dir: str, min_users: int = SPRAY_MIN_USERS) -> DataFrame:
+    """IPs logging in as at least ``min_users`` distinct users within one minute, decoding the login topic first."""
+    return password_spray_ips_of(_valid(spark, data_dir, ["ip"]), min_users=min_users)
+
+
+def user_login_profile_of(valid: DataFrame) -> DataFrame:
     """First and last login, logins, active days and distinct IPs per user."""
-    v = _valid(spark, data_dir, ["ip"])
+    v = valid
     return v.groupBy("userName").agg(
         F.min("timestamp").alias("first_login"),
         F.max("timestamp").alias("last_login"),
@@ -130,9 +171,14 @@ def user_login_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def user_ip_first_seen(spark: SparkSession, data_dir: str) -> DataFrame:
+def user_login_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First and last login, logins, active days and distinct IPs per user, decoding the login topic first."""
+    return user_login_profile_of(_valid(spark, data_dir, ["ip"]))
+
+
+def user_ip_first_seen_of(valid: DataFrame) -> DataFrame:
     """First login of each user from each IP (ties by partition, offset)."""
-    v = _valid(spark, data_dir, ["ip"]).where(F.col("ip").isNotNull())
+    v = valid.where(F.col("ip").isNotNull())
     first = F.min(F.struct("timestamp", "partition", "offset"))
     return v.groupBy("userName", "ip").agg(first.alias("f"), F.count(F.lit(1)).alias("logins")).select(
         "userName",
@@ -144,9 +190,14 @@ def user_ip_first_seen(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def clock_skew_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
+def user_ip_first_seen(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First login of each user from each IP (ties by partition, offset), decoding the login topic first."""
+    return user_ip_first_seen_of(_valid(spark, data_dir, ["ip"]))
+
+
+def clock_skew_hourly_of(valid: DataFrame) -> DataFrame:
     """How far the payload clock lags record time per hour (sequence feed excluded)."""
-    v = _valid(spark, data_dir, ["date"]).where(
+    v = valid.where(
         F.col("date").isNotNull() & ~F.col("userName").startswith(SEQUENCE_FEED_PREFIX)
     )
     skew = epoch_ms(F.col("timestamp")) - F.col("date")
@@ -163,15 +214,24 @@ def clock_skew_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def invalid_ip_logins(spark: SparkSession, data_dir: str) -> DataFrame:
+def clock_skew_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the payload clock lags record time per hour (sequence feed excluded), decoding the login topic first."""
+    return clock_skew_hourly_of(_valid(spark, data_dir, ["date"]))
+
+
+def invalid_ip_logins_of(valid: DataFrame) -> DataFrame:
     """Valid logins per user and IP text where the IP is not a well-formed IPv4 address."""
-    v = _valid(spark, data_dir, ["ip"]).where(~F.coalesce(is_ipv4(F.col("ip")), F.lit(False)))
+    v = valid.where(~F.coalesce(is_ipv4(F.col("ip")), F.lit(False)))
     return v.groupBy("userName", "ip").agg(F.count(F.lit(1)).alias("logins"))
 
 
-def probe_gap_minutes(
-    spark: SparkSession,
-    data_dir: str,
+def invalid_ip_logins(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid logins per user and IP text where the IP is not a well-formed IPv4 address, decoding the login topic first."""
+    return invalid_ip_logins_of(_valid(spark, data_dir, ["ip"]))
+
+
+def probe_gap_minutes_of(
+    valid: DataFrame,
     first_minute: dt.datetime = PROBE_FIRST_MINUTE,
     last_minute: dt.datetime = PROBE_LAST_MINUTE,
     probe_user: str = PROBE_USER,
@@ -185,14 +245,14 @@ def probe_gap_minutes(
     lo = int(first_minute.timestamp() * 1000) // MINUTE_MS
     hi = int(last_minute.timestamp() * 1000) // MINUTE_MS
     probes = (
-        _valid(spark, data_dir)
+        valid
         .where(F.col("userName") == probe_user)
         .select((F.floor(epoch_ms(F.col("timestamp")) / MINUTE_MS)).alias("m"))
         .where(F.col("m").between(lo, hi))
         .distinct()
         .withColumn("probe", F.lit(True))
     )
-    grid = spark.range(lo, hi + 1).select(F.col("id").alias("m"), F.lit(0).alias("g"))
+    grid = valid.sparkSession.range(lo, hi + 1).select(F.col("id").alias("m"), F.lit(0).alias("g"))
     marked = grid.join(probes, "m", "left").select(
         "g", "m", "probe", F.when(F.col("probe"), F.col("m")).alias("pm"), F.when(F.col("probe"), -F.col("m")).alias("neg_pm"),
         (-F.col("m")).alias("neg_m"),
@@ -209,9 +269,22 @@ def probe_gap_minutes(
     )
 
 
-def user_name_near_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
+def probe_gap_minutes(
+    spark: SparkSession,
+    data_dir: str,
+    first_minute: dt.datetime = PROBE_FIRST_MINUTE,
+    last_minute: dt.datetime = PROBE_LAST_MINUTE,
+    probe_user: str = PROBE_USER,
+) -> DataFrame:
+    """Minutes of the checked span without a probe login, with the length of their gap, decoding the login topic first."""
+    return probe_gap_minutes_of(
+        _valid(spark, data_dir), first_minute=first_minute, last_minute=last_minute, probe_user=probe_user
+    )
+
+
+def user_name_near_collisions_of(valid: DataFrame) -> DataFrame:
     """Distinct user names that collide after trimming, NFC and case folding."""
-    per_name = _valid(spark, data_dir).groupBy("userName").agg(F.count(F.lit(1)).alias("logins"))
+    per_name = valid.groupBy("userName").agg(F.count(F.lit(1)).alias("logins"))
     with_form = per_name.withColumn("normal_form", normal_form(F.col("userName")))
     return (
         with_form.groupBy("normal_form")
@@ -225,6 +298,11 @@ def user_name_near_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def user_name_near_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct user names that collide after trimming, NFC and case folding, decoding the login topic first."""
+    return user_name_near_collisions_of(_valid(spark, data_dir))
+
+
 def logout_reason_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Logouts and distinct users per UTC day and reason."""
     lo = valid_logouts(
@@ -246,15 +324,13 @@ def multi_topic_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     ).agg(F.count(F.lit(1)).alias("events"))
 
 
-def shared_ip_user_clusters(
-    spark: SparkSession, data_dir: str, max_ip_users: int = CLUSTER_MAX_IP_USERS
-) -> DataFrame:
+def shared_ip_user_clusters_of(valid: DataFrame, max_ip_users: int = CLUSTER_MAX_IP_USERS) -> DataFrame:
     """Users linked by logging in from the same IP on the same day, as components.
 
     An (ip, day) with 2..``max_ip_users`` distinct users links them; the component
     id is its least user name.
     """
-    v = _valid(spark, data_dir, ["ip"]).where(F.col("ip").isNotNull() & (F.col("ip") != UNKNOWN_IP))
+    v = valid.where(F.col("ip").isNotNull() & (F.col("ip") != UNKNOWN_IP))
     member = v.select("userName", F.struct(F.col("ip"), utc_day(F.col("timestamp")).alias("day")).alias("g")).distinct()
     sizes = member.groupBy("g").agg(F.count(F.lit(1)).alias("n"))
     linking = sizes.where((F.col("n") >= 2) & (F.col("n") <= max_ip_users)).select("g")
@@ -264,13 +340,20 @@ def shared_ip_user_clusters(
     return labels.join(size, "label").select("userName", F.col("label").alias("cluster_id"), "cluster_size")
 
 
-def new_users_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+def shared_ip_user_clusters(
+    spark: SparkSession, data_dir: str, max_ip_users: int = CLUSTER_MAX_IP_USERS
+) -> DataFrame:
+    """Users linked by logging in from the same IP on the same day, as components, decoding the login topic first."""
+    return shared_ip_user_clusters_of(_valid(spark, data_dir, ["ip"]), max_ip_users=max_ip_users)
+
+
+def new_users_daily_of(valid: DataFrame) -> DataFrame:
     """Per UTC day: active users, users whose first valid login ever falls that day, and returning users.
 
     First logins are a per-user minimum (a grouped aggregate, partial per task),
     joined back to the per-user days; no user's logins are ever ordered.
     """
-    v = _valid(spark, data_dir).withColumn("day", utc_day(F.col("timestamp")))
+    v = valid.withColumn("day", utc_day(F.col("timestamp")))
     days = v.groupBy("userName", "day").agg(F.count(F.lit(1)).alias("n"))
     first = days.groupBy("userName").agg(F.min("day").alias("first_day"))
     joined = days.join(first, "userName")
@@ -279,3 +362,9 @@ def new_users_daily(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count_if(F.col("day") == F.col("first_day")).alias("new_users"),
         F.count_if(F.col("day") > F.col("first_day")).alias("returning_users"),
     )
+
+
+def new_users_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per UTC day: active users, users whose first valid login ever falls that day, and returning users, decoding the login topic first."""
+    return new_users_daily_of(_valid(spark, data_dir))
+
