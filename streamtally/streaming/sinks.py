@@ -75,3 +75,19 @@ def bulk_lines(docs: DataFrame) -> DataFrame:
 def write_bulk_batch(docs: DataFrame, folder: str, batch_id: int) -> None:
     """One micro-batch of search documents as bulk request files; a retry adds nothing."""
     write_text_batch(bulk_lines(docs.dropDuplicates(["_id"])), folder, batch_id)
+
+
+def write_kafka_batch(records: DataFrame, servers: str, topic: str) -> None:
+    """Send one micro-batch of ``key, value`` records to a Kafka topic.
+
+    Needs Spark's Kafka connector on the classpath.  Kafka assigns the positions;
+    delivery is at least once, so consumers key their results by position (the
+    search export's ``topic+partition+offset`` ids) to stay idempotent.
+    """
+    (
+        records.select(F.col("key").cast("binary"), F.col("value").cast("binary"))
+        .write.format("kafka")
+        .option("kafka.bootstrap.servers", servers)
+        .option("topic", topic)
+        .save()
+    )
