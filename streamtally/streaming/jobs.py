@@ -96,15 +96,19 @@ def start_login_counts(
     strict: bool = False,
     topic: str = COUNT_TOPIC,
     output_mode: str = "update",
+    source: DataFrame | None = None,
 ) -> list[StreamingQuery]:
     """Start the counting job (and its quarantine stream); returns the running queries.
 
     ``strict`` fails the job on the first undecodable record instead of quarantining.
     ``output_mode`` ``update`` publishes every revised count; ``append`` publishes
     each window once, with its final count, when the watermark closes it (for sinks
-    that cannot replace a record; needs a watermark).
+    that cannot replace a record; needs a watermark).  ``source`` replaces the file
+    stream of ``source_folder`` with any streaming envelope DataFrame, for instance
+    ``sources.topics.read_kafka_stream``.
     """
-    source = read_topic_stream(spark, source_folder, glob, max_files_per_trigger)
+    if source is None:
+        source = read_topic_stream(spark, source_folder, glob, max_files_per_trigger)
     counts = login_count_stream(source, watermark, strict=strict)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
@@ -307,9 +311,15 @@ def start_dedup(
     glob: str | None = None,
     trigger: dict | None = None,
     max_files_per_trigger: int | None = None,
+    source: DataFrame | None = None,
 ) -> StreamingQuery:
-    """Land a topic exactly once: every (topic, partition, offset) written one time."""
-    source = read_topic_stream(spark, source_folder, glob, max_files_per_trigger)
+    """Land a topic exactly once: every (topic, partition, offset) written one time.
+
+    ``source`` replaces the file stream of ``source_folder`` with any streaming
+    envelope DataFrame (for instance a Kafka subscription).
+    """
+    if source is None:
+        source = read_topic_stream(spark, source_folder, glob, max_files_per_trigger)
 
     def emit(batch: DataFrame, batch_id: int) -> None:
         dedup_batch(spark, batch, batch_id, out_folder)
