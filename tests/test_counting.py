@@ -127,3 +127,19 @@ def test_bursts_and_histogram(spark, odd_dir, logins):
         hist[c] += 1
     got_hist = {r["count"]: (r.windows, r.logins) for r in counting.window_count_histogram(spark, odd_dir).collect()}
     assert got_hist == {c: (n, c * n) for c, n in hist.items()}
+
+
+def test_daily_changelog_matches_brute_force(spark, odd_dir, logins):
+    from streamtally.operators.records import valid_logins
+    from streamtally.sources.topics import read_topic
+
+    valid = valid_logins(read_topic(spark, f"{odd_dir}/login_topic.parquet"))
+    got = {(r.partition, r.offset): r["count"] for r in count_changelog(valid, 86_400_000).collect()}
+    by_window = defaultdict(list)
+    for r in logins:
+        by_window[(r["userName"], r["ms"] - r["ms"] % 86_400_000)].append((r["ms"], r["partition"], r["offset"]))
+    expected = {}
+    for rows in by_window.values():
+        for i, (_, p, o) in enumerate(sorted(rows), 1):
+            expected[(p, o)] = i
+    assert got == expected
