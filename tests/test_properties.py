@@ -13,6 +13,7 @@ from streamtally.operators.intervals import next_within, previous_within
 from streamtally.operators.ranking import top_k
 from streamtally.operators.records import decode_logins
 from streamtally.operators.scans import next_in_order, previous_value, running_max_before
+from streamtally.operators.tables import as_of_join, latest_per_key, validity_intervals
 from streamtally.schemas import ENVELOPE
 
 SETTINGS = settings(max_examples=12, deadline=None, suppress_health_check=list(HealthCheck))
@@ -155,3 +156,44 @@ def test_decoder_matches_brute_force(spark, records, broken):
                     assert float(a) == float(b), (v, n, a, b)
                 else:
                     assert a == b, (v, n, a, b)
+
+
+changes = st.lists(
+    st.tuples(st.sampled_from(["k1", "k2", "k3"]), st.integers(0, 2), st.integers(0, 30), st.integers(0, 9)),
+    min_size=1,
+    max_size=40,
+    unique_by=lambda r: (r[1], r[2]),
+)
+
+
+@SETTINGS
+@given(records=changes, probes=st.lists(st.tuples(st.sampled_from(["k1", "k2", "k3", "k4"]), st.integers(0, 12)), max_size=20))
+def test_changelog_tables(spark, records, probes):
+    # (key, partition, offset, version) with record time = offset // 3 minutes, so times tie
+    rows = [(k, p, o, v, (o // 3) * 60_000) for k, p, o, v in records]
+    df = spark.createDataFrame(rows, "key string, partition int, offset long, v long, ms long").withColumn(
+        "timestamp", F.timestamp_millis("ms")
+    )
+    latest = {r.key: (r.v, r.updates) for r in latest_per_key(df, "key", ["v"]).collect()}
+    expected = {}
+    for k in {r[0] for r in rows}:
+        mine = [r for r in rows if r[0] == k]
+        per_part = {}
+        for r in mine:
+            if r[1] not in per_part or r[2] > per_part[r[1]][2]:
+                per_part[r[1]] = r
+        best = max(per_part.values(), key=lambda r: (r[4], r[1]))
+        expected[k] = (best[3], len(mine))
+    assert latest == expected
+
+    iv = validity_intervals(df, "key", ["timestamp", "offset", "partition"]).select(
+        F.col("key").alias("acct_key"), "valid_from", "valid_to", "v"
+    )
+    events = spark.createDataFrame([(i, k, m * 60_000) for i, (k, m) in enumerate(probes)], "id long, k string, ms long").withColumn(
+        "t", F.timestamp_millis("ms")
+    )
+    got = {r.id: r.v for r in as_of_join(events, iv, "k", "acct_key", "t").collect()}
+    for i, (k, m) in enumerate(probes):
+        cands = [r for r in rows if r[0] == k and r[4] <= m * 60_000]
+        best = max(cands, key=lambda r: (r[4], r[2], r[1]), default=None)
+        assert got[i] == (best[3] if best else None), (i, k, m)
