@@ -42,7 +42,7 @@ def batch_jobs() -> dict[str, Job]:
         ],
         published: [
             "counts_table_upsert", "counts_reconcile", "count_revision_anomalies", "counts_console_feed",
-            "counts_search_export", "counts_to_csv",
+            "counts_search_export", "counts_to_csv", "count_publish_lag",
         ],
         activity: [
             "top_users_daily", "user_distinct_ips_daily", "hourly_active_users", "approx_distinct_users_hourly",
