@@ -39,6 +39,11 @@ from streamtally.streaming.sinks import (
 )
 
 COMMIT_INTERVAL = {"processingTime": "10 seconds"}
+
+# The login topic with each landed record once: every distinct landed row.
+DEDUP_LOGIN_RECORDS_SQL = """
+SELECT DISTINCT key, value, topic, "partition", "offset", "timestamp", timestampType FROM login_topic
+"""
 DEDUP_BLOCK = 1 << 20
 
 
