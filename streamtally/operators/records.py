@@ -82,21 +82,24 @@ def strict_status() -> Column:
     return F.when(F.col("status") == STATUS_ERROR, failure).otherwise(F.col("status"))
 
 
-def valid_logins(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
+def valid_logins(df: DataFrame, columns: list[str] | None = None, distinct: bool = True) -> DataFrame:
     """Distinct login records that decode to a login with a non-null ``userName``.
 
     ``columns`` are the output columns (envelope or login fields); the record
     position (partition, offset) is always kept so copies collapse exactly.
     Null records and null user names are dropped silently; undecodable records are
-    the quarantine's business (``login_quarantine``).
+    the quarantine's business (``login_quarantine``).  With ``distinct=False`` landed
+    copies are kept, for callers that count distinct positions themselves.
     """
     columns = columns or ["partition", "offset", "timestamp", "userName"]
     need = list(dict.fromkeys(["partition", "offset", *columns]))
     envelope = [c for c in need if c in ("topic", "partition", "offset", "timestamp", "timestampType")]
     fields = list(dict.fromkeys(["userName", *[c for c in need if c in LOGIN_MODEL]]))
     logins = decode_logins(df, keep=envelope, fields=fields, with_key="key" in need)
-    valid = logins.where((F.col("status") == STATUS_OK) & F.col("userName").isNotNull())
-    return distinct_records(valid.select(*need), ["partition", "offset"]).select(*columns)
+    valid = logins.where((F.col("status") == STATUS_OK) & F.col("userName").isNotNull()).select(*need)
+    if not distinct:
+        return valid.select(*columns)
+    return distinct_records(valid, ["partition", "offset"]).select(*columns)
 
 
 def valid_logouts(df: DataFrame, columns: list[str] | None = None) -> DataFrame:

@@ -16,7 +16,7 @@ from streamtally.functions.json_codec import STATUS_ERROR, printable_text
 from streamtally.functions.time import DAY_MS, MINUTE_MS, utc_day_of_ms
 from streamtally.operators.records import decode_logins, strict_status, valid_logins
 from streamtally.operators.scans import running_max_before
-from streamtally.operators.windows import count_changelog, mark_late, window_counts
+from streamtally.operators.windows import count_changelog, mark_late, window_counts, window_position_counts
 from streamtally.schemas import LOGIN_MODEL, LOGIN_TABLE
 from streamtally.sources.topics import distinct_records, read_topic_table
 
@@ -60,8 +60,12 @@ def checked_logins(spark: SparkSession, data_dir: str, strict: bool = False) ->
 
 
 def login_window_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Valid logins per user and 1-second window of record time."""
-    return window_counts(valid_logins(logins(spark, data_dir)), 1000)
+    """Valid logins per user and 1-second window of record time.
+
+    Landed copies are removed inside the count (distinct positions per user and
+    window), so the job shuffles its decoded rows once.
+    """
+    return window_position_counts(valid_logins(logins(spark, data_dir), distinct=False), 1000)
 
 
 def login_counts_daily(spark: SparkSession, data_dir: str) -> DataFrame:
