@@ -63,7 +63,7 @@ def login_window_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid logins per user and 1-second window of record time.
 
     Landed copies are removed inside the count (distinct positions per user and
-    window), so the job shuffles its decoded rows once.
+    window) rather than by a separate de-duplication of the decoded rows.
     """
     return window_position_counts(valid_logins(logins(spark, data_dir), distinct=False), 1000)
 
