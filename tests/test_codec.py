@@ -114,3 +114,16 @@ def test_format_event_time(spark):
         "2025-06-08 10:37:10.000988",
         "1970-01-01 00:00:00.000999",
     ]
+
+
+def test_mid_table_matches_brute_force(spark, mid_dir):
+    path = f"{mid_dir}/login_topic.parquet"
+    expected = {}
+    for r in distinct_positions(read_rows(path)):
+        status, reason, fields = decode(r["value"], LOGIN_FIELDS)
+        expected[(r["partition"], r["offset"])] = (status, reason, *[fields.get(n) for n in LOGIN_MODEL])
+    got = {
+        (r.partition, r.offset): (r.status, r.reason, *[r[n] for n in LOGIN_MODEL])
+        for r in decode_logins(spark.read.parquet(path), keep=["partition", "offset"]).distinct().collect()
+    }
+    assert got == expected

@@ -143,3 +143,11 @@ def test_daily_changelog_matches_brute_force(spark, odd_dir, logins):
         for i, (_, p, o) in enumerate(sorted(rows), 1):
             expected[(p, o)] = i
     assert got == expected
+
+
+def test_mid_table_window_counts(spark, mid_dir):
+    logins = brute.valid_logins(f"{mid_dir}/login_topic.parquet")
+    got = _as_dict(counting.login_window_counts(spark, mid_dir), ["userName", "windowStart"], "count")
+    assert got == brute.window_counts(logins, 1000)
+    daily = _as_dict(counting.login_counts_daily(spark, mid_dir), ["userName", "windowStart"], "count")
+    assert daily == brute.window_counts(logins, 86_400_000)
