@@ -1,8 +1,11 @@
 """Decoding landed topics into typed records.
 
-Every function here is narrow (no shuffle) except the ``valid_*`` helpers, which end
-with the de-duplication of landed copies on the record position.  Decoding runs
-before that shuffle so only the projected, typed columns cross the network.
+Decoding is narrow: each record is decoded where it is read.  The only exchange
+before it is the spread of a small input written as a single row group over the
+cluster's cores (``sources.topics.spread_partitions``); a large input is decoded as
+scanned.  The ``valid_*`` helpers end with the de-duplication of landed copies on
+the record position, after decoding, so only the projected typed columns cross the
+network.
 """
 
 from __future__ import annotations
