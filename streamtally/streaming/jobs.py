@@ -8,6 +8,7 @@
   per record, with its own checkpoint, and a report of undecodable records.
 * ``start_search_export`` bulk index requests for every count record.
 * ``start_counts_table``  fold the counts topic into the current-counts table.
+* ``start_session_join``  login/logout pairs within an hour (stream-stream join).
 
 Progress and window state live in the checkpoint folder; restarting with the same
 checkpoint resumes where the job stopped, a new checkpoint (and output) replays
@@ -29,6 +30,7 @@ from streamtally.plans.published import console_lines, fold_count_revisions, sea
 from streamtally.schemas import COUNT_TOPIC, ENVELOPE, LOGIN_TABLE, LOGIN_TOPIC
 from streamtally.session import fresh_dir
 from streamtally.sources.topics import read_topic_stream
+from streamtally.streaming.joins import session_join
 from streamtally.streaming.sinks import (
     batch_path,
     topic_records,
@@ -381,3 +383,29 @@ def start_feed_publish(
         parsed.unpersist()
 
     return _trigger(source.writeStream.option("checkpointLocation", checkpoint).foreachBatch(emit), trigger).start()
+
+
+def start_session_join(
+    spark: SparkSession,
+    login_folder: str,
+    logout_folder: str,
+    out_folder: str,
+    checkpoint: str,
+    *,
+    bound: str = "1 hour",
+    lateness: str = "1 hour",
+    trigger: dict | None = None,
+    login_source: DataFrame | None = None,
+    logout_source: DataFrame | None = None,
+) -> StreamingQuery:
+    """Run the login/logout stream-stream join into a Parquet table (append mode).
+
+    Each (login, logout) pair of a user within ``bound`` is written once, when both
+    sides have arrived; the file sink commits per micro-batch, so a retried batch
+    adds nothing.  Join state is dropped once the watermarks (``lateness``) pass it.
+    """
+    logins = login_source if login_source is not None else read_topic_stream(spark, login_folder)
+    logouts = logout_source if logout_source is not None else read_topic_stream(spark, logout_folder)
+    pairs = session_join(logins, logouts, bound=bound, lateness=lateness)
+    writer = pairs.writeStream.format("parquet").option("path", out_folder).option("checkpointLocation", checkpoint)
+    return _trigger(writer, trigger).start()

@@ -93,3 +93,14 @@ def test_counts_on_synthetic_hot_key(spark, hot_share):
     df = synthetic_logins(spark, 20000, seed=3, interval_ms=10, hot_user="user_hot", hot_share=hot_share)
     counts = window_counts(valid_logins(df), 1000)
     assert counts.agg(F.sum("count")).first()[0] == 20000
+
+
+def test_session_join_job(spark, odd_dir, scratch_dir):
+    base = f"{scratch_dir}/stream_join_job"
+    _land(spark, f"{odd_dir}/login_topic.parquet", f"{base}/logins")
+    _land(spark, f"{odd_dir}/logout_topic.parquet", f"{base}/logouts")
+    jobs.start_session_join(
+        spark, f"{base}/logins", f"{base}/logouts", f"{base}/out", f"{base}/ckpt", lateness="30 days", trigger=NOW
+    ).awaitTermination()
+    got = spark.read.parquet(f"{base}/out")
+    assert _same(got, sessions.login_logout_sessions(spark, odd_dir).select(*got.columns))
