@@ -61,8 +61,7 @@ def top_users_daily(spark: SparkSession, data_dir: str, k: int = TOP_USERS) -> D
 
 def user_distinct_ips_daily_of(valid: DataFrame) -> DataFrame:
     """Logins and distinct IP texts per user and UTC day."""
-    v = valid
-    return v.groupBy("userName", utc_day(F.col("timestamp")).alias("day")).agg(
+    return valid.groupBy("userName", utc_day(F.col("timestamp")).alias("day")).agg(
         F.count(F.lit(1)).alias("logins"), F.count_distinct("ip").alias("distinct_ips")
     )
 
@@ -74,8 +73,7 @@ def user_distinct_ips_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hourly_active_users_of(valid: DataFrame) -> DataFrame:
     """Exact distinct users and logins per UTC hour."""
-    v = valid
-    return v.groupBy(bucket_timestamp(F.col("timestamp"), HOUR_MS).alias("hourStart")).agg(
+    return valid.groupBy(bucket_timestamp(F.col("timestamp"), HOUR_MS).alias("hourStart")).agg(
         F.count_distinct("userName").alias("users"), F.count(F.lit(1)).alias("logins")
     )
 
@@ -87,8 +85,7 @@ def hourly_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_distinct_users_hourly_of(valid: DataFrame, rsd: float = 0.02) -> DataFrame:
     """HyperLogLog++ estimate of distinct users per hour (mergeable, fixed memory)."""
-    v = valid
-    return v.groupBy(bucket_timestamp(F.col("timestamp"), HOUR_MS).alias("hourStart")).agg(
+    return valid.groupBy(bucket_timestamp(F.col("timestamp"), HOUR_MS).alias("hourStart")).agg(
         F.approx_count_distinct("userName", rsd).alias("users_approx"), F.count(F.lit(1)).alias("logins")
     )
 
@@ -122,8 +119,7 @@ def approx_top_users_daily(spark: SparkSession, data_dir: str, share: float = HE
 
 def approx_daily_count_quantiles_of(valid: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Approximate p50/p90/p99 of per-user daily login counts, exact users and maximum."""
-    v = valid
-    per_user = v.groupBy(utc_day(F.col("timestamp")).alias("day"), "userName").agg(F.count(F.lit(1)).alias("n"))
+    per_user = valid.groupBy(utc_day(F.col("timestamp")).alias("day"), "userName").agg(F.count(F.lit(1)).alias("n"))
     q = F.percentile_approx("n", [0.5, 0.9, 0.99], accuracy)
     return (
         per_user.groupBy("day")
@@ -161,8 +157,7 @@ def password_spray_ips(spark: SparkSession, data_dir: str, min_users: int = SPRA
 
 def user_login_profile_of(valid: DataFrame) -> DataFrame:
     """First and last login, logins, active days and distinct IPs per user."""
-    v = valid
-    return v.groupBy("userName").agg(
+    return valid.groupBy("userName").agg(
         F.min("timestamp").alias("first_login"),
         F.max("timestamp").alias("last_login"),
         F.count(F.lit(1)).alias("logins"),
