@@ -70,7 +70,7 @@ def login_window_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def login_counts_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid logins per user and UTC day window; no lateness bound."""
-    return window_counts(valid_logins(logins(spark, data_dir)), DAY_MS)
+    return window_position_counts(valid_logins(logins(spark, data_dir), distinct=False), DAY_MS)
 
 
 def login_counts_payload_time(spark: SparkSession, data_dir: str) -> DataFrame:
