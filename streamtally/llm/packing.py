@@ -31,7 +31,7 @@ WINDOW = 1024
 STEP = 8
 PARTS = 3
 END = 0
-TOKENIZER = "byte_bpe_50k.json"
+TOKENIZER = "byte_bpe_50k.tiktoken"
 
 Pattern = tuple[tuple[int, ...], int]
 
@@ -177,7 +177,7 @@ def packed(docs: DataFrame, tokenizer: str) -> DataFrame:
 
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The whole corpus packed, by the tokenizer file in the folder TOKENIZER_DIR names."""
+    """The whole corpus packed, by the rank file in the folder TOKENIZER_DIR names."""
     return pack(spark, spark.read.parquet(f"{data_dir}/documents.parquet"), data_dir)
 
 

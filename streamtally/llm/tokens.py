@@ -4,9 +4,15 @@ from __future__ import annotations
 
 import re
 from array import array
+from base64 import b64decode
 from functools import lru_cache
 
-from tokenizers import Tokenizer
+import tiktoken
+
+from streamtally.llm.files import opened
+
+#: How byte-level BPE splits a text before it merges bytes.
+SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 #: White space as the byte-level split pattern has it. No token goes on from another character
 #: into white space, so a text may be cut there and its parts encoded one by one.
@@ -17,11 +23,16 @@ REMEMBERED = 400_000
 
 
 class TokenIds:
-    """Encodes by a byte-level BPE file of the tokenizers library; special tokens in a text are plain text."""
+    """Encodes by a rank file: a line for each token, its bytes in base 64 and its id.
+
+    The ids are those of the byte-level BPE file of the tokenizers library with the same
+    vocabulary, which takes three times as long for a word. Special tokens in a text are plain text.
+    """
 
     def __init__(self, path: str):
-        self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        with opened(path) as source:
+            ranks = {b64decode(token): int(rank) for token, rank in map(bytes.split, source.read().splitlines())}
+        self.encoding = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
         self.known: dict[str, bytes] = {}
 
     def encode(self, texts: list[str]) -> list[bytes]:
@@ -31,8 +42,8 @@ class TokenIds:
         if len(self.known) + len(new) > REMEMBERED:
             self.known = {}
             new = list(set().union(*parts))
-        for word, found in zip(new, self.tokenizer.encode_batch(new, add_special_tokens=False)):
-            self.known[word] = array("I", found.ids).tobytes()
+        for word in new:
+            self.known[word] = array("I", self.encoding.encode_ordinary(word)).tobytes()
         return [b"".join(map(self.known.__getitem__, words)) for words in parts]
 
 
