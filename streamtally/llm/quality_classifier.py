@@ -43,31 +43,36 @@ _DIGIT = np.isin(np.arange(256), np.arange(48, 58))
 _LETTER = _UPPER | np.isin(np.arange(256), np.arange(97, 123)) | (np.arange(256) >= 128)
 
 
+def _described_texts(column: pa.Array) -> np.ndarray:
+    """The content view: a row of numbers for each text."""
+    rows = [np.zeros((0, 11 + PAIRS), np.float32)]
+    for data, bounds in texts.blocks(column):
+        n, size = len(bounds) - 1, np.maximum(np.diff(bounds), 1)
+        found = measure(data, bounds)
+        words = np.maximum(found["n_words"], 1)
+        starts, ends, of = texts.words(data, bounds)
+        hashes = texts.Spans(data).hashes(starts, ends)
+        _, later = texts.repeated(texts.mixed(hashes + of.astype(np.uint64)))
+        again = (hashes[1:] == hashes[:-1]) & (of[1:] == of[:-1])
+        white, letter, digit, upper = (texts.per_text(kind[data], bounds) for kind in (texts.WHITE, _LETTER, _DIGIT, _UPPER))
+        shape = [
+            np.log1p(found["n_words"]), np.minimum(found["word_chars"] / words, 40), found["n_symbols"] / size,
+            found["n_dup_lines"] / words, found["n_repeat_words"] / words, np.bincount(of[later], minlength=n) / words,
+            np.bincount(of[1:][again], minlength=n) / words, letter / size, digit / size, upper / size, (size - white - letter - digit) / size,
+        ]
+        pair = ((data[:-1].astype(np.uint32) << np.uint32(8) | data[1:]) * np.uint32(2654435761)) >> np.uint32(26)
+        text_of = np.repeat(np.arange(n), np.diff(bounds))
+        inside = text_of[1:] == text_of[:-1]
+        pairs = np.bincount(text_of[1:][inside] * PAIRS + pair[inside], minlength=n * PAIRS).reshape(n, PAIRS)
+        rows.append(np.hstack([np.stack(shape, 1), pairs / size[:, None]]).astype(np.float32))
+    return np.concatenate(rows)
+
+
 def content(text: Column) -> Column:
     """The content view of each text as an array of numbers."""
 
     def describe(column: pa.Array) -> pa.Array:
-        rows = [np.zeros((0, 11 + PAIRS), np.float32)]
-        for data, bounds in texts.blocks(column):
-            n, size = len(bounds) - 1, np.maximum(np.diff(bounds), 1)
-            found = measure(data, bounds)
-            words = np.maximum(found["n_words"], 1)
-            starts, ends, of = texts.words(data, bounds)
-            hashes = texts.Spans(data).hashes(starts, ends)
-            _, later = texts.repeated(texts.mixed(hashes + of.astype(np.uint64)))
-            again = (hashes[1:] == hashes[:-1]) & (of[1:] == of[:-1])
-            white, letter, digit, upper = (texts.per_text(kind[data], bounds) for kind in (texts.WHITE, _LETTER, _DIGIT, _UPPER))
-            shape = [
-                np.log1p(found["n_words"]), np.minimum(found["word_chars"] / words, 40), found["n_symbols"] / size,
-                found["n_dup_lines"] / words, found["n_repeat_words"] / words, np.bincount(of[later], minlength=n) / words,
-                np.bincount(of[1:][again], minlength=n) / words, letter / size, digit / size, upper / size, (size - white - letter - digit) / size,
-            ]
-            pair = ((data[:-1].astype(np.uint32) << np.uint32(8) | data[1:]) * np.uint32(2654435761)) >> np.uint32(26)
-            text_of = np.repeat(np.arange(n), np.diff(bounds))
-            inside = text_of[1:] == text_of[:-1]
-            pairs = np.bincount(text_of[1:][inside] * PAIRS + pair[inside], minlength=n * PAIRS).reshape(n, PAIRS)
-            rows.append(np.hstack([np.stack(shape, 1), pairs / size[:, None]]).astype(np.float32))
-        table = np.concatenate(rows)
+        table = _described_texts(column)
         return pa.ListArray.from_arrays(np.arange(len(table) + 1, dtype=np.int32) * table.shape[1], table.ravel())
 
     return F.arrow_udf(describe, "array<float>").asNondeterministic()(text)
@@ -131,14 +136,14 @@ class Model:
     prior: float
     columns: int
 
-    def scores(self, content: Column, meta: Column) -> Column:
-        """``text``, ``meta`` and combined ``score`` of each document, as probabilities."""
+    def scores(self, content: Column, meta: Column, whole: bool = False) -> Column:
+        """``text``, ``meta`` and combined ``score`` of each document, as probabilities; ``whole``: ``content`` is the text itself."""
 
         def score(x: pa.Array, m: pa.Array) -> pa.Array:
             if self.text is None or not len(x):
                 parts = [np.full(len(x), sigmoid(np.float64(self.prior)))] * 3
             else:
-                a, b = self.text.log_odds(_matrix(x)), self.meta.log_odds(_one_hot(_matrix(m), self.columns))
+                a, b = self.text.log_odds(_described_texts(x) if whole else _matrix(x)), self.meta.log_odds(_one_hot(_matrix(m), self.columns))
                 parts = [sigmoid(a), sigmoid(b), sigmoid(a + b - self.prior)]
             return pa.StructArray.from_arrays([pa.array(p, pa.float64()) for p in parts], ["text", "meta", "score"])
 
@@ -205,5 +210,5 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     """``docs`` without the documents that the classifier rejects, all columns as they were."""
     present = tuple(c for c in METADATA if c in docs.columns)
     model = co_trained(written(_described(docs), "quality-views"), _ratings(spark, data_dir), len(present))
-    rows = docs.select(F.struct("*").alias("row"), content(docs["text"]).alias("content"), metadata(docs, present).alias("meta"))
-    return rows.select("row", model.scores(F.col("content"), F.col("meta")).alias("p")).where(F.col("p.score") >= LEAST_SCORE).select("row.*")
+    rows = docs.select(F.struct("*").alias("row"), model.scores(docs["text"], metadata(docs, present), whole=True).alias("p"))
+    return rows.where(F.col("p.score") >= LEAST_SCORE).select("row.*")

@@ -33,7 +33,7 @@ def utf8(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return whole[bounds[0] : bounds[-1]], bounds - bounds[0]
 
 
-def blocks(column: pa.Array, size: int = 1 << 20) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def blocks(column: pa.Array, size: int = 1 << 18) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """``utf8`` of consecutive texts, about ``size`` bytes or one longer text at a time."""
     data, bounds = utf8(column)
     first, n = 0, len(bounds) - 1
