@@ -1,8 +1,10 @@
-"""Command line: list the batch jobs or run one over a data folder and write its result.
+"""Command line: list the batch jobs, run one over a data folder, or start the counting stream.
 
     python -m streamtally list
     python -m streamtally run login_window_counts --data /data/topics --out /results/counts
     python -m streamtally run top_users_daily --data /data/topics --out /tmp/top --format csv
+    python -m streamtally count --source /landing/users-login --out /topics/users-counts --checkpoint /checkpoints/counts
+    python -m streamtally count --servers broker:9092 --source users-login --out users-counts --checkpoint /checkpoints/counts
 
 The session comes from the usual Spark configuration (``spark-submit`` options or
 ``spark-defaults.conf``); ``--master`` is only for local runs.
@@ -17,6 +19,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from streamtally.plans import accounts, activity, counting, exports, feeds, published, quality, sessions
+from streamtally.sources.topics import read_kafka_stream
 from streamtally.streaming import jobs
 
 Job = Callable[[SparkSession, str], DataFrame]
@@ -63,6 +66,19 @@ def batch_jobs() -> dict[str, Job]:
     return out
 
 
+def count_logins(args: argparse.Namespace) -> int:
+    """Runs the counting stream until it is stopped, or with ``--once`` until its input is used up."""
+    builder = SparkSession.builder.appName("streamtally-count")
+    spark = (builder.master(args.master) if args.master else builder).getOrCreate()
+    kafka = {}
+    if args.servers:
+        kafka = {"source": read_kafka_stream(spark, args.servers, args.source), "sink": jobs.kafka_sink(args.servers, args.out)}
+    trigger = {"availableNow": True} if args.once else None
+    for query in jobs.start_login_counts(spark, args.source, args.out, args.checkpoint, trigger=trigger, **kafka):
+        query.awaitTermination()
+    return 0
+
+
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="streamtally", description=__doc__.split("\n\n")[0])
     sub = parser.add_subparsers(dest="command", required=True)
@@ -73,7 +89,16 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("--out", required=True, help="output path")
     run.add_argument("--format", default="parquet", help="output format (parquet, json, csv, orc, ...)")
     run.add_argument("--master", default=None, help="Spark master for local runs, e.g. local[8]")
+    count = sub.add_parser("count", help="count logins per user as they arrive and publish the counts")
+    count.add_argument("--source", required=True, help="folder of landed login records, or with --servers a Kafka topic")
+    count.add_argument("--out", required=True, help="folder for the counts topic, or with --servers a Kafka topic")
+    count.add_argument("--checkpoint", required=True, help="the job's own folder for its position and window state")
+    count.add_argument("--servers", default=None, help="Kafka brokers")
+    count.add_argument("--once", action="store_true", help="stop after the records that are there now")
+    count.add_argument("--master", default=None, help="Spark master for local runs, e.g. local[8]")
     args = parser.parse_args(argv)
+    if args.command == "count":
+        return count_logins(args)
 
     registry = batch_jobs()
     if args.command == "list":

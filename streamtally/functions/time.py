@@ -9,6 +9,7 @@ SECOND_MS = 1_000
 MINUTE_MS = 60_000
 HOUR_MS = 3_600_000
 DAY_MS = 86_400_000
+CYCLE_MS = 146_097 * DAY_MS
 
 
 def epoch_ms(ts: Column) -> Column:
@@ -40,12 +41,17 @@ def format_event_time(date_ms: Column) -> Column:
     """``yyyy-MM-dd HH:mm:ss.`` in UTC, then the milliseconds left-padded to six digits.
 
     This is the login payload's ``dateAsString`` (1545346143123 gives
-    ``2018-12-20 22:49:03.000123``).  Values outside Spark's timestamp range give null.
+    ``2018-12-20 22:49:03.000123``).  The calendar repeats every 400 years, so any date is
+    formatted within one such cycle and the years are added back; years before 1 are
+    given as years of their era.
     """
-    in_range = date_ms.between(F.lit(-62135596800000), F.lit(253402300799999))
-    utc_wall = F.to_utc_timestamp(F.timestamp_millis(date_ms), F.current_timezone())
-    text = F.concat(
-        F.date_format(utc_wall, "yyyy-MM-dd HH:mm:ss."),
+    within = F.pmod(date_ms, F.lit(CYCLE_MS))
+    cycles = F.call_function("div", date_ms, F.lit(CYCLE_MS)) - F.when(date_ms % CYCLE_MS < 0, 1).otherwise(0)
+    utc_wall = F.to_utc_timestamp(F.timestamp_millis(within), F.current_timezone())
+    year = F.year(utc_wall) + 400 * cycles
+    era_year = F.when(year > 0, year).otherwise(1 - year).cast("string")
+    return F.concat(
+        F.lpad(era_year, F.greatest(F.length(era_year), F.lit(4)), F.lit("0")),
+        F.date_format(utc_wall, "-MM-dd HH:mm:ss."),
         F.lpad(F.pmod(date_ms, F.lit(1000)).cast("string"), 6, "0"),
     )
-    return F.when(in_range, text)

@@ -1,9 +1,6 @@
 """Decoding landed topics into typed records.
 
-Decoding is narrow: each record is decoded where it is read.  The only exchange
-before it is the spread of a small input written as a single row group over the
-cluster's cores (``sources.topics.spread_partitions``); a large input is decoded as
-scanned.  The ``valid_*`` helpers end with the de-duplication of landed copies on
+Decoding is narrow: each record is decoded where it is read.  The ``valid_*`` helpers end with the de-duplication of landed copies on
 the record position, after decoding, so only the projected typed columns cross the
 network.
 """
@@ -15,7 +12,7 @@ from pyspark.sql import functions as F
 
 from streamtally.functions.json_codec import REASON_FIELD, STATUS_ERROR, STATUS_FIELD, STATUS_NULL, STATUS_OK, decode_frame
 from streamtally.schemas import ACCOUNT_MODEL, COUNT_MODEL, LOGIN_MODEL, LOGOUT_MODEL
-from streamtally.sources.topics import distinct_records, spread_partitions
+from streamtally.sources.topics import distinct_records
 
 
 def key_text(key: Column | None = None) -> Column:
@@ -41,7 +38,7 @@ def decode_records(
     """
     keep = keep if keep is not None else ["topic", "partition", "offset", "timestamp"]
     extra = [key_text().alias("__key")] if with_key else []
-    framed = spread_partitions(df).select(*[F.col(c) for c in keep], *extra, F.col("value"))
+    framed = df.select(*[F.col(c) for c in keep], *extra, F.col("value"))
     decoded = decode_frame(framed, "value", model, [*keep, *(["__key"] if with_key else [])], fields)
     return decoded.select(
         *keep,

@@ -87,10 +87,10 @@ def counts_configurable_sink_to(
     """Write the login counts to ``path`` as ``fmt`` and read them back typed."""
     opts = dict(options or {})
     if fmt == "csv":
-        # keep space-padded user names exactly as they are; nulls are written as \N so
-        # that an empty name (written as "") reads back empty, not null
+        # keep user names exactly as they are: padded, quoted, empty, or with line breaks; counts
+        # hold no nulls, so the text that would stand for one is one that no name is
         opts = {"header": "true", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
-                "nullValue": "\\N", **opts}
+                "multiLine": "true", "escape": '"', "nullValue": "\0\0", **opts}
     write_configured(login_window_counts(spark, data_dir), path, fmt, opts)
     return read_configured(spark, path, fmt, COUNTS_SCHEMA, opts)
 

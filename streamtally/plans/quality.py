@@ -18,7 +18,7 @@ from streamtally.operators.records import decode_accounts, decode_counts
 from streamtally.operators.scans import previous_value
 from streamtally.plans.counting import decoded_logins, logins
 from streamtally.schemas import ACCOUNT_MODEL, ACCOUNT_TABLE, COUNT_MODEL, COUNT_TABLE, ENVELOPE_COLUMNS, TOPIC_TABLES
-from streamtally.sources.topics import distinct_records, read_topic_table, spread_partitions, union_topics
+from streamtally.sources.topics import distinct_records, read_topic_table, union_topics
 
 # Duplicated landed records: one row per position found more than once.
 EXACT_DUPLICATE_RECORDS_SQL = """
@@ -129,7 +129,7 @@ def key_payload_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def json_field_census(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top-level names and JSON kinds across login values read without a schema."""
-    values = spread_partitions(logins(spark, data_dir))
+    values = logins(spark, data_dir)
     raw = values.select("partition", "offset", field_kinds(F.col("value")).alias("kinds"))
     per_record = distinct_records(raw.where(F.col("kinds").isNotNull()), ["partition", "offset"])
     return (

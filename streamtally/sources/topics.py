@@ -29,21 +29,6 @@ def read_topic(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(ENVELOPE).parquet(path)
 
 
-def spread_partitions(df: DataFrame) -> DataFrame:
-    """Round-robin a batch ``df`` over the cluster's cores when it has fewer partitions.
-
-    Record decoding is CPU-bound per row.  A small table written as one row group
-    scans as one task; spreading it first lets every core decode.  A large table
-    already has far more splits than cores and is left as scanned (no shuffle).
-    """
-    if df.isStreaming:
-        return df
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def read_topic_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return read_topic(spark, table_path(data_dir, table))
 

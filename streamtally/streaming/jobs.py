@@ -18,10 +18,11 @@ the topic from the earliest record.  The default trigger commits every 10 second
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.utils import AnalysisException
 
 from streamtally.functions.json_codec import STATUS_ERROR, STATUS_OK, encode_json, printable_text
 from streamtally.operators.records import decode_counts, decode_logins, strict_status
@@ -33,8 +34,10 @@ from streamtally.sources.topics import read_topic_stream
 from streamtally.streaming.joins import session_join
 from streamtally.streaming.sinks import (
     batch_path,
+    path_exists,
     topic_records,
     write_bulk_batch,
+    write_kafka_batch,
     write_table_batch,
     write_text_batch,
     write_topic_batch,
@@ -85,6 +88,22 @@ def count_record_columns() -> tuple[Column, Column]:
     return F.col("userName"), value
 
 
+Sink = Callable[[DataFrame, int], None]
+
+
+def kafka_sink(servers: str, topic: str) -> Sink:
+    """Publishes each micro-batch's records to a Kafka topic."""
+    return lambda records, batch_id: write_kafka_batch(records, servers, topic)
+
+
+def landed_once(source: DataFrame) -> DataFrame:
+    """A stream of envelope records without those that an earlier micro-batch held already.
+
+    The positions seen stay in the state store, so a copy is found however late it lands.
+    """
+    return source.dropDuplicates(["topic", "partition", "offset"])
+
+
 def _trigger(writer, trigger: dict | None):
     return writer.trigger(**(trigger or COMMIT_INTERVAL))
 
@@ -104,6 +123,7 @@ def start_login_counts(
     topic: str = COUNT_TOPIC,
     output_mode: str = "update",
     source: DataFrame | None = None,
+    sink: Sink | None = None,
 ) -> list[StreamingQuery]:
     """Start the counting job (and its quarantine stream); returns the running queries.
 
@@ -112,7 +132,8 @@ def start_login_counts(
     each window once, with its final count, when the watermark closes it (for sinks
     that cannot replace a record; needs a watermark).  ``source`` replaces the file
     stream of ``source_folder`` with any streaming envelope DataFrame, for instance
-    ``sources.topics.read_kafka_stream``.
+    ``sources.topics.read_kafka_stream``; ``sink`` takes the place of ``counts_folder`` and
+    gets the ``key, value`` records of each micro-batch, for instance ``kafka_sink(servers, topic)``.
     """
     if source is None:
         source = read_topic_stream(spark, source_folder, glob, max_files_per_trigger)
@@ -120,6 +141,9 @@ def start_login_counts(
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         key, value = count_record_columns()
+        if sink:
+            sink(batch.select(key.alias("key"), value.alias("value")), batch_id)
+            return
         write_topic_batch(topic_records(batch, key, value, topic, batch_id), counts_folder, batch_id)
 
     queries = []
@@ -132,7 +156,7 @@ def start_login_counts(
         ).start()
     )
     if quarantine_folder and not strict:
-        raw = source.withColumn("raw_text", printable_text(F.col("value")))
+        raw = landed_once(source).withColumn("raw_text", printable_text(F.col("value")))
         errors = (
             decode_logins(raw, keep=["partition", "offset", "timestamp", "raw_text"])
             .where(F.col("status") == STATUS_ERROR)
@@ -150,9 +174,9 @@ def start_login_counts(
 
 
 def rows_dropped_as_late(query: StreamingQuery) -> int:
-    """Records a counting query dropped as too late (behind the watermark) so far in this run.
+    """Records a counting query dropped as too late (behind the watermark) in the batches it still reports.
 
-    Read from the query's progress reports: each state operator (copy removal and
+    A query keeps its last ``spark.sql.streaming.numRecentProgressUpdates`` reports. Read from the query's progress reports: each state operator (copy removal and
     window counts) reports the rows it received behind the watermark.  Late landed
     copies are included, so this is at least the number of logins left uncounted.
     """
@@ -186,15 +210,18 @@ def start_console_feed(
     checkpoint: str,
     errors_folder: str,
     trigger: dict | None = None,
+    source: DataFrame | None = None,
 ) -> StreamingQuery:
     """The consumer: a MESSAGE line per count record, undecodable records reported.
 
-    Its checkpoint is its own saved position, independent of other readers.
+    Its checkpoint is its own saved position, independent of other readers. ``source`` replaces
+    the folder with any streaming envelope DataFrame, here and in the readers below.
     """
-    decoded = decode_counts(stream_topic_folder(spark, counts_folder), keep=["topic", "partition", "offset"])
+    source = stream_topic_folder(spark, counts_folder) if source is None else source
+    decoded = decode_counts(landed_once(source), keep=["topic", "partition", "offset"])
 
     def emit(batch: DataFrame, batch_id: int) -> None:
-        lines = console_lines(batch.dropDuplicates(["topic", "partition", "offset"]))
+        lines = console_lines(batch)
         lines.persist()
         write_text_batch(lines.where(F.col("line").isNotNull()), lines_folder, batch_id)
         report = lines.groupBy().agg(F.count_if(F.col("status") == STATUS_ERROR).alias("undecodable"))
@@ -212,9 +239,11 @@ def start_search_export(
     bulk_folder: str,
     checkpoint: str,
     trigger: dict | None = None,
+    source: DataFrame | None = None,
 ) -> StreamingQuery:
     """Every decodable count record as a bulk index request (id topic+partition+offset)."""
-    decoded = decode_counts(stream_topic_folder(spark, counts_folder), keep=["topic", "partition", "offset"])
+    source = stream_topic_folder(spark, counts_folder) if source is None else source
+    decoded = decode_counts(landed_once(source), keep=["topic", "partition", "offset"])
 
     def emit(batch: DataFrame, batch_id: int) -> None:
         write_bulk_batch(search_documents(batch), bulk_folder, batch_id)
@@ -237,13 +266,10 @@ def merge_count_batch(spark: SparkSession, batch: DataFrame, table: str) -> None
         F.array(F.col("offset")).alias("offsets"),
         F.floor(F.col("windowStart") / F.lit(86_400_000)).alias("wday"),
     )
-    try:
-        current = spark.read.parquet(table)
+    merged_input = rows
+    if path_exists(spark, table):
         days = rows.select("wday").distinct()
-        current = current.join(days, "wday", "left_semi").select(*rows.columns)
-        merged_input = rows.unionByName(current)
-    except AnalysisException:
-        merged_input = rows
+        merged_input = rows.unionByName(spark.read.parquet(table).join(days, "wday", "left_semi").select(*rows.columns))
     rec = F.struct("count", "windowEnd", "offset")
     merged = merged_input.groupBy("wday", "userName", "windowStart").agg(
         F.max_by(rec, F.col("offset")).alias("r"),
@@ -291,22 +317,12 @@ def dedup_batch(spark: SparkSession, batch: DataFrame, batch_id: int, folder: st
     b = batch.select(*cols, F.floor(F.col("offset") / F.lit(block)).alias("block")).dropDuplicates(
         ["topic", "partition", "offset"]
     )
-    b.persist()
-    # the touched (partition, block) pairs of one micro-batch: a handful of rows
-    touched = [(r["partition"], r["block"]) for r in b.select("partition", "block").distinct().collect()]
     new = b
-    if touched:
-        try:
-            seen = spark.read.parquet(folder)
-            cond = F.lit(False)
-            for p, blk in touched:
-                cond = cond | ((F.col("partition") == p) & (F.col("block") == blk))
-            seen = seen.where((F.col("batch") < batch_id) & cond).select("topic", "partition", "offset")
-            new = b.join(seen, ["topic", "partition", "offset"], "left_anti")
-        except AnalysisException:
-            new = b
+    if path_exists(spark, folder):
+        touched = b.select("partition", "block").distinct()
+        seen = spark.read.parquet(folder).where(F.col("batch") < batch_id).join(touched, ["partition", "block"], "left_semi")
+        new = b.join(seen.select("topic", "partition", "offset"), ["topic", "partition", "offset"], "left_anti")
     new.write.mode("overwrite").partitionBy("partition", "block").parquet(batch_path(folder, batch_id))
-    b.unpersist()
 
 
 def start_dedup(
@@ -363,16 +379,17 @@ def start_feed_publish(
     glob: str | None = None,
     trigger: dict | None = None,
     topic: str = LOGIN_TOPIC,
+    source: DataFrame | None = None,
 ) -> StreamingQuery:
     """Publish the delimited login feed as JSON login records with a null key.
 
     Each micro-batch writes its accepted lines to the login topic and its rejected
     lines, with the reason, to the quarantine; both writes are idempotent per batch.
     """
-    source = read_topic_stream(spark, feed_folder, glob)
+    source = landed_once(read_topic_stream(spark, feed_folder, glob) if source is None else source)
 
     def emit(batch: DataFrame, batch_id: int) -> None:
-        parsed = parse_feed(batch.dropDuplicates(["topic", "partition", "offset"]))
+        parsed = parse_feed(batch)
         parsed.persist()
         recs = login_records(parsed)
         write_topic_batch(topic_records(recs, F.col("key"), F.col("value"), topic, batch_id), topic_folder, batch_id)

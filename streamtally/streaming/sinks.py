@@ -1,20 +1,22 @@
 """Idempotent micro-batch sinks, used from ``foreachBatch``.
 
-Every writer puts one micro-batch into its own folder named after the batch id and
-overwrites it, so a batch retried after a failure replaces its earlier attempt
-instead of adding to it.  Readers treat the batch folders as one table.
+Every writer puts one micro-batch into its own folder named after the batch id, once:
+a batch retried after its folder is complete writes nothing, so readers that follow the
+folder as a stream see no second set of files.  An incomplete folder is overwritten.
+Readers treat the batch folders as one table.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamtally.schemas import ENVELOPE
 
-# Offsets of a file-backed topic: batch id in the high bits, a per-batch row id
-# (Spark partition id and row number) in the low 42 bits.
-_BATCH_SHIFT = 42
+# Positions of a file-backed topic: the task that wrote a record is its topic partition;
+# the offset has the batch id in the high bits and the row of the task, which Spark
+# numbers in 33 bits, in the low ones.
+BATCH_SHIFT = 33
 
 
 def batch_path(folder: str, batch_id: int) -> str:
@@ -27,38 +29,49 @@ def topic_records(
     value: Column,
     topic: str,
     batch_id: int,
-    partition: Column | None = None,
 ) -> DataFrame:
-    """Rows as topic records in the envelope layout, with deterministic positions.
+    """Rows as topic records in the envelope layout, each with a position of its own.
 
-    ``partition`` defaults to 0 (a one-partition topic); the record time is the
+    Positions are unique for any number of tasks and batches. The record time is the
     time of writing (broker append time, ``timestampType`` 1).
     """
-    offset = F.lit(batch_id).cast("bigint") * F.lit(1 << _BATCH_SHIFT) + F.monotonically_increasing_id()
+    row = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << BATCH_SHIFT) - 1))
+    offset = F.lit(batch_id << BATCH_SHIFT) + row
     return df.select(
         key.cast("binary").alias("key"),
         value.cast("binary").alias("value"),
         F.lit(topic).alias("topic"),
-        (partition if partition is not None else F.lit(0)).cast("int").alias("partition"),
+        F.spark_partition_id().alias("partition"),
         offset.alias("offset"),
         F.current_timestamp().alias("timestamp"),
         F.lit(1).alias("timestampType"),
     )
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder is there, in whatever store ``path`` names."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark._jsc.hadoopConfiguration()).exists(place)
+
+
+def _write_once(df: DataFrame, path: str, fmt: str, options: dict | None = None) -> None:
+    if not path_exists(df.sparkSession, f"{path}/_SUCCESS"):
+        df.write.mode("overwrite").format(fmt).options(**(options or {})).save(path)
+
+
 def write_topic_batch(records: DataFrame, folder: str, batch_id: int) -> None:
     """Append one micro-batch of envelope records to a file-backed topic, idempotently."""
-    records.select(*[f.name for f in ENVELOPE.fields]).write.mode("overwrite").parquet(batch_path(folder, batch_id))
+    _write_once(records.select(*[f.name for f in ENVELOPE.fields]), batch_path(folder, batch_id), "parquet")
 
 
 def write_text_batch(lines: DataFrame, folder: str, batch_id: int) -> None:
     """Write one micro-batch of text lines (column ``line``), idempotently."""
-    lines.select("line").write.mode("overwrite").text(batch_path(folder, batch_id))
+    _write_once(lines.select("line"), batch_path(folder, batch_id), "text")
 
 
 def write_table_batch(df: DataFrame, folder: str, batch_id: int, fmt: str = "parquet", options: dict | None = None) -> None:
     """Write one micro-batch in a configured format, idempotently."""
-    df.write.mode("overwrite").format(fmt).options(**(options or {})).save(batch_path(folder, batch_id))
+    _write_once(df, batch_path(folder, batch_id), fmt, options)
 
 
 def bulk_lines(docs: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from streamtally.plans import counting, published
 from streamtally.streaming import jobs
+from streamtally.streaming.sinks import BATCH_SHIFT, topic_records, write_topic_batch
 
 NOW = {"availableNow": True}
 
@@ -68,7 +69,7 @@ def test_stream_quarantine_and_watermark(spark, odd_dir, scratch_dir):
     )
     for q in qs:
         q.awaitTermination()
-    quarantined = spark.read.parquet(f"{base}/quarantine").select("partition", "offset", "reason").distinct()
+    quarantined = spark.read.parquet(f"{base}/quarantine").select("partition", "offset", "reason")
     expected = counting.quarantined_logins(spark, odd_dir).select("partition", "offset", "reason")
     assert _same(quarantined, expected)
     # with a one-day watermark counts never exceed the unbounded counts
@@ -182,7 +183,7 @@ def _run_script(spark, folder, mode):
     for r in out.collect():
         d = json.loads(r.value)
         # the publishing batch id sits in the high bits of the record offset
-        per_batch.setdefault(r.offset >> 42, set()).add((d["userName"], d["count"], d["windowStart"] - BASE_MS))
+        per_batch.setdefault(r.offset >> BATCH_SHIFT, set()).add((d["userName"], d["count"], d["windowStart"] - BASE_MS))
     return [per_batch[b] for b in sorted(per_batch)], jobs.rows_dropped_as_late(qs[0])
 
 
@@ -199,3 +200,33 @@ def test_append_mode_script(spark, script_folder):
     got, dropped = _run_script(spark, script_folder, "append")
     assert got == [{("a", 4, 0), ("b", 1, 1000)}]
     assert dropped == 1
+
+
+def test_positions_stay_apart_over_many_tasks_and_a_retry_adds_nothing(spark, scratch_dir):
+    folder = f"{scratch_dir}/many_tasks"
+    for batch_id in (0, 1, 1):  # the second batch is tried twice
+        rows = spark.range(0, 1200, 1, 600).select(F.col("id").cast("string").alias("k"))
+        write_topic_batch(topic_records(rows, F.col("k"), F.col("k"), "t", batch_id), folder, batch_id)
+    got = jobs.read_topic_folder(spark, folder)
+    assert got.count() == 2400 == got.select("partition", "offset").distinct().count()
+
+
+def test_a_feed_that_lands_again_is_published_once(spark, odd_dir, scratch_dir):
+    base = f"{scratch_dir}/feed_again"
+    feed = spark.read.parquet(f"{odd_dir}/login_csv_topic.parquet")
+    counts = []
+    for _ in range(2):
+        feed.write.mode("append").parquet(f"{base}/in")
+        jobs.start_feed_publish(spark, f"{base}/in", f"{base}/out", f"{base}/bad", f"{base}/ckpt", trigger=NOW).awaitTermination()
+        counts.append((jobs.read_topic_folder(spark, f"{base}/out").count(), spark.read.parquet(f"{base}/bad").count()))
+    assert counts[0] == counts[1] and counts[0][0] > 0
+
+
+def test_counts_go_to_the_given_sink(spark, script_folder):
+    sent = []
+    queries = jobs.start_login_counts(
+        spark, f"{script_folder}/in", "", f"{script_folder}/ckpt_sink", trigger=NOW, sink=lambda records, _: sent.extend(records.collect())
+    )
+    for q in queries:
+        q.awaitTermination()
+    assert sent and {r.key for r in sent} == {"a", "b", "c"}
