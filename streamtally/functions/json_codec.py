@@ -61,25 +61,37 @@ _INTEGRAL = "({k} IN ('BIGINT', 'INT', 'SMALLINT', 'TINYINT') OR (startswith({k}
 _NUMBER = "({k} IN ('BIGINT', 'INT', 'SMALLINT', 'TINYINT', 'DOUBLE', 'FLOAT') OR startswith({k}, 'DECIMAL'))"
 
 
-def _string_value(v: str, k: str) -> str:
-    """A JSON string, or a JSON number as its text."""
-    return f"CASE WHEN {k} = 'STRING' OR {_NUMBER.format(k=k)} THEN try_variant_get({v}, '$', 'string') END"
+def _number_text(text: str, name: str, v: str) -> str:
+    """The number ``v`` of field ``name`` as the record writes it: a VARIANT drops trailing zeros.
 
+    The last number after the name is taken if it has the value of ``v``. It has another one only
+    if it stands in text after the object; then the VARIANT's own text serves.
+    """
+    pattern = _sql_string(rf'(?s).*"{name}"[ \t\r\n]*:[ \t\r\n]*(-?[0-9][-+.0-9eE]*)')
+    found = f"regexp_extract({text}, {pattern}, 1)"
+    same = f"try_cast({found} AS DOUBLE) = try_variant_get({v}, '$', 'double')"
+    return f"CASE WHEN {same} THEN {found} ELSE try_variant_get({v}, '$', 'string') END"
+
+
+def _string_value(v: str, k: str, written: str) -> str:
+    """A JSON string, or a JSON number as it is ``written``."""
+    return f"CASE WHEN {k} = 'STRING' THEN try_variant_get({v}, '$', 'string') WHEN {_NUMBER.format(k=k)} THEN {written} END"
 
-def _long_value(v: str, k: str) -> str:
+
+def _long_value(v: str, k: str, written: str) -> str:
     """An integer, a string holding an integer, or a number truncated toward zero."""
     text = f"try_variant_get({v}, '$', 'string')"
     return (
         f"CASE WHEN {k} = 'STRING' THEN CASE WHEN {text} RLIKE '{_INTEGER_TEXT}' THEN try_cast({text} AS BIGINT) END "
         f"WHEN {_INTEGRAL.format(k=k)} THEN try_cast(try_variant_get({v}, '$', 'decimal(38,0)') AS BIGINT) "
-        f"WHEN startswith({k}, 'DECIMAL') THEN try_cast(try_variant_get({v}, '$', 'decimal(38,18)') AS BIGINT) "
+        f"WHEN startswith({k}, 'DECIMAL') THEN try_cast(split_part({written}, '.', 1) AS BIGINT) "
         f"WHEN {k} IN ('DOUBLE', 'FLOAT') THEN try_cast(try_variant_get({v}, '$', 'double') AS BIGINT) END"
     )
 
 
-def _integer_value(v: str, k: str) -> str:
-    """A JSON integer fitting bigint; nothing else."""
-    return f"CASE WHEN {_INTEGRAL.format(k=k)} THEN try_cast(try_variant_get({v}, '$', 'decimal(38,0)') AS BIGINT) END"
+def _integer_value(v: str, k: str, written: str) -> str:
+    """A JSON integer fitting bigint; nothing else, not even ``1.0`` (a decimal in a VARIANT)."""
+    return f"CASE WHEN {k} IN ('BIGINT', 'INT', 'SMALLINT', 'TINYINT') THEN try_variant_get({v}, '$', 'bigint') END"
 
 
 _FIELD_VALUES = {"string": _string_value, "long": _long_value, "integer": _integer_value}
@@ -115,7 +127,10 @@ def _decode_stages(value: str, model: dict[str, str]) -> list[list[tuple[str, st
     for i, name in enumerate(model):
         kinds.append((f"__v{i}", f"__parsed.`{name}`"))
         kinds.append((f"__k{i}", f"schema_of_variant(__parsed.`{name}`)"))
-    values = [(f"__val{i}", _FIELD_VALUES[kind](f"__v{i}", f"__k{i}")) for i, kind in enumerate(model.values())]
+    values = [
+        (f"__val{i}", _FIELD_VALUES[kind](f"__v{i}", f"__k{i}", _number_text(text, name, f"__v{i}")))
+        for i, (name, kind) in enumerate(model.items())
+    ]
     field_ok = " AND ".join(f"(__v{i} IS NULL OR __k{i} = 'VOID' OR __val{i} IS NOT NULL)" for i in range(len(model)))
     reason = (
         "CASE WHEN __null_record THEN NULL WHEN __not_json THEN 'not_json' "

@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from streamtally.functions.names import normal_form
@@ -157,11 +157,15 @@ def password_spray_ips(spark: SparkSession, data_dir: str, min_users: int = SPRA
 
 def user_login_profile_of(valid: DataFrame) -> DataFrame:
     """First and last login, logins, active days and distinct IPs per user."""
-    return valid.groupBy("userName").agg(
-        F.min("timestamp").alias("first_login"),
-        F.max("timestamp").alias("last_login"),
-        F.count(F.lit(1)).alias("logins"),
-        F.count_distinct(utc_day(F.col("timestamp"))).alias("active_days"),
+    # one row for each user, day and address before the two distinct counts, which copy their rows
+    daily = valid.groupBy("userName", utc_day(F.col("timestamp")).alias("day"), "ip").agg(
+        F.min("timestamp").alias("first"), F.max("timestamp").alias("last"), F.count(F.lit(1)).alias("n")
+    )
+    return daily.groupBy("userName").agg(
+        F.min("first").alias("first_login"),
+        F.max("last").alias("last_login"),
+        F.sum("n").alias("logins"),
+        F.count_distinct("day").alias("active_days"),
         F.count_distinct("ip").alias("distinct_ips"),
     )
 
@@ -342,17 +346,19 @@ def shared_ip_user_clusters(
     return shared_ip_user_clusters_of(_valid(spark, data_dir, ["ip"]), max_ip_users=max_ip_users)
 
 
+def _active_days(valid: DataFrame) -> DataFrame:
+    """``userName, day, first_day``: the days on which each user logged in, and the first of them."""
+    days = valid.select("userName", utc_day(F.col("timestamp")).alias("day")).distinct()
+    return days.withColumn("first_day", F.min("day").over(Window.partitionBy("userName")))
+
+
 def new_users_daily_of(valid: DataFrame) -> DataFrame:
     """Per UTC day: active users, users whose first valid login ever falls that day, and returning users.
 
-    First logins are a per-user minimum (a grouped aggregate, partial per task),
-    joined back to the per-user days; no user's logins are ever ordered.
+    Logins are reduced to one row for each user and day first, so a user has at most
+    as many rows as there are days.
     """
-    v = valid.withColumn("day", utc_day(F.col("timestamp")))
-    days = v.groupBy("userName", "day").agg(F.count(F.lit(1)).alias("n"))
-    first = days.groupBy("userName").agg(F.min("day").alias("first_day"))
-    joined = days.join(first, "userName")
-    return joined.groupBy("day").agg(
+    return _active_days(valid).groupBy("day").agg(
         F.count(F.lit(1)).alias("active_users"),
         F.count_if(F.col("day") == F.col("first_day")).alias("new_users"),
         F.count_if(F.col("day") > F.col("first_day")).alias("returning_users"),
@@ -363,3 +369,16 @@ def new_users_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per UTC day: active users, users whose first valid login ever falls that day, and returning users, decoding the login topic first."""
     return new_users_daily_of(_valid(spark, data_dir))
 
+
+def login_retention_of(valid: DataFrame) -> DataFrame:
+    """Per day of first login: how many of those users log in again each number of days later."""
+    number = F.date_diff("day", "first_day")
+    users = _active_days(valid).groupBy(F.col("first_day").alias("cohort"), number.alias("day_number")).agg(F.count(F.lit(1)).alias("users"))
+    # everyone in a cohort is there on day 0, which has the most users
+    sized = users.withColumn("cohort_users", F.max("users").over(Window.partitionBy("cohort")))
+    return sized.withColumn("share", F.col("users") / F.col("cohort_users"))
+
+
+def login_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day of first login: how many of those users log in again each number of days later, decoding the login topic first."""
+    return login_retention_of(_valid(spark, data_dir))

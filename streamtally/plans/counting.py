@@ -104,19 +104,16 @@ def window_count_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _arrivals(raw: DataFrame) -> DataFrame:
+    """Every distinct record of a login topic, with its user and whether it is a valid login."""
+    df = decode_logins(raw, keep=["partition", "offset", "timestamp"], fields=["userName"], with_key=False)
+    counted = (F.col("status") == "ok") & F.col("userName").isNotNull()
+    return distinct_records(df.select("partition", "offset", "timestamp", "userName", counted.alias("counted")), ["partition", "offset"])
+
+
 def _late_marked(spark: SparkSession, data_dir: str) -> DataFrame:
-    df = decode_logins(logins(spark, data_dir), keep=["partition", "offset", "timestamp"])
-    df = distinct_records(
-        df.select(
-            "partition",
-            "offset",
-            "timestamp",
-            "userName",
-            ((F.col("status") == "ok") & F.col("userName").isNotNull()).alias("counted"),
-        ),
-        ["partition", "offset"],
-    )
-    return mark_late(df, 1000, DAY_MS)
+    raw = logins(spark, data_dir)
+    return mark_late(_arrivals(raw), 1000, DAY_MS, source=raw)
 
 
 def late_data_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -152,18 +149,8 @@ def coalesced_updates(spark: SparkSession, data_dir: str, commit_ms: int = COMMI
     (userName, window) changed in it, with the running total after the commit; the
     last row of each window equals its final count.
     """
-    df = decode_logins(logins(spark, data_dir), keep=["partition", "offset", "timestamp"])
-    df = distinct_records(
-        df.select(
-            "partition",
-            "offset",
-            "timestamp",
-            "userName",
-            ((F.col("status") == "ok") & F.col("userName").isNotNull()).alias("counted"),
-        ),
-        ["partition", "offset"],
-    )
-    arrived = running_max_before(df, ["partition"], "offset", "timestamp", "before")
+    raw = logins(spark, data_dir)
+    arrived = running_max_before(_arrivals(raw), ["partition"], "offset", "timestamp", "before", source=raw)
     arrival = F.greatest(F.col("timestamp"), F.coalesce(F.col("before"), F.col("timestamp")))
     commit = F.floor(F.unix_millis(arrival) / F.lit(commit_ms)) * F.lit(commit_ms)
     valid = arrived.where("counted").withColumn("commitStart", commit)

@@ -72,8 +72,9 @@ def exact_duplicate_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def topic_partition_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records, offset and time ranges, null keys/values and out-of-order records per partition."""
+    placed = F.col("topic").isNotNull() & F.col("partition").isNotNull() & F.col("offset").isNotNull()
     df = distinct_records(
-        all_topics(spark, data_dir).select(
+        all_topics(spark, data_dir).where(placed).select(
             "topic",
             "partition",
             "offset",

@@ -10,6 +10,7 @@ import datetime as dt
 import json
 import re
 from collections import defaultdict
+from decimal import Decimal
 
 import pyarrow.parquet as pq
 
@@ -26,7 +27,16 @@ def _reject(name):
     raise ValueError(name)
 
 
-_DECODER = json.JSONDecoder(object_pairs_hook=_Obj, parse_constant=_reject)
+class _Fraction(Decimal):
+    """A number with a fraction or an exponent, which keeps its text."""
+
+    def __new__(cls, text):
+        number = super().__new__(cls, text)
+        number.text = text
+        return number
+
+
+_DECODER = json.JSONDecoder(object_pairs_hook=_Obj, parse_constant=_reject, parse_float=_Fraction)
 _NULL = re.compile(r"null(?![\w$])")
 
 
@@ -37,7 +47,9 @@ def _string(v):
         return False, None
     if isinstance(v, str):
         return True, v
-    if isinstance(v, (int, float)):
+    if isinstance(v, _Fraction):
+        return True, v.text
+    if isinstance(v, int):
         return True, str(v)
     return False, None
 
@@ -53,7 +65,7 @@ def _long(v):
         return False, None
     if isinstance(v, int):
         return (True, v) if BIGINT_MIN <= v <= BIGINT_MAX else (False, None)
-    if isinstance(v, float):
+    if isinstance(v, _Fraction):
         t = int(v)
         return (True, t) if BIGINT_MIN <= t <= BIGINT_MAX else (False, None)
     return False, None

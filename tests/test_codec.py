@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from brute import LOGIN_FIELDS, decode, distinct_positions, read_rows
 from streamtally.functions.json_codec import decode_frame, encode_json
 from streamtally.functions.time import format_event_time
-from streamtally.operators.records import decode_logins
+from streamtally.operators.records import decode_counts, decode_logins
 from streamtally.plans import counting
 from streamtally.schemas import ENVELOPE, LOGIN_MODEL
 
@@ -23,11 +23,17 @@ CASES = [
     (b'{"userName":"a","x":1}', ("error", "unknown_field", None, None)),
     (b'{"username":"a"}', ("error", "unknown_field", None, None)),
     (b'{"userName":7}', ("ok", None, "7", None)),
+    (b'{"userName":1.0}', ("ok", None, "1.0", None)),
+    (b'{"userName":1.50}', ("ok", None, "1.50", None)),
+    (b'{"userName":1e2}', ("ok", None, "1e2", None)),
     (b'{"userName":{"a":1}}', ("error", "bad_type", None, None)),
     (b'{"userName":true}', ("error", "bad_type", None, None)),
     (b'{"userName":"a","date":"12"}', ("ok", None, "a", 12)),
     (b'{"userName":"a","date":1.9}', ("ok", None, "a", 1)),
     (b'{"userName":"a","date":-1.9}', ("ok", None, "a", -1)),
+    (b'{"userName":"a","date":1.9999999999999999999}', ("ok", None, "a", 1)),
+    (b'{"userName":"a","date":-0.5}', ("ok", None, "a", 0)),
+    (b'{"userName":"a","date":1e2}', ("ok", None, "a", 100)),
     (b'{"userName":"a","date":"x"}', ("error", "bad_type", None, None)),
     (b'{"userName":"a","date":"1.5"}', ("error", "bad_type", None, None)),
     (b'{"userName":"a","date":12345678901234567890}', ("error", "bad_type", None, None)),
@@ -58,6 +64,13 @@ def test_edge_cases(spark):
         assert got[i] == expected, (value, got[i], expected)
 
 
+def test_counts_are_integers(spark):
+    # made-up count records
+    values = [b'{"count":1}', b'{"count":-7}', b'{"count":1.0}', b'{"count":10.0}', b'{"count":1e2}', b'{"count":"1"}', b'{"count":12345678901234567890}']
+    got = [(r.status, r["count"]) for r in decode_counts(_frame(spark, values), keep=["offset"]).orderBy("offset").collect()]
+    assert got == [("ok", 1), ("ok", -7)] + [("error", None)] * 5
+
+
 def test_edge_cases_agree_with_brute_force(spark):
     for value, expected in CASES:
         status, reason, fields = decode(value, LOGIN_FIELDS)

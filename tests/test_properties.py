@@ -13,7 +13,7 @@ from streamtally.operators.intervals import next_within, previous_within
 from streamtally.operators.ranking import top_k
 from streamtally.operators.records import decode_logins
 from streamtally.operators.scans import next_in_order, previous_value, running_max_before
-from streamtally.operators.tables import as_of_join, latest_per_key, validity_intervals
+from streamtally.operators.tables import as_of_join, latest_per_key
 from streamtally.schemas import ENVELOPE
 
 SETTINGS = settings(max_examples=12, deadline=None, suppress_health_check=list(HealthCheck))
@@ -151,11 +151,7 @@ def test_decoder_matches_brute_force(spark, records, broken):
         assert got[i][:2] == expected[:2], (v, got[i], expected)
         if status == "ok":
             for n, a, b in zip(brute.LOGIN_FIELDS, got[i][2:], expected[2:]):
-                if brute.LOGIN_FIELDS[n] == "string" and isinstance(b, str) and a != b:
-                    # a fractional number's text is printed by each side's own number printer
-                    assert float(a) == float(b), (v, n, a, b)
-                else:
-                    assert a == b, (v, n, a, b)
+                assert a == b, (v, n, a, b)
 
 
 changes = st.lists(
@@ -167,8 +163,8 @@ changes = st.lists(
 
 
 @SETTINGS
-@given(records=changes, probes=st.lists(st.tuples(st.sampled_from(["k1", "k2", "k3", "k4"]), st.integers(0, 12)), max_size=20))
-def test_changelog_tables(spark, records, probes):
+@given(records=changes, probes=st.lists(st.tuples(st.sampled_from(["k1", "k2", "k3", "k4"]), st.integers(0, 12)), max_size=20), block=st.sampled_from([60_000, 180_000, 86_400_000]))
+def test_changelog_tables(spark, records, probes, block):
     # (key, partition, offset, version) with record time = offset // 3 minutes, so times tie
     rows = [(k, p, o, v, (o // 3) * 60_000) for k, p, o, v in records]
     df = spark.createDataFrame(rows, "key string, partition int, offset long, v long, ms long").withColumn(
@@ -186,13 +182,10 @@ def test_changelog_tables(spark, records, probes):
         expected[k] = (best[3], len(mine))
     assert latest == expected
 
-    iv = validity_intervals(df, "key", ["timestamp", "offset", "partition"]).select(
-        F.col("key").alias("acct_key"), "valid_from", "valid_to", "v"
-    )
     events = spark.createDataFrame([(i, k, m * 60_000) for i, (k, m) in enumerate(probes)], "id long, k string, ms long").withColumn(
         "t", F.timestamp_millis("ms")
     )
-    got = {r.id: r.v for r in as_of_join(events, iv, "k", "acct_key", "t").collect()}
+    got = {r.id: r.v for r in as_of_join(events, df, "k", "key", "t", ["timestamp", "offset", "partition"], ["v"], block).collect()}
     for i, (k, m) in enumerate(probes):
         cands = [r for r in rows if r[0] == k and r[4] <= m * 60_000]
         best = max(cands, key=lambda r: (r[4], r[2], r[1]), default=None)
