@@ -67,7 +67,8 @@ def _as_rows(raw: bytes | None) -> list[dict] | None:
     kinds = field_kinds_of(raw)
     if kinds is None:
         return None
-    return [{"field": k, "kind": t} for k, t in kinds]
+    # half of a surrogate pair, which JSON can escape, has no UTF-8 form
+    return [{"field": k.encode("utf-8", "replace").decode("utf-8"), "kind": t} for k, t in kinds]
 
 
 @F.pandas_udf(FIELD_KINDS_TYPE)

@@ -11,6 +11,7 @@ login time plus the bound.
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -58,7 +59,10 @@ def session_join(
     """Logins joined with logouts of the same user in [login time, login time + bound].
 
     ``how`` is ``inner`` (every pair) or ``left_outer`` (pairs plus, later, logins
-    left open).  Both sources are envelope streams (or batch frames).
+    left open).  Both sources are envelope streams (or batch frames).  The inner join is
+    keyed by user and time slot of the bound's length, each login standing in its own
+    slot and the next, so a busy user's events are spread over the state partitions.
+    An outer join would report such a login twice and is keyed by user alone.
     """
     lg = _logins(login_source, lateness)
     lo = _logouts(logout_source, lateness)
@@ -67,6 +71,12 @@ def session_join(
         & (F.col("logout_time") >= F.col("login_time"))
         & (F.col("logout_time") <= F.col("login_time") + F.expr(f"INTERVAL {bound}"))
     )
+    if how == "inner":
+        length = int(pd.Timedelta(bound).total_seconds() * 1000)
+        slot = F.floor(F.unix_millis("login_time") / F.lit(length))
+        lg = lg.withColumn("login_slot", F.explode(F.array(slot, slot + 1)))
+        lo = lo.withColumn("logout_slot", F.floor(F.unix_millis("logout_time") / F.lit(length)))
+        cond = cond & (F.col("login_slot") == F.col("logout_slot"))
     joined = lg.join(lo, cond, how)
     return joined.select(
         "userName",

@@ -93,3 +93,26 @@ def test_interval_edges(spark):
     r2 = logouts.select(F.col("userName").alias("v"), F.col("timestamp").alias("rt"), F.col("offset").alias("ro"))
     pairs = {(r.lo, r.ro) for r in pairs_within(l2, r2, "u", "v", HOUR, "lt", "rt").collect()}
     assert pairs == {(1, 10), (2, 11)}
+
+
+def test_activity_sessions(spark, odd_dir, data):
+    logins, logouts, _, _ = data
+    by_user = defaultdict(list)
+    for r in logins:
+        by_user[r["userName"]].append((r["ms"], 1))
+    for r in logouts:
+        by_user[r["f_userName"]].append((r["ms"], 0))
+    expected = []
+    for user, events in by_user.items():
+        events.sort()
+        runs = [[events[0]]]
+        for e in events[1:]:
+            if e[0] - runs[-1][-1][0] > HOUR // 2:
+                runs.append([])
+            runs[-1].append(e)
+        expected += [(user, run[0][0], run[-1][0], sum(k for _, k in run), sum(1 - k for _, k in run)) for run in runs]
+    got = [
+        (r.userName, brute.epoch_ms(r.session_start), brute.epoch_ms(r.session_end), r.logins, r.logouts)
+        for r in sessions.activity_sessions(spark, odd_dir).collect()
+    ]
+    assert sorted(got) == sorted(expected)
