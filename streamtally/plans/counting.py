@@ -18,6 +18,7 @@ from streamtally.operators.records import decode_logins, strict_status, valid_lo
 from streamtally.operators.scans import running_max_before
 from streamtally.operators.windows import count_changelog, mark_late, window_counts, window_position_counts
 from streamtally.schemas import LOGIN_MODEL, LOGIN_TABLE
+from streamtally.session import fresh_dir
 from streamtally.sources.topics import distinct_records, read_topic_table
 
 BURST_THRESHOLD = 5
@@ -59,6 +60,15 @@ def checked_logins(spark: SparkSession, data_dir: str, strict: bool = False) ->
     return distinct_records(clean.select("partition", "offset", "timestamp", "key", "status", *LOGIN_MODEL), ["partition", "offset"])
 
 
+def login_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Writes the decodable logins and the quarantined ones as two new tables; returns the quarantine."""
+    out = fresh_dir(spark, "login_quarantine")
+    checked_logins(spark, data_dir).write.parquet(f"{out}/clean")
+    quarantined = quarantined_logins(spark, data_dir)
+    quarantined.write.parquet(f"{out}/quarantine")
+    return spark.read.schema(quarantined.schema).parquet(f"{out}/quarantine")
+
+
 def login_window_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid logins per user and 1-second window of record time.
 

@@ -30,7 +30,7 @@ COUNTS_SCHEMA = T.StructType(
 def write_day_partitions(df: DataFrame, path: str) -> None:
     """Write ``df`` partitioned by ``day``, replacing only the days present in ``df``."""
     (
-        df.write.mode("overwrite")
+        df.hint("rebalance", "day").write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("day")
         .parquet(path)

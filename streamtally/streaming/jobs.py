@@ -28,13 +28,14 @@ from streamtally.functions.json_codec import STATUS_ERROR, STATUS_OK, encode_jso
 from streamtally.operators.records import decode_counts, decode_logins, strict_status
 from streamtally.plans.feeds import login_records, parse_feed
 from streamtally.plans.published import console_lines, fold_count_revisions, search_documents
-from streamtally.schemas import COUNT_TOPIC, ENVELOPE, LOGIN_TABLE, LOGIN_TOPIC
+from streamtally.schemas import COUNT_TABLE, COUNT_TOPIC, ENVELOPE, LOGIN_TABLE, LOGIN_TOPIC
 from streamtally.session import fresh_dir
 from streamtally.sources.topics import read_topic_stream
 from streamtally.streaming.joins import session_join
 from streamtally.streaming.sinks import (
     batch_path,
     path_exists,
+    read_bulk_requests,
     topic_records,
     write_bulk_batch,
     write_kafka_batch,
@@ -278,7 +279,7 @@ def merge_count_batch(spark: SparkSession, batch: DataFrame, table: str) -> None
     # materialise (in the shared checkpoint folder) before overwriting the partitions it was read from
     merged = merged.checkpoint(eager=True)
     (
-        merged.write.mode("overwrite")
+        merged.hint("rebalance", "wday").write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("wday")
         .parquet(table)
@@ -296,9 +297,11 @@ def start_counts_table(
     table: str,
     checkpoint: str,
     trigger: dict | None = None,
+    source: DataFrame | None = None,
 ) -> StreamingQuery:
     """Fold the counts topic into the keyed current-counts table, batch by batch."""
-    decoded = decode_counts(stream_topic_folder(spark, counts_folder), keep=["partition", "offset"])
+    source = stream_topic_folder(spark, counts_folder) if source is None else source
+    decoded = decode_counts(source, keep=["partition", "offset"])
 
     def emit(batch: DataFrame, batch_id: int) -> None:
         merge_count_batch(spark, batch, table)
@@ -306,6 +309,22 @@ def start_counts_table(
     return _trigger(decoded.writeStream.option("checkpointLocation", checkpoint).foreachBatch(emit), trigger).start()
 
 
+def counts_table_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The landed counts topic folded into a new keyed table by the streaming job; read back."""
+    run = fresh_dir(spark, "counts_table")
+    source = read_topic_stream(spark, data_dir, f"{COUNT_TABLE}.parquet")
+    start_counts_table(spark, data_dir, f"{run}/table", f"{run}/checkpoint", {"availableNow": True}, source).awaitTermination()
+    return read_counts_table(spark, f"{run}/table")
+
+
+def counts_search_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The landed counts topic written as bulk index requests by the streaming job; read back as documents."""
+    run = fresh_dir(spark, "search_export")
+    source = read_topic_stream(spark, data_dir, f"{COUNT_TABLE}.parquet")
+    start_search_export(spark, data_dir, f"{run}/bulk", f"{run}/checkpoint", {"availableNow": True}, source).awaitTermination()
+    return read_bulk_requests(spark, f"{run}/bulk")
+
+
 def dedup_batch(spark: SparkSession, batch: DataFrame, batch_id: int, folder: str, block: int = DEDUP_BLOCK) -> None:
     """Write the records of one micro-batch not written by an earlier batch.
 
@@ -322,7 +341,7 @@ def dedup_batch(spark: SparkSession, batch: DataFrame, batch_id: int, folder: st
         touched = b.select("partition", "block").distinct()
         seen = spark.read.parquet(folder).where(F.col("batch") < batch_id).join(touched, ["partition", "block"], "left_semi")
         new = b.join(seen.select("topic", "partition", "offset"), ["topic", "partition", "offset"], "left_anti")
-    new.write.mode("overwrite").partitionBy("partition", "block").parquet(batch_path(folder, batch_id))
+    new.hint("rebalance", "partition", "block").write.mode("overwrite").partitionBy("partition", "block").parquet(batch_path(folder, batch_id))
 
 
 def start_dedup(

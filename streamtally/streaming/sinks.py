@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from streamtally.schemas import ENVELOPE
+from streamtally.schemas import COUNT_MODEL, ENVELOPE, model_struct
 
 # Positions of a file-backed topic: the task that wrote a record is its topic partition;
 # the offset has the batch id in the high bits and the row of the task, which Spark
@@ -85,6 +85,18 @@ def bulk_lines(docs: DataFrame) -> DataFrame:
     return docs.select(F.concat_ws("\n", action, source).alias("line"))
 
 
+def read_bulk_requests(spark: SparkSession, folder: str) -> DataFrame:
+    """The documents of written bulk requests of counts: ``_index, _type, _id, _source``.
+
+    Each request begins with the same characters, which JSON text never holds within a value.
+    """
+    begin = '{"index":'
+    request = spark.read.option("lineSep", begin).option("recursiveFileLookup", "true").text(folder).where("value != ''")
+    action = F.from_json(F.concat(F.lit(begin), F.split_part("value", F.lit("\n"), F.lit(1))), "index struct<_index: string, _type: string, _id: string>")
+    source = F.from_json(F.split_part("value", F.lit("\n"), F.lit(2)), model_struct(COUNT_MODEL))
+    return request.select(action.alias("a"), source.alias("_source")).select("a.index.*", "_source")
+
+
 def write_bulk_batch(docs: DataFrame, folder: str, batch_id: int) -> None:
     """One micro-batch of search documents as bulk request files; a retry adds nothing."""
     write_text_batch(bulk_lines(docs.dropDuplicates(["_id"])), folder, batch_id)

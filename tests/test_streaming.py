@@ -230,3 +230,10 @@ def test_counts_go_to_the_given_sink(spark, script_folder):
     for q in queries:
         q.awaitTermination()
     assert sent and {r.key for r in sent} == {"a", "b", "c"}
+
+
+def test_counts_jobs_write_and_read_back(spark, odd_dir):
+    assert _same(jobs.counts_table_upsert(spark, odd_dir), published.counts_table_upsert(spark, odd_dir))
+    documents = [sorted(export(spark, odd_dir).collect()) for export in (jobs.counts_search_export, published.counts_search_export)]
+    assert documents[0] == documents[1] and documents[0]
+    assert _same(counting.login_quarantine(spark, odd_dir), counting.quarantined_logins(spark, odd_dir))
