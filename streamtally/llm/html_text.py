@@ -39,7 +39,7 @@ _BLOCKS = _CONTAINERS | frozenset(
 _EMPTY = frozenset("area base br col embed hr img input link meta source track wbr".split())
 _LEFT_OUT = frozenset("aside button dialog footer form head iframe menu nav object select svg".split())
 _LEFT_OUT_WORDS = frozenset(
-    "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments complementary contentinfo cookie cookies disqus footer header menu menubar "
+    "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments complementary contentinfo commentlist consent cookie cookies disqus footer header masthead menu menubar modal "
     "nav navbar navigation newsletter notice notices pagination popup promo related share sharing sidebar social sponsor sponsored subscribe toolbar widget".split()
 )
 #: Tags that a new one of the named kind ends.
@@ -47,11 +47,12 @@ _ENDED = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr", "t
 
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|title)\b[^>]*>.*?(?:</\1\s*>|\Z)|<[!?][^>]*>"
-    r"|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>",
+    r"|<(/?)([a-zA-Z][^\s/>]*)((?:[^>=]|=\s*(?:\"[^\"]*\"|'[^']*')?)*+)>",
     re.DOTALL | re.IGNORECASE,
 )
-_NAMES = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
-_WORDS = re.compile(r"[a-z]+")
+_NAMES = re.compile(r"""(?<![\w-])(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
+#: Words of a label; a modifier such as "with-sidebar" tells of the layout, not of what the element is.
+_WORDS = re.compile(r"(?<![\w-])(?:has|with|no|without)[-_][\w-]+|([a-z]+)")
 
 
 @dataclass
@@ -132,8 +133,12 @@ def read_page(html: str) -> Page:
             continue
         labels = {m[1].lower(): (m[2] or m[3] or m[4] or "").lower() for m in _NAMES.finditer(tag[4])} if "=" in tag[4] else {}
         at, out = stack[-1][1], stack[-1][2]
-        out = out or name in _LEFT_OUT or (name == "header" and not any(s[0] in ("article", "main") for s in stack))
-        out = out or name not in ("article", "main") and any(not _LEFT_OUT_WORDS.isdisjoint(_WORDS.findall(x)) for x in labels.values())
+        found = {name} if name == "header" else set()
+        if name not in ("article", "main"):
+            found |= _LEFT_OUT_WORDS.intersection(word for label in labels.values() for word in _WORDS.findall(label))
+        if "header" in found and any(s[0] in ("article", "main") for s in stack):
+            found.remove("header")  # the article's own holds its headline
+        out = out or name in _LEFT_OUT or bool(found)
         if name in _CONTAINERS and not out:
             kind = ".".join([name, *sorted(re.sub(r"\d+", "#", labels.get("class", "")).split())])
             containers.append(Container(f"{containers[at].path}/{kind}", at))

@@ -140,6 +140,15 @@ def test_pages_of_a_host_agree_on_the_path(spark):
     assert got[3] == "A & b\nTi. x" and got[4] == "" and got[0].startswith("A & b\nlong text long")
 
 
+@pytest.mark.parametrize("html, text", [
+    ("<div class='page with-sidebar'><header class='top'>Site</header><article><header class='entry-header'><h1>Head</h1></header><p>Body", "Head\nBody"),
+    ("<main><p title=it's data-id='comments'>Kept &lt;b&gt;</p><ol class=commentlist><li>Reader</ol><form>Mail</form></main><div id='cookie-notice'>We use", "Kept <b>"),
+    ("<p>a < b and c > d<p class=\"x>y\">next<!-- <p>gone --> one<script>if (a<b) '</p>'</script>", "a < b and c > d\nnext one"),
+])
+def test_text_of_a_page(html, text):
+    assert html_text.read_page(html).text(None) == text
+
+
 def test_url_rules_and_terms(spark):
     urls = {
         "http://WWW.Example.com/en/1?x": ("allow", "www.example.com/en/"), "https://m.example.com/en/": ("block", "example.com/en/"), "http://a.com": ("allow", None),
