@@ -18,7 +18,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from streamtally.plans import accounts, activity, counting, exports, feeds, published, quality, sessions
+from streamtally.plans import accounts, activity, counting, exports, feeds, keyed_topics, published, quality, risk, sessions
 from streamtally.sources.topics import read_kafka_stream
 from streamtally.streaming import jobs
 
@@ -27,12 +27,12 @@ Job = Callable[[SparkSession, str], DataFrame]
 
 def batch_jobs() -> dict[str, Job]:
     """Every job that reads a data folder of landed topics and returns a DataFrame."""
-    modules = [counting, quality, accounts, published, activity, sessions, feeds, exports]
+    modules = [counting, quality, accounts, published, activity, sessions, feeds, exports, risk, keyed_topics]
     names = {
         counting: [
             "login_window_counts", "login_counts_daily", "login_counts_payload_time", "login_count_changelog",
             "login_bursts", "window_count_histogram", "late_data_counts", "dropped_late_records", "coalesced_updates",
-            "decoded_logins", "quarantined_logins",
+            "decoded_logins", "quarantined_logins", "quarantine_replay",
         ],
         quality: [
             "exact_duplicate_records", "topic_partition_summary", "decode_error_rate_hourly", "key_payload_mismatch",
@@ -57,6 +57,8 @@ def batch_jobs() -> dict[str, Job]:
         sessions: ["login_logout_sessions", "open_sessions", "orphan_logouts", "session_summary_daily"],
         feeds: ["csv_feed_rejects", "csv_feed_publish"],
         exports: ["login_counts_backfill", "login_table_export", "counts_configurable_sink"],
+        risk: ["login_risk_features", "login_anomaly_scores"],
+        keyed_topics: ["copartitioned_topics"],
     }
     out: dict[str, Job] = {}
     for module in modules:
@@ -72,7 +74,7 @@ def count_logins(args: argparse.Namespace) -> int:
     spark = (builder.master(args.master) if args.master else builder).getOrCreate()
     kafka = {}
     if args.servers:
-        kafka = {"source": read_kafka_stream(spark, args.servers, args.source), "sink": jobs.kafka_sink(args.servers, args.out)}
+        kafka = {"source": read_kafka_stream(spark, args.servers, [args.source]), "sink": jobs.kafka_sink(args.servers, args.out)}
     trigger = {"availableNow": True} if args.once else None
     for query in jobs.start_login_counts(spark, args.source, args.out, args.checkpoint, trigger=trigger, **kafka):
         query.awaitTermination()

@@ -101,7 +101,7 @@ def _sql_string(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def _decode_stages(value: str, model: dict[str, str]) -> list[list[tuple[str, str]]]:
+def _decode_stages(value: str, model: dict[str, str], ignore_unknown: bool = False) -> list[list[tuple[str, str]]]:
     """Decode steps as SQL expressions; each step reads only columns of earlier steps.
 
     1. parse the text once (VARIANT-typed fields), flag null records, text that is
@@ -121,7 +121,7 @@ def _decode_stages(value: str, model: dict[str, str]) -> list[list[tuple[str, st
         ("__bad_text", f"try_validate_utf8({text}) IS NULL OR NOT startswith(ltrim(' \\t\\r\\n', {text}), '{{')"),
         # lambda-free on purpose: plans holding lambda functions do not match when
         # compared, which would stop Spark from reusing a shared decode's shuffle
-        ("__unknown", f"size(array_except(json_object_keys({text}), array({names}))) > 0"),
+        ("__unknown", "false" if ignore_unknown else f"size(array_except(json_object_keys({text}), array({names}))) > 0"),
     ]
     kinds = [("__not_json", "__bad_text OR __parsed IS NULL OR __parsed.__corrupt IS NOT NULL")]
     for i, name in enumerate(model):
@@ -152,19 +152,25 @@ def _decode_stages(value: str, model: dict[str, str]) -> list[list[tuple[str, st
 
 
 def decode_frame(
-    df: DataFrame, value: str, model: dict[str, str], keep: list[str], fields: list[str] | None = None
+    df: DataFrame,
+    value: str,
+    model: dict[str, str],
+    keep: list[str],
+    fields: list[str] | None = None,
+    ignore_unknown: bool = False,
 ) -> DataFrame:
     """``df`` with ``keep`` columns plus ``__status``, ``__reason`` and the model fields.
 
     Each decode step is its own projection, so the JSON text is parsed once and
     every kind check is computed once per record.  ``fields`` limits the model
-    fields returned (every field is still checked).  Works on batch and streaming
+    fields returned (every field is still checked); with ``ignore_unknown`` names outside
+    the model are passed over instead of being an error.  Works on batch and streaming
     DataFrames alike.
     """
     carried = [f"`{c}`" for c in keep]
     out = df.selectExpr(*carried, f"`{value}` AS __value")
     produced: list[str] = ["__value"]
-    for stage in _decode_stages("__value", model):
+    for stage in _decode_stages("__value", model, ignore_unknown):
         out = out.selectExpr(*carried, *produced, *[f"{sql} AS {name}" for name, sql in stage])
         produced += [name for name, _ in stage]
     # The decoded row leaves through a generator: predicates of later steps (status

@@ -28,18 +28,19 @@ def decode_records(
     reason_name: str = "reason",
     fields: list[str] | None = None,
     with_key: bool = True,
+    ignore_unknown: bool = False,
 ) -> DataFrame:
     """Envelope rows -> ``keep`` columns, key text, status, reason and the model's fields.
 
     ``status_name`` and ``reason_name`` rename the decode status and error reason for
     models that have fields of those names.  ``fields`` limits the model fields
     returned and ``with_key=False`` leaves out the key text, so a job carries only
-    the columns it uses past the decode.
+    the columns it uses past the decode.  ``ignore_unknown`` passes over names outside the model.
     """
     keep = keep if keep is not None else ["topic", "partition", "offset", "timestamp"]
     extra = [key_text().alias("__key")] if with_key else []
     framed = df.select(*[F.col(c) for c in keep], *extra, F.col("value"))
-    decoded = decode_frame(framed, "value", model, [*keep, *(["__key"] if with_key else [])], fields)
+    decoded = decode_frame(framed, "value", model, [*keep, *(["__key"] if with_key else [])], fields, ignore_unknown)
     return decoded.select(
         *keep,
         *([F.col("__key").alias("key")] if with_key else []),

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from streamtally.functions.json_codec import STATUS_ERROR, printable_text
+from streamtally.functions.json_codec import STATUS_ERROR, STATUS_OK, printable_text
 from streamtally.functions.time import DAY_MS, MINUTE_MS, utc_day_of_ms
 from streamtally.operators.records import decode_logins, strict_status, valid_logins
 from streamtally.operators.scans import running_max_before
@@ -69,6 +69,35 @@ def login_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(quarantined.schema).parquet(f"{out}/quarantine")
 
 
+def replay_quarantined(quarantine: DataFrame, counts: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
+    """Judges quarantined logins with unknown fields again, passing over those fields.
+
+    Writes to ``folder``, a new one, and returns two tables: the counts with the repaired logins
+    added (``count_before``, ``replayed`` and their sum ``count``), and the quarantine with what is still
+    rejected, by its new reason. A second replay finds nothing left to repair.
+    """
+    spark, position = quarantine.sparkSession, ["partition", "offset", "timestamp"]
+    open_again = quarantine.where("reason = 'unknown_field'").withColumn("text", F.col("value"))
+    judged = decode_logins(open_again, keep=[*position, "text"], fields=["userName"], with_key=False, ignore_unknown=True)
+    rejected = judged.where(F.col("status") == STATUS_ERROR).select(*position, "reason", F.col("text").alias("value"))
+    quarantine.where("reason != 'unknown_field'").select(*rejected.columns).unionAll(rejected).write.parquet(f"{folder}/quarantine")
+
+    repaired = judged.where((F.col("status") == STATUS_OK) & F.col("userName").isNotNull())
+    added = window_counts(repaired, 1000).withColumnRenamed("count", "replayed")
+    before, replayed = F.coalesce("count", F.lit(0)), F.coalesce("replayed", F.lit(0))
+    merged = counts.join(added, ["userName", "windowStart", "windowEnd"], "full_outer").select(
+        "userName", "windowStart", "windowEnd", before.alias("count_before"), replayed.alias("replayed"), (before + replayed).alias("count")
+    )
+    merged.write.parquet(f"{folder}/counts")
+    return spark.read.parquet(f"{folder}/counts"), spark.read.parquet(f"{folder}/quarantine")
+
+
+def quarantine_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The counts that change when logins with unknown fields are let out of quarantine."""
+    counts, _ = replay_quarantined(login_quarantine(spark, data_dir), login_window_counts(spark, data_dir), fresh_dir(spark, "quarantine_replay"))
+    return counts.where("replayed > 0")
+
+
 def login_window_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid logins per user and 1-second window of record time.
 

@@ -29,9 +29,12 @@ def topic_records(
     value: Column,
     topic: str,
     batch_id: int,
+    headers: list[str] | None = None,
 ) -> DataFrame:
     """Rows as topic records in the envelope layout, each with a position of its own.
 
+    ``headers`` names columns to keep beside the envelope; readers of the topic pass over them.
+
     Positions are unique for any number of tasks and batches. The record time is the
     time of writing (broker append time, ``timestampType`` 1).
     """
@@ -45,6 +48,7 @@ def topic_records(
         offset.alias("offset"),
         F.current_timestamp().alias("timestamp"),
         F.lit(1).alias("timestampType"),
+        *(headers or []),
     )
 
 

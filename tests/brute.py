@@ -82,7 +82,7 @@ def _integer(v):
 _RULES = {"string": _string, "long": _long, "integer": _integer}
 
 
-def decode(raw: bytes | None, model: dict[str, str]):
+def decode(raw: bytes | None, model: dict[str, str], ignore_unknown: bool = False):
     """(status, reason, fields) of one record value by the decoding rules."""
     if raw is None:
         return "null", None, {}
@@ -99,7 +99,7 @@ def decode(raw: bytes | None, model: dict[str, str]):
         obj, _ = _DECODER.raw_decode(s)
     except (ValueError, RecursionError):
         return "error", "not_json", {}
-    if any(k not in model for k, _ in obj):
+    if not ignore_unknown and any(k not in model for k, _ in obj):
         return "error", "unknown_field", {}
     values = dict(obj)
     out = {}
