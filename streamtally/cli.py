@@ -1,10 +1,12 @@
-"""Command line: list the batch jobs, run one over a data folder, or start the counting stream.
+"""Command line: list the batch jobs, run one over a data folder, or start a streaming service.
 
     python -m streamtally list
     python -m streamtally run login_window_counts --data /data/topics --out /results/counts
     python -m streamtally run top_users_daily --data /data/topics --out /tmp/top --format csv
+    python -m streamtally publish --source /landing/users-login-csv --out /landing/users-login --checkpoint /checkpoints/publish
     python -m streamtally count --source /landing/users-login --out /topics/users-counts --checkpoint /checkpoints/counts
     python -m streamtally count --servers broker:9092 --source users-login --out users-counts --checkpoint /checkpoints/counts
+    python -m streamtally read --source /topics/users-counts --out /lines --checkpoint /checkpoints/read
 
 The session comes from the usual Spark configuration (``spark-submit`` options or
 ``spark-defaults.conf``); ``--master`` is only for local runs.
@@ -24,6 +26,12 @@ from streamtally.streaming import jobs
 
 Job = Callable[[SparkSession, str], DataFrame]
 
+SERVICES = {
+    "publish": "publish the delimited login feed to the login topic",
+    "count": "count logins per user as they arrive and publish the counts",
+    "read": "write a line for each published count",
+}
+
 
 def batch_jobs() -> dict[str, Job]:
     """Every job that reads a data folder of landed topics and returns a DataFrame."""
@@ -68,15 +76,23 @@ def batch_jobs() -> dict[str, Job]:
     return out
 
 
-def count_logins(args: argparse.Namespace) -> int:
-    """Runs the counting stream until it is stopped, or with ``--once`` until its input is used up."""
-    builder = SparkSession.builder.appName("streamtally-count")
+def start_service(args: argparse.Namespace) -> int:
+    """Runs one streaming service until it is stopped, or with ``--once`` until its input is used up."""
+    builder = SparkSession.builder.appName(args.application)
     spark = (builder.master(args.master) if args.master else builder).getOrCreate()
-    kafka = {}
+    position, rejects = f"{args.checkpoint}/position", args.rejects or f"{args.checkpoint}/rejects"
+    options = {"trigger": {"availableNow": True} if args.once else None}
     if args.servers:
-        kafka = {"source": read_kafka_stream(spark, args.servers, [args.source]), "sink": jobs.kafka_sink(args.servers, args.out)}
-    trigger = {"availableNow": True} if args.once else None
-    for query in jobs.start_login_counts(spark, args.source, args.out, args.checkpoint, trigger=trigger, **kafka):
+        options["source"] = read_kafka_stream(spark, args.servers, [args.source])
+        if args.command != "read":
+            options["sink"] = jobs.kafka_sink(args.servers, args.out)
+    if args.command == "publish":
+        queries = [jobs.start_feed_publish(spark, args.source, args.out, rejects, position, **options)]
+    elif args.command == "count":
+        queries = jobs.start_login_counts(spark, args.source, args.out, args.checkpoint, quarantine_folder=rejects, **options)
+    else:
+        queries = [jobs.start_console_feed(spark, args.source, args.out, position, rejects, **options)]
+    for query in queries:
         query.awaitTermination()
     return 0
 
@@ -91,16 +107,19 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("--out", required=True, help="output path")
     run.add_argument("--format", default="parquet", help="output format (parquet, json, csv, orc, ...)")
     run.add_argument("--master", default=None, help="Spark master for local runs, e.g. local[8]")
-    count = sub.add_parser("count", help="count logins per user as they arrive and publish the counts")
-    count.add_argument("--source", required=True, help="folder of landed login records, or with --servers a Kafka topic")
-    count.add_argument("--out", required=True, help="folder for the counts topic, or with --servers a Kafka topic")
-    count.add_argument("--checkpoint", required=True, help="the job's own folder for its position and window state")
-    count.add_argument("--servers", default=None, help="Kafka brokers")
-    count.add_argument("--once", action="store_true", help="stop after the records that are there now")
-    count.add_argument("--master", default=None, help="Spark master for local runs, e.g. local[8]")
+    for name, text in SERVICES.items():
+        service = sub.add_parser(name, help=text)
+        service.add_argument("--application", default=f"streamtally-{name}", help="name of the running application")
+        service.add_argument("--source", required=True, help="folder of landed records, or with --servers a Kafka topic")
+        service.add_argument("--out", required=True, help="folder to write to, or with --servers a Kafka topic (read: always a folder)")
+        service.add_argument("--checkpoint", required=True, help="the service's own folder for its position and state")
+        service.add_argument("--rejects", default=None, help="folder for records that can't be read (default: within the checkpoint folder)")
+        service.add_argument("--servers", default=None, help="Kafka brokers")
+        service.add_argument("--once", action="store_true", help="stop after the records that are there now")
+        service.add_argument("--master", default=None, help="Spark master for local runs, e.g. local[8]")
     args = parser.parse_args(argv)
-    if args.command == "count":
-        return count_logins(args)
+    if args.command in SERVICES:
+        return start_service(args)
 
     registry = batch_jobs()
     if args.command == "list":

@@ -28,7 +28,7 @@ from streamtally.functions.json_codec import STATUS_ERROR, STATUS_OK, encode_jso
 from streamtally.operators.records import decode_counts, decode_logins, strict_status
 from streamtally.plans.feeds import login_records, parse_feed
 from streamtally.plans.published import console_lines, fold_count_revisions, search_documents
-from streamtally.schemas import COUNT_TABLE, COUNT_TOPIC, ENVELOPE, LOGIN_TABLE, LOGIN_TOPIC
+from streamtally.schemas import COUNT_TABLE, COUNT_TOPIC, ENVELOPE, LOGIN_CSV_TABLE, LOGIN_TABLE, LOGIN_TOPIC
 from streamtally.session import fresh_dir
 from streamtally.sources.topics import read_topic_stream
 from streamtally.streaming.joins import session_join
@@ -399,10 +399,13 @@ def start_feed_publish(
     trigger: dict | None = None,
     topic: str = LOGIN_TOPIC,
     source: DataFrame | None = None,
+    sink: Sink | None = None,
+    first_partition: int = 0,
 ) -> StreamingQuery:
-    """Publish the delimited login feed as JSON login records with a null key.
+    """Publish the delimited login feed as JSON login records with a null key and their line's time.
 
-    Each micro-batch writes its accepted lines to the login topic and its rejected
+    ``source`` and ``sink`` take the place of the folders, as in ``start_login_counts``.
+    ``first_partition`` keeps the records apart from those of other writers of the topic. Each micro-batch writes its accepted lines to the login topic and its rejected
     lines, with the reason, to the quarantine; both writes are idempotent per batch.
     """
     source = landed_once(read_topic_stream(spark, feed_folder, glob) if source is None else source)
@@ -411,7 +414,11 @@ def start_feed_publish(
         parsed = parse_feed(batch)
         parsed.persist()
         recs = login_records(parsed)
-        write_topic_batch(topic_records(recs, F.col("key"), F.col("value"), topic, batch_id), topic_folder, batch_id)
+        if sink:
+            sink(recs.select("key", "value", "timestamp"), batch_id)
+        else:
+            landed = topic_records(recs, F.col("key"), F.col("value"), topic, batch_id, time=F.col("timestamp"), first_partition=first_partition)
+            write_topic_batch(landed, topic_folder, batch_id)
         rejects = parsed.where(F.col("reason").isNotNull() & (F.col("reason") != "skip")).select(
             "partition", "offset", "reason", "line"
         )
@@ -445,3 +452,21 @@ def start_session_join(
     pairs = session_join(logins, logouts, bound=bound, lateness=lateness)
     writer = pairs.writeStream.format("parquet").option("path", out_folder).option("checkpointLocation", checkpoint)
     return _trigger(writer, trigger).start()
+
+
+def login_services_chain(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publishes the delimited feed to the login topic, counts all logins and reads the published totals.
+
+    Three services, each with a saved position of its own, hand records on through topics alone.
+    """
+    run, once = fresh_dir(spark, "login_services"), {"availableNow": True}
+    own = spark.read.schema(ENVELOPE).parquet(f"{data_dir}/{LOGIN_TABLE}.parquet").agg(F.max("partition")).first()[0]
+    feed = read_topic_stream(spark, data_dir, f"{LOGIN_CSV_TABLE}.parquet")
+    start_feed_publish(
+        spark, data_dir, f"{run}/logins", f"{run}/quarantine", f"{run}/publisher", trigger=once, source=feed, first_partition=(own or 0) + 1
+    ).awaitTermination()
+    logins = read_topic_stream(spark, data_dir, f"{LOGIN_TABLE}.parquet").unionAll(stream_topic_folder(spark, f"{run}/logins"))
+    for query in start_login_counts(spark, data_dir, f"{run}/counts", f"{run}/counter", trigger=once, watermark=None, source=logins):
+        query.awaitTermination()
+    start_counts_table(spark, f"{run}/counts", f"{run}/table", f"{run}/reader", once).awaitTermination()
+    return read_counts_table(spark, f"{run}/table").select("userName", "count", "windowStart", "windowEnd")

@@ -30,13 +30,16 @@ def topic_records(
     topic: str,
     batch_id: int,
     headers: list[str] | None = None,
+    time: Column | None = None,
+    first_partition: int = 0,
 ) -> DataFrame:
     """Rows as topic records in the envelope layout, each with a position of its own.
 
     ``headers`` names columns to keep beside the envelope; readers of the topic pass over them.
 
-    Positions are unique for any number of tasks and batches. The record time is the
-    time of writing (broker append time, ``timestampType`` 1).
+    Positions are unique for any number of tasks and batches. The record time is ``time``
+    (producer time, ``timestampType`` 0), by default that of writing (append time, 1).
+    Writers that share a topic each begin at a ``first_partition`` of their own.
     """
     row = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << BATCH_SHIFT) - 1))
     offset = F.lit(batch_id << BATCH_SHIFT) + row
@@ -44,10 +47,10 @@ def topic_records(
         key.cast("binary").alias("key"),
         value.cast("binary").alias("value"),
         F.lit(topic).alias("topic"),
-        F.spark_partition_id().alias("partition"),
+        (F.spark_partition_id() + F.lit(first_partition)).alias("partition"),
         offset.alias("offset"),
-        F.current_timestamp().alias("timestamp"),
-        F.lit(1).alias("timestampType"),
+        (F.current_timestamp() if time is None else time).alias("timestamp"),
+        F.lit(1 if time is None else 0).alias("timestampType"),
         *(headers or []),
     )
 
@@ -107,14 +110,14 @@ def write_bulk_batch(docs: DataFrame, folder: str, batch_id: int) -> None:
 
 
 def write_kafka_batch(records: DataFrame, servers: str, topic: str) -> None:
-    """Send one micro-batch of ``key, value`` records to a Kafka topic.
+    """Send one micro-batch of ``key, value`` records, with their ``timestamp`` if they have one, to a Kafka topic.
 
     Needs Spark's Kafka connector on the classpath.  Kafka assigns the positions;
     delivery is at least once, so consumers key their results by position (the
     search export's ``topic+partition+offset`` ids) to stay idempotent.
     """
     (
-        records.select(F.col("key").cast("binary"), F.col("value").cast("binary"))
+        records.select(F.col("key").cast("binary"), F.col("value").cast("binary"), *[c for c in records.columns if c == "timestamp"])
         .write.format("kafka")
         .option("kafka.bootstrap.servers", servers)
         .option("topic", topic)

@@ -237,3 +237,18 @@ def test_counts_jobs_write_and_read_back(spark, odd_dir):
     documents = [sorted(export(spark, odd_dir).collect()) for export in (jobs.counts_search_export, published.counts_search_export)]
     assert documents[0] == documents[1] and documents[0]
     assert _same(counting.login_quarantine(spark, odd_dir), counting.quarantined_logins(spark, odd_dir))
+
+
+def test_services_hand_on_records_through_topics(spark, odd_dir):
+    from collections import Counter
+
+    from streamtally.functions.time import bucket_start, epoch_ms
+    from streamtally.plans import feeds
+    from streamtally.schemas import LOGIN_CSV_TABLE
+    from streamtally.sources.topics import read_topic_table
+
+    expected = Counter({(r.userName, r.windowStart): r["count"] for r in counting.login_window_counts(spark, odd_dir).collect()})
+    lines = feeds.parse_feed(read_topic_table(spark, odd_dir, LOGIN_CSV_TABLE).distinct()).where("reason is null")
+    expected += Counter(tuple(r) for r in lines.select("userName", bucket_start(epoch_ms(F.col("timestamp")), 1000)).collect())
+    rows = jobs.login_services_chain(spark, odd_dir).collect()
+    assert {(r.userName, r.windowStart): r["count"] for r in rows} == expected and len(rows) == len(expected)
