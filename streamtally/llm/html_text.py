@@ -1,10 +1,11 @@
 """Extracts the main text of web pages, letting the pages of a host agree where it stands.
 
 Each page is read once for its containers (article, main, section, div, ...). A container's
-path lists the tags and classes from the body down, digits generalised. A page votes for
-the smallest container that holds most of its text outside boilerplate. The path with the
-most votes on a host wins, and every page of the host is extracted again from the
-containers on that path. A short page whose advert outweighs its article is thereby
+path lists the tags and classes from the body down, digits generalised; articles and main
+parts go without their classes, which often name the topic. A page votes for its articles or
+main part if they hold most of its text outside boilerplate, else for the whole body. The
+path with the most votes on a host wins, and every page of the host is extracted again from
+the containers on that path, with all text in them that is not boilerplate. A short page whose advert outweighs its article is thereby
 read like its neighbours. A page without the winning path, or without a host, uses its own.
 
 Navigation, headers and footers of the page, sidebars, notices, adverts, comments and forms
@@ -19,7 +20,7 @@ never read.
 from __future__ import annotations
 
 import re
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from html import unescape
 
 import pyarrow as pa
@@ -29,7 +30,7 @@ from pyspark.sql import functions as F
 from streamtally.llm.storage import small_side, written
 from streamtally.llm.url_filter import host
 
-#: Share of a container's text that a container inside it must hold to be chosen instead.
+#: Share of a page's text that its articles and main part must hold to be chosen instead of the body.
 MOST = 0.7
 
 _CONTAINERS = frozenset("article body div main section td".split())
@@ -60,7 +61,7 @@ class Container:
     path: str
     parent: int
     size: int = 0
-    inner: list[int] = field(default_factory=list)
+    main: bool = False  # an article or main part, not inside another
 
 
 @dataclass
@@ -70,20 +71,40 @@ class Page:
     containers: list[Container]
     blocks: list[tuple[int, str]]
 
-    def own_choice(self) -> int:
-        """The smallest container that holds most of the text."""
-        at = 0
-        while True:
-            inner = max(self.containers[at].inner, key=lambda k: self.containers[k].size, default=None)
-            if inner is None or self.containers[inner].size < MOST * self.containers[at].size or not self.containers[inner].size:
-                return at
-            at = inner
+    def own_choice(self) -> str:
+        """The path of the articles or main part if they hold most of the text, else the body's.
+
+        If they are on several paths, the path of the smallest container around all of them.
+        """
+        parts = [k for k, c in enumerate(self.containers) if c.main and c.size]
+        if not parts or sum(self.containers[k].size for k in parts) < MOST * self.containers[0].size:
+            return self.containers[0].path
+        if len({self.containers[k].path for k in parts}) == 1:
+            return self.containers[parts[0]].path
+        around = self._around(parts[0])
+        for k in parts[1:]:
+            own = set(self._around(k))
+            around = [c for c in around if c in own]
+        return self.containers[around[0]].path
+
+    def _around(self, k: int) -> list[int]:
+        """A container and those that hold it, the body last."""
+        found = [k]
+        while found[-1]:
+            found.append(self.containers[found[-1]].parent)
+        return found
+
+    def size(self, path: str) -> int:
+        return sum(c.size for c in self.containers if c.path == path)
 
     def text(self, path: str | None) -> str:
-        """The blocks in the containers on ``path``, or in the page's own choice if it has none there."""
-        chosen = {k for k, c in enumerate(self.containers) if c.path == path} or {self.own_choice()}
+        """The blocks in the containers on ``path``, or on the page's own choice if it has none there."""
+        chosen = {k for k, c in enumerate(self.containers) if c.path == path}
+        if not chosen:
+            own = self.own_choice()
+            chosen = {k for k, c in enumerate(self.containers) if c.path == own}
         for k, c in enumerate(self.containers):
-            if c.parent in chosen and c.parent != k:
+            if c.parent in chosen:
                 chosen.add(k)
         return "\n".join(text for k, text in self.blocks if k in chosen)
 
@@ -140,9 +161,9 @@ def read_page(html: str) -> Page:
             found.remove("header")  # the article's own holds its headline
         out = out or name in _LEFT_OUT or bool(found)
         if name in _CONTAINERS and not out:
-            kind = ".".join([name, *sorted(re.sub(r"\d+", "#", labels.get("class", "")).split())])
-            containers.append(Container(f"{containers[at].path}/{kind}", at))
-            containers[at].inner.append(len(containers) - 1)
+            main = name in ("article", "main")
+            kind = name if main else ".".join([name, *sorted(re.sub(r"\d+", "#", labels.get("class", "")).split())])
+            containers.append(Container(f"{containers[at].path}/{kind}", at, main=main and not any(s[0] in ("article", "main") for s in stack)))
             at = len(containers) - 1
         stack.append((name, at, out))
     if not stack[-1][2]:
@@ -157,9 +178,12 @@ def votes(html: Column) -> Column:
     """Each page's choice: the path of a container and the characters in it."""
 
     def choose(column: pa.Array) -> pa.Array:
-        pages = (read_page(html.as_py() or "") for html in column)
-        chosen = [page.containers[page.own_choice()] for page in pages]
-        return pa.StructArray.from_arrays([pa.array([c.path for c in chosen], pa.string()), pa.array([c.size for c in chosen], pa.int64())], ["path", "size"])
+        paths, sizes = [], []
+        for html in column:
+            page = read_page(html.as_py() or "")
+            paths.append(page.own_choice())
+            sizes.append(page.size(paths[-1]))
+        return pa.StructArray.from_arrays([pa.array(paths, pa.string()), pa.array(sizes, pa.int64())], ["path", "size"])
 
     return F.arrow_udf(choose, "struct<path:string,size:long>").asNondeterministic()(html)
 

@@ -143,6 +143,10 @@ def test_pages_of_a_host_agree_on_the_path(spark):
 @pytest.mark.parametrize("html, text", [
     ("<div class='page with-sidebar'><header class='top'>Site</header><article><header class='entry-header'><h1>Head</h1></header><p>Body", "Head\nBody"),
     ("<main><p title=it's data-id='comments'>Kept &lt;b&gt;</p><ol class=commentlist><li>Reader</ol><form>Mail</form></main><div id='cookie-notice'>We use", "Kept <b>"),
+    ("<article><h1>Headline</h1><div class='entry-content'><p>A long text under it.</div></article>", "Headline\nA long text under it."),
+    ("<article><section>" + "Three quarters. " * 3 + "</section><section>The last quarter</section></article>", "Three quarters. Three quarters. Three quarters.\nThe last quarter"),
+    ("<div><article class='post first'>" + "One. " * 9 + "</article><article class=post>Two</article></div>", " ".join(["One."] * 9) + "\nTwo"),
+    ("<h1>Head</h1><div class=text>No article around this longer text</div>", "Head\nNo article around this longer text"),
     ("<p>a < b and c > d<p class=\"x>y\">next<!-- <p>gone --> one<script>if (a<b) '</p>'</script>", "a < b and c > d\nnext one"),
 ])
 def test_text_of_a_page(html, text):
