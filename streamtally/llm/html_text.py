@@ -9,7 +9,9 @@ the containers on that path, with all text in them that is not boilerplate. A sh
 read like its neighbours. A page without the winning path, or without a host, uses its own.
 
 Navigation, headers and footers of the page, sidebars, notices, adverts, comments and forms
-are left out, by tag or by a word of the class, id or role. Character references are decoded.
+are left out, by tag or by a word of the class, id or role. Ids of headings and sections in an
+article don't count, as they repeat its words. A form or an element left out by such a word is
+read after all if it turns out to hold the page. Character references are decoded.
 White space in a block becomes one space, and blocks are joined by line breaks.
 
 Nulls and empty pages give an empty text. Repeated rows vote and are extracted like any
@@ -20,7 +22,8 @@ never read.
 from __future__ import annotations
 
 import re
-from dataclasses import dataclass
+from collections.abc import Set
+from dataclasses import dataclass, field
 from html import unescape
 
 import pyarrow as pa
@@ -32,17 +35,20 @@ from streamtally.llm.url_filter import host
 
 #: Share of a page's text that its articles and main part must hold to be chosen instead of the body.
 MOST = 0.7
+#: Share of the text, beyond which an element without an article holds the page, whatever its label says.
+NEARLY_ALL = 0.9
 
 _CONTAINERS = frozenset("article body div main section td".split())
 _BLOCKS = _CONTAINERS | frozenset(
     "address aside blockquote center dd details dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 header hr legend li nav ol p pre summary table tbody tfoot th thead tr ul".split()
 )
 _EMPTY = frozenset("area base br col embed hr img input link meta source track wbr".split())
-_LEFT_OUT = frozenset("aside button dialog footer form head iframe menu nav object select svg".split())
+_LEFT_OUT = frozenset("aside button dialog footer head iframe menu nav object select svg".split())
 _LEFT_OUT_WORDS = frozenset(
     "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments complementary contentinfo commentlist consent cookie cookies disqus footer header masthead menu menubar modal "
     "nav navbar navigation newsletter notice notices pagination popup promo related share sharing sidebar social sponsor sponsored subscribe toolbar widget".split()
 )
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 #: Tags that a new one of the named kind ends.
 _ENDED = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr", "td", "th"), "td": ("td", "th"), "th": ("td", "th"), "option": ("option",)}
 
@@ -109,11 +115,51 @@ class Page:
         return "\n".join(text for k, text in self.blocks if k in chosen)
 
 
+@dataclass
+class Labelled:
+    """An element whose label is one of boilerplate (or the page itself), by the place of its tag."""
+
+    place: int
+    parent: int
+    size: int = 0
+    main: bool = False  # holds an article or main part, not only in a labelled element inside
+    inner: list[int] = field(default_factory=list)
+
+
+def _wrappers(labelled: list[Labelled]) -> set[int]:
+    """Places of the labelled elements that hold the page: its articles and half of its text, or nearly all text."""
+    for element in reversed(labelled[1:]):
+        labelled[element.parent].size += element.size
+    found, at = set(), labelled[0]
+    while at.inner and not at.main:
+        best = max((labelled[k] for k in at.inner), key=lambda x: (x.main and 2 * x.size >= at.size, x.size))
+        if not best.size or best.size < (0.5 if best.main else NEARLY_ALL) * at.size:
+            break
+        found.add(best.place)
+        at = best
+    return found
+
+
 def read_page(html: str) -> Page:
-    containers, blocks = [Container("body", 0)], []
-    stack: list[tuple[str, int, bool]] = [("", 0, False)]  # tag, its container, whether it is left out
+    page, labelled = _read(html, frozenset())
+    wrappers = _wrappers(labelled)
+    return _read(html, wrappers)[0] if wrappers else page
+
+
+def _read(html: str, wrappers: Set[int]) -> tuple[Page, list[Labelled]]:
+    """The page and its labelled elements; those that begin at ``wrappers`` are not left out."""
+    containers, blocks, labelled = [Container("body", 0)], [], [Labelled(-1, 0)]
+    # tag, its container, whether it is left out, the labelled element it is in (-1 in what is left out by tag), "article" or "main" if in one
+    stack: list[tuple[str, int, bool, int, str]] = [("", 0, False, 0, "")]
     pending: list[str] = []
 
+    def add_text(text: str) -> None:
+        _, _, out, mark, _ = stack[-1]
+        if not out:
+            pending.append(unescape(text))
+        if mark >= 0:
+            labelled[mark].size += len(text) if not text.isspace() else 0
+
     def end_block() -> None:
         text = " ".join("".join(pending).split())
         pending.clear()
@@ -130,10 +176,10 @@ def read_page(html: str) -> Page:
             if stack[depth][0] in within:
                 return
 
-    last = 0
+    last, articles = 0, False
     for tag in _MARKUP.finditer(html):
-        if not stack[-1][2] and tag.start() > last:
-            pending.append(unescape(html[last : tag.start()]))
+        if tag.start() > last:
+            add_text(html[last : tag.start()])
         last = tag.end()
         name = (tag[3] or "").lower()
         if name in _BLOCKS or name == "body":
@@ -153,25 +199,35 @@ def read_page(html: str) -> Page:
         if name == "body":
             continue
         labels = {m[1].lower(): (m[2] or m[3] or m[4] or "").lower() for m in _NAMES.finditer(tag[4])} if "=" in tag[4] else {}
-        at, out = stack[-1][1], stack[-1][2]
-        found = {name} if name == "header" else set()
+        _, at, out, mark, inside = stack[-1]
+        if inside and name in _HEADINGS or name == "section" and (inside == "article" or inside and not articles):
+            labels.pop("id", None)
+        found = {name} if name == "form" else set()
         if name not in ("article", "main"):
             found |= _LEFT_OUT_WORDS.intersection(word for label in labels.values() for word in _WORDS.findall(label))
-        if "header" in found and any(s[0] in ("article", "main") for s in stack):
-            found.remove("header")  # the article's own holds its headline
-        out = out or name in _LEFT_OUT or bool(found)
+        elif mark >= 0:
+            labelled[mark].main = True
+        articles = articles or name == "article"
+        if inside:
+            found.discard("header")  # the article's own holds its headline
+        if name in _LEFT_OUT or name == "header" and not inside:
+            out, mark = True, -1
+        elif found and mark >= 0:
+            labelled.append(Labelled(tag.start(), mark))
+            labelled[mark].inner.append(len(labelled) - 1)
+            mark = len(labelled) - 1
+            out = out or tag.start() not in wrappers
         if name in _CONTAINERS and not out:
             main = name in ("article", "main")
             kind = name if main else ".".join([name, *sorted(re.sub(r"\d+", "#", labels.get("class", "")).split())])
-            containers.append(Container(f"{containers[at].path}/{kind}", at, main=main and not any(s[0] in ("article", "main") for s in stack)))
+            containers.append(Container(f"{containers[at].path}/{kind}", at, main=main and not inside))
             at = len(containers) - 1
-        stack.append((name, at, out))
-    if not stack[-1][2]:
-        pending.append(unescape(html[last:]))
+        stack.append((name, at, out, mark, "article" if "article" in (name, inside) else "main" if name == "main" else inside))
+    add_text(html[last:])
     end_block()
     for container in reversed(containers[1:]):
         containers[container.parent].size += container.size
-    return Page(containers, blocks)
+    return Page(containers, blocks), labelled
 
 
 def votes(html: Column) -> Column:

@@ -147,6 +147,12 @@ def test_pages_of_a_host_agree_on_the_path(spark):
     ("<article><section>" + "Three quarters. " * 3 + "</section><section>The last quarter</section></article>", "Three quarters. Three quarters. Three quarters.\nThe last quarter"),
     ("<div><article class='post first'>" + "One. " * 9 + "</article><article class=post>Two</article></div>", " ".join(["One."] * 9) + "\nTwo"),
     ("<h1>Head</h1><div class=text>No article around this longer text</div>", "Head\nNo article around this longer text"),
+    ("<article><p>Text<h2 id='related-work'>Related work</h2><section id='social-history'>Of towns</section></article>", "Text\nRelated work\nOf towns"),
+    ("<main><section id='social-history'>Of towns</section></main><form>Mail</form>", "Of towns"),
+    ("<main><article>Text</article><section id='comments'>Reader</section></main>", "Text"),
+    ("<div class='site right-sidebar'><nav>Menu</nav><article>Text</article><ol class=comments><li><article>Reader</article></ol></div>", "Text"),
+    ("<form id=all><div class='right-sidebar'><p>No article here</p><div class='share'>Send</div></div></form>", "No article here"),
+    ("<div>Text of the page</div><div class='related'><article>More</article></div>", "Text of the page"),
     ("<p>a < b and c > d<p class=\"x>y\">next<!-- <p>gone --> one<script>if (a<b) '</p>'</script>", "a < b and c > d\nnext one"),
 ])
 def test_text_of_a_page(html, text):
