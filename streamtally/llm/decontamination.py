@@ -22,8 +22,8 @@ from pyspark.sql import functions as F
 
 from streamtally.llm.storage import small_side, written
 
-#: Places of a window that count.
-MASKS = ((0, 1, 2, 4, 5, 7), (0, 2, 3, 5, 6, 7))
+#: Places of a window that count. However the words that may differ lie in a stretch, one of these masks misses them all.
+MASKS = ((0, 1, 2, 4, 5, 7), (0, 2, 3, 5, 6, 7), (0, 1, 2, 5, 8, 9), (0, 1, 2, 4, 8, 9))
 SPAN = 8
 STRETCH = 15
 LEAST_EQUAL = 0.8
@@ -39,8 +39,9 @@ def _windows(words: Column) -> Column:
 
 
 def _seeds(words: Column, at: Column) -> Column:
-    """One hash for each mask; the mask's number keeps them apart."""
-    return F.array(*[F.xxhash64(F.lit(k), *[F.get(words, at + place) for place in mask]) for k, mask in enumerate(MASKS)])
+    """One hash for each mask, null where it goes beyond the words; the mask's number keeps them apart."""
+    hashes = [F.xxhash64(F.lit(k), *[F.get(words, at + place) for place in mask]) for k, mask in enumerate(MASKS)]
+    return F.array(*[F.when(at + mask[-1] < F.size(words), seed) for mask, seed in zip(MASKS, hashes)])
 
 
 def _once(value: Column) -> Column:

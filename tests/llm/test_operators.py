@@ -4,6 +4,7 @@ import os
 import random
 import re
 from collections import defaultdict
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -82,10 +83,16 @@ def test_one_of_each_group_stays(spark):
 def test_passages_are_found_with_replaced_words(spark):
     item = " ".join(f"w{k}" for k in range(20))
     changed = item.replace("w7 ", "other ").replace("w15", "more")
-    docs = _docs(spark, [f"x y {item}. End", f"Start {changed}", item[:30], "clean text " * 20, None, item.upper()])
-    items = spark.createDataFrame([(1, item), (1, item), (2, None), (3, "too short")], "item_id long, text string")
+    short = " ".join(f"v{k}" for k in range(15))
+    docs = _docs(spark, [f"x y {item}. End", f"Start {changed}", item[:30], "clean text " * 20, None, item.upper(), re.sub(r"v(3|7|11)\b", "other", short)])
+    items = spark.createDataFrame([(1, item), (1, item), (2, None), (3, "too short"), (4, short)], "item_id long, text string")
     found = {(r.doc_id, r.item_id): r.equal_words for r in decontamination.leaks(docs, items).collect()}
-    assert found == {(0, 1): 20, (1, 1): 18, (5, 1): 20}
+    assert found == {(0, 1): 20, (1, 1): 18, (5, 1): 20, (6, 4): 12}
+
+
+def test_some_mask_avoids_any_three_replaced_words_of_fifteen():
+    for replaced in combinations(range(decontamination.STRETCH), 3):
+        assert any(not {at + place for place in mask} & set(replaced) for mask in decontamination.MASKS for at in range(decontamination.STRETCH - mask[-1]))
 
 
 def test_packing_places_each_token_once(spark):
