@@ -7,16 +7,20 @@ fixes how the item lies on the document; the overlap is then checked word by wor
 counts if some stretch of STRETCH words (or the whole of a shorter item) has at least
 LEAST_EQUAL of its words equal.
 
-Only built-in expressions run here. Words are runs of letters and digits, lower-cased.
+Items shorter than a stretch have masks of their own, made for each length that occurs.
+
+Only built-in expressions run here. Words are runs of letters and digits, lower-cased; in scripts
+written without spaces each character is a word.
 The benchmark's seeds are sent to all executors if they are few, else both sides are
 shuffled; only hashes and places take part in that join, and the texts with hits are
-read again for the check. Nulls and empty texts hold no passage; neither do items with fewer words than
-a mask spans. Repeated items and rows give one result for each pair of ids (nulls being
+read again for the check. Nulls and texts without words hold no passage and are in none. Repeated items and rows give one result for each pair of ids (nulls being
 one id). Other columns are never read.
 """
 
 from __future__ import annotations
 
+from itertools import combinations
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,24 +28,39 @@ from streamtally.llm.storage import small_side, written
 
 #: Places of a window that count. However the words that may differ lie in a stretch, one of these masks misses them all.
 MASKS = ((0, 1, 2, 4, 5, 7), (0, 2, 3, 5, 6, 7), (0, 1, 2, 5, 8, 9), (0, 1, 2, 4, 8, 9))
-SPAN = 8
 STRETCH = 15
 LEAST_EQUAL = 0.8
 
+_UNSPACED = r"\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}"
+_WORD = rf"[{_UNSPACED}]\p{{M}}*|[\p{{L}}\p{{N}}&&[^{_UNSPACED}]]+"
+
+Mask = tuple[int, ...]
+
 
 def words(text: Column) -> Column:
-    return F.split(F.lower(text), r"[^\p{L}\p{N}]+")
+    return F.regexp_extract_all(F.lower(text), F.lit(_WORD), F.lit(0))
+
+
+def may_differ(size: int) -> int:
+    """Words of ``size`` that may differ in an overlap that counts."""
+    return max(n for n in range(size) if (size - n) / size >= LEAST_EQUAL)
+
+
+def short_masks(size: int) -> list[Mask]:
+    """Masks for a whole item of ``size`` words: of two parts more than words may differ, any two."""
+    parts = may_differ(size) + 2
+    return sorted({tuple(k for k in range(size) if k % parts in pair) for pair in combinations(range(parts), 2)})
 
 
-def _windows(words: Column) -> Column:
-    last = F.size(words) - SPAN
-    return F.explode(F.when(last >= 0, F.sequence(F.lit(0), F.greatest(last, F.lit(0)))))
+def _windows(words: Column, before: int = 0) -> Column:
+    """Where windows begin, from ``before`` places ahead of the first word."""
+    return F.explode(F.when(F.size(words) > 0, F.sequence(F.lit(-before), F.size(words) - 1)))
 
 
-def _seeds(words: Column, at: Column) -> Column:
-    """One hash for each mask, null where it goes beyond the words; the mask's number keeps them apart."""
-    hashes = [F.xxhash64(F.lit(k), *[F.get(words, at + place) for place in mask]) for k, mask in enumerate(MASKS)]
-    return F.array(*[F.when(at + mask[-1] < F.size(words), seed) for mask, seed in zip(MASKS, hashes)])
+def _seed(words: Column, at: Column, mask: Mask, number: int) -> Column:
+    """The hash of the words at a mask's places, null if one is beyond the text; the mask's number keeps them apart."""
+    seed = F.xxhash64(F.lit(number), *[F.get(words, at + place) for place in mask])
+    return F.when((at + mask[0] >= 0) & (at + mask[-1] < F.size(words)), seed)
 
 
 def _once(value: Column) -> Column:
@@ -65,10 +84,16 @@ def _best_stretch(equal: Column) -> Column:
 
 def _hits(docs: DataFrame, items: DataFrame) -> DataFrame:
     """``doc_id, item_id, shift``: where some seed of an item and of a document agree."""
+    sizes = [size for size, in items.where(F.size("item") < STRETCH).select(F.size("item")).distinct().collect()]
+    masks = [(mask, 0) for mask in MASKS] + [(mask, size) for size in sorted(sizes) for mask in short_masks(size)]
     places = items.select("item_id", "item", _windows(F.col("item")).alias("item_at"))
-    seeds = places.select("item_id", "item_at", F.explode(_seeds(F.col("item"), F.col("item_at"))).alias("seed")).distinct()
-    windows = docs.select("doc_id", words(F.col("text")).alias("words")).select("doc_id", "words", _windows(F.col("words")).alias("at"))
-    seeded = windows.select("doc_id", "at", F.explode(_seeds(F.col("words"), F.col("at"))).alias("seed"))
+    own = [
+        F.when((F.size("item") >= STRETCH) if not size else (F.size("item") == size) & (F.col("item_at") == 0), _seed(F.col("item"), F.col("item_at"), mask, k))
+        for k, (mask, size) in enumerate(masks)
+    ]
+    seeds = places.select("item_id", "item_at", F.explode(F.array(*own)).alias("seed")).where("seed is not null").distinct()
+    windows = docs.select("doc_id", words(F.col("text")).alias("words")).select("doc_id", "words", _windows(F.col("words"), max(map(may_differ, sizes), default=0)).alias("at"))
+    seeded = windows.select("doc_id", "at", F.explode(F.array(*[_seed(F.col("words"), F.col("at"), mask, k) for k, (mask, _) in enumerate(masks)])).alias("seed"))
     return seeded.join(small_side(seeds), "seed").select("doc_id", "item_id", (F.col("at") - F.col("item_at")).alias("shift")).distinct()
 
 
@@ -78,7 +103,7 @@ def leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     ``docs`` has ``doc_id, text`` and ``benchmark`` has ``item_id, text``. ``equal_words`` counts over
     the whole item, ``share`` over its best stretch.
     """
-    items = benchmark.select("item_id", F.filter(words(F.col("text")), lambda word: word != "").alias("item")).where(F.size("item") >= SPAN)
+    items = benchmark.select("item_id", words(F.col("text")).alias("item")).where(F.size("item") > 0)
     hits = written(_hits(docs, items), "benchmark-hits")
     hits = hits.select(F.col("doc_id").alias("hit_id"), F.col("item_id").alias("hit_item"), "shift")
     found = docs.join(small_side(hits), docs["doc_id"].eqNullSafe(F.col("hit_id")))

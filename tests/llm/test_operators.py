@@ -95,6 +95,19 @@ def test_some_mask_avoids_any_three_replaced_words_of_fifteen():
         assert any(not {at + place for place in mask} & set(replaced) for mask in decontamination.MASKS for at in range(decontamination.STRETCH - mask[-1]))
 
 
+def test_short_items_and_items_without_spaces_are_found(spark):
+    texts = {"one": "a Yes, b", "three": "see red green blue here", "six": "q1 q2 other q4 q5 q6", "ten": "t2 x t4 t5 t6 t7 t8 t9 t10 more", "chinese": "他说今天天气很好我们一起去公园散步吧。", "thai": "วันนี้อากาศดี", "none": "red green, q1 q2 q3, 今天"}
+    items = {"one": "yes", "three": "Red green blue", "six": "q1 q2 q3 q4 q5 q6", "ten": " ".join(f"t{k}" for k in range(1, 11)), "chinese": "今天天气很好我们一起去公园玩耍", "thai": "อากาศดี"}
+    docs, benchmark = (spark.createDataFrame(list(x.items()), f"{name} string, text string") for x, name in ((texts, "doc_id"), (items, "item_id")))
+    assert sorted((r.doc_id, r.item_id) for r in decontamination.leaks(docs, benchmark).collect()) == sorted((k, k) for k in items)
+
+
+def test_short_masks_avoid_all_words_that_may_differ():
+    for size in range(1, decontamination.STRETCH):
+        for replaced in combinations(range(size), decontamination.may_differ(size)):
+            assert any(not set(mask) & set(replaced) for mask in decontamination.short_masks(size))
+
+
 def test_packing_places_each_token_once(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], packing.TOKENIZER)
     rng = random.Random(1)
