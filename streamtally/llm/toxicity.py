@@ -30,10 +30,9 @@ from streamtally.llm.models import logit, sigmoid
 MOST_TOXIC = 2000
 MOST_UNLABELLED = 5000
 MOST_WORDS = 256
-#: Confirmed texts that must hold a word, as a number and a share; how many times the share of unlabelled texts that
-#: must be, and how far it must stand out, in standard errors.
+#: Confirmed texts that must hold a word; how many times the share of unlabelled texts their share must be, and how far
+#: it must stand out, in standard errors. No share of all confirmed texts is asked for: few are in a rarer language.
 LEAST_TEXTS = 3
-LEAST_SHARE = 0.03
 LEAST_LIFT = 4.0
 LEAST_ERRORS = 4.0
 THRESHOLD = 0.7
@@ -140,7 +139,7 @@ def fitted(docs: DataFrame, labels: DataFrame) -> Model:
     other = np.where(everywhere[at] == words, often[at], 0) if len(everywhere) else np.zeros(len(words))
     share, base = counts / len(toxic), (other + 1) / (len(unlabelled) + 1)
     errors = (share - base) / np.sqrt(base * (1 - np.minimum(base, 0.999)) / len(toxic))
-    good = np.flatnonzero((counts >= LEAST_TEXTS) & (share >= LEAST_SHARE) & (share >= LEAST_LIFT * base) & (errors >= LEAST_ERRORS))
+    good = np.flatnonzero((counts >= LEAST_TEXTS) & (share >= LEAST_LIFT * base) & (errors >= LEAST_ERRORS))
     words = np.sort(words[good[np.argsort(-errors[good], kind="stable")[:MOST_WORDS]]])
     w = non_negative_pu(*(np.stack([np.isin(words, x) for x in part]) for part in (toxic, unlabelled)), prior)
     return Model(words, w[:-1], float(w[-1]))

@@ -202,6 +202,20 @@ def test_toxicity_of_unseen_texts(spark):
     assert all((r.s >= toxicity.THRESHOLD) == (r.toxic == 1) for r in scored)
 
 
+def test_toxicity_in_a_rare_language(spark):
+    rng = random.Random(6)
+    rows = []
+    for k in range(2400):
+        toxic, rare = k % 6 == 0, k % 60 in (0, 1)
+        words = rng.choices([f"{'palabra' if rare else 'word'}{j}" for j in range(200)], k=30)
+        insults = [rng.choice(["rarovil", "malvado", "torpeza", "necedad"]) if rare else "vileone"] if toxic else []  # made-up insults
+        rows.append((k, " ".join(words + insults), int(toxic), rare))
+    df = spark.createDataFrame(rows, "id long, text string, toxic int, rare boolean")
+    model = toxicity.fitted(df.where("id < 1800").select("id", "text"), df.where("id < 1800").select("id", "toxic"))
+    scored = df.where("id >= 1800 and rare").select("toxic", model.score(F.col("text")).alias("s")).collect()
+    assert all((r.s >= toxicity.THRESHOLD) == (r.toxic == 1) for r in scored)
+
+
 def test_empty_tables(spark):
     docs, pages = _docs(spark, []), spark.createDataFrame([], "page_id long, url string, html string")
     assert simhash.keep_one_of_each(spark, docs, "").count() == 0
