@@ -2,10 +2,10 @@
 
 One minus that similarity is a metric, so the join works by distances to pivots. A region is
 joined at once while it is small. A larger one gets pivots from among its documents: each
-document is at home with its nearest pivot, and also visits every pivot that is at most
-twice the joining distance further away than that, which by the triangle inequality brings
-any two linked documents together in the home of either. Documents far from all pivots form
-a region of their own. The new regions are joined in the same way.
+document is at home with its nearest pivot, and also visits every pivot that is further away
+by no more than the joining distance. By the triangle inequality two linked documents then
+meet in the home of the one that is nearer to its pivot. Documents far from all pivots form a
+region of their own. The new regions are joined in the same way.
 
 Most documents share nothing, and a pivot says nothing about two texts that are both at
 distance one from it. So regions start from, and after each division are cut down to, groups
@@ -13,8 +13,8 @@ that could hold links at all: if a set is divided by hashes into more parts than
 sets can differ in, they have an equal part. Which hashes divide the sets changes each time.
 
 A region that pivots cannot divide, because its documents surround one of them, is joined in
-blocks. Documents linked with the pivot are one group already, so they are compared only with
-the others. No links are lost on the way, and no pairs of documents ever leave a task: it
+blocks, by rings as wide as the joining distance: a link never skips a ring, and the documents
+of the innermost are one group already, being linked with the pivot. No links are lost on the way, and no pairs of documents ever leave a task: it
 passes on a spanning tree of the links that it finds. Equal sets are one node throughout.
 
 A text has a shingle for each three words in a row, or one for all if it has fewer words. Null
@@ -31,6 +31,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -181,54 +182,61 @@ def _links(table: pa.Table) -> pa.Table:
     return pa.table({"a": np.concatenate(a), "b": np.concatenate(b)})
 
 
-def _homes(table: pa.Table) -> pa.Table:
-    """Where the documents of one part of a region are at home or visit, and with which pivots they link."""
-    pivot = table.column("pivot").to_numpy(zero_copy_only=False)
-    pivots, pivot_shingles, pivot_sizes = _unpacked(table.filter(pa.array(pivot)))
-    table = table.filter(pa.array(~pivot))
-    node, shingles, sizes = _unpacked(table)
-    ends = np.cumsum(sizes)
-    far = np.ones((len(node), len(pivots)))
-    links = np.empty(far.shape, bool)
-    for k, start in enumerate(np.cumsum(pivot_sizes) - pivot_sizes):
-        held = np.concatenate([[0], np.cumsum(np.isin(shingles, pivot_shingles[start : start + pivot_sizes[k]]))])
+def _distances(shingles: np.ndarray, sizes: np.ndarray, pivots: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """The distance of each set from each pivot, and whether they link."""
+    ends, far, links = np.cumsum(sizes), np.ones((len(sizes), len(pivots))), np.zeros((len(sizes), len(pivots)), bool)
+    for k, pivot in enumerate(pivots):
+        held = np.concatenate([[0], np.cumsum(np.isin(shingles, pivot))])
         both = held[ends] - held[ends - sizes]
-        union = sizes + pivot_sizes[k] - both
-        far[:, k] = 1 - both / union
-        links[:, k] = 100 * both >= SHARE * union
+        union = sizes + len(pivot) - both
+        far[:, k], links[:, k] = 1 - both / union, 100 * both >= SHARE * union
+    return far, links
+
+
+def _homes(table: pa.Table) -> pa.Table:
+    """The new regions of the documents in one part of a region: ``region, node, shingles, pivot, ring, parent``."""
+    is_pivot = table.column("is_pivot")
+    nodes, shingles, sizes = _unpacked(table.filter(is_pivot).sort_by("node"))
+    pivots = np.split(shingles, np.cumsum(sizes)[:-1])
     reach = 1 - SHARE / 100 + 1e-9
-    nearest = far.min(1)
-    visits = far <= np.minimum(nearest + 2 * reach, 1 - reach)[:, None]
-    alone = nearest > 1 - 2 * reach
-    row, at = np.nonzero(np.column_stack([visits, alone]))
-    names = np.append(pivots, 0).view(np.uint64)
-    parent = table.column("region").to_numpy().view(np.uint64)
-    region = mixed(parent[row] * np.uint64(3) + names[at])
-    linked = np.column_stack([links, np.zeros(len(node), bool)])[row, at]
-    return pa.table({"region": region.view(np.int64), "node": node[row], "shingles": table.column("shingles").take(pa.array(row)), "linked": pa.array(names.view(np.int64)[at], mask=~linked), "parent": table.column("size").take(pa.array(row))})
+    between, _ = _distances(shingles, sizes, pivots)
+    chosen: list[int] = []  # the most central pivot first, and no other near a chosen one
+    for k in np.argsort(between.sum(1), kind="stable"):
+        if not chosen or between[k, chosen].min() > 3 * reach:
+            chosen.append(int(k))
+    table = table.filter(pc.invert(is_pivot))
+    node, shingles, sizes = _unpacked(table)
+    far, links = _distances(shingles, sizes, [pivots[k] for k in chosen])
+    nearest, edge = far.min(1), 1 - 2 * reach
+    visits = far <= np.minimum(nearest, edge)[:, None] + reach
+    row, at = np.nonzero(np.column_stack([visits, nearest > edge]))
+    ring = np.column_stack([np.where(links, 0, np.maximum(far // reach, 1)), np.ones(len(node))])[row, at]
+    name = np.append(nodes[chosen], 0)[at]
+    region = mixed(table.column("region").to_numpy()[row].view(np.uint64) * np.uint64(3) + name.view(np.uint64))
+    whole = table.take(pa.array(row))
+    columns = {"region": region.view(np.int64), "node": whole["node"], "shingles": whole["shingles"], "pivot": name, "ring": ring.astype(np.int64), "parent": whole["size"]}
+    return pa.table(columns)
 
 
 def _divided(regions: DataFrame, most: int, seed: int) -> DataFrame:
-    """``region, node, shingles, linked, parent`` of the regions around the pivots of ``regions`` (with ``size``, from now on that of the parent)."""
+    """``region, node, shingles, pivot, ring, parent`` of the regions around the pivots of ``regions``, ``parent`` being the old size."""
     spread = [F.min(F.struct(F.xxhash64("node", F.lit(seed * PIVOTS + k)).alias("h"), "node"))["node"] for k in range(PIVOTS)]
     pivots = regions.groupBy("region").agg(F.array_distinct(F.array(*spread)).alias("nodes")).select("region", F.explode("nodes").alias("node"))
-    parts = F.ceil(F.col("size") / most)
-    rows = regions.select("region", "node", "shingles", "size", F.pmod(F.xxhash64("node"), parts).alias("part"), F.lit(False).alias("pivot"))
-    centres = regions.join(pivots, ["region", "node"]).select("region", "node", "shingles", "size", F.explode(F.sequence(F.lit(0).cast("long"), parts - 1)).alias("part"), F.lit(True).alias("pivot"))
-    return rows.unionAll(centres).groupBy("region", "part").applyInArrow(_homes, "region long, node long, shingles binary, linked long, parent long")
+    columns, parts = ["region", "node", "shingles", "size"], F.ceil(F.col("size") / most)
+    rows = regions.select(*columns, F.pmod(F.xxhash64("node"), parts).alias("part"), F.lit(False).alias("is_pivot"))
+    copies = F.explode(F.sequence(F.lit(0).cast("long"), parts - 1)).alias("part")
+    centres = regions.join(pivots, ["region", "node"]).dropDuplicates(["region", "node"]).select(*columns, copies, F.lit(True).alias("is_pivot"))
+    return rows.unionAll(centres).groupBy("region", "part").applyInArrow(_homes, "region long, node long, shingles binary, pivot long, ring long, parent long")
 
 
 def _blocks(regions: DataFrame, most: int) -> DataFrame:
-    """``region, node, shingles``: blocks of ``regions`` in which all meet but those that link with the pivot."""
-    inner = F.col("linked").isNotNull()
-    rows = regions.select("*", inner.alias("inner"), F.pmod(F.xxhash64("node"), F.ceil(2 * F.col("size") / most)).alias("block"), F.ceil(2 * F.col("size") / most).alias("blocks"))
-    outer = rows.where("not inner").select("region", F.col("block").alias("other")).distinct()
-    to_inner = rows.where("inner").join(outer, "region").select("region", "node", "shingles", F.struct(F.lit(0), "block", "other").alias("pair"))
-    held = rows.where("inner").select("region", F.col("block").alias("other")).distinct()
-    from_outer = rows.where("not inner").join(held, "region").select("region", "node", "shingles", F.struct(F.lit(0), F.col("other").alias("block"), F.col("block").alias("other")).alias("pair"))
-    each = rows.where("not inner").select("*", F.explode(F.expr("sequence(0, blocks - 1)")).alias("other"))
-    among = each.select("region", "node", "shingles", F.struct(F.lit(1), F.least("block", "other").alias("block"), F.greatest("block", "other").alias("other")).alias("pair"))
-    return to_inner.unionAll(from_outer).unionAll(among).select(F.xxhash64("region", "pair").alias("region"), "node", "shingles")
+    """``region, node, shingles``: blocks of ``regions`` in which all meet that are in the same ring or in neighbouring ones."""
+    count = F.ceil(2 * F.col("size") / most)
+    rows = regions.select("region", "node", "shingles", "ring", F.pmod(F.xxhash64("node"), count).alias("block"), F.explode(F.sequence(F.lit(0).cast("long"), count - 1)).alias("other"))
+    same = "if(ring = 0, null, struct(ring as inner, ring as outer, least(block, other) as a, greatest(block, other) as b))"
+    outwards, inwards = "struct(ring as inner, ring + 1 as outer, block as a, other as b)", "if(ring = 0, null, struct(ring - 1 as inner, ring as outer, other as a, block as b))"
+    met = rows.select("region", "node", "shingles", F.explode(F.expr(f"array_compact(array({same}, {outwards}, {inwards}))")).alias("pair"))
+    return met.select(F.xxhash64("region", "pair").alias("region"), "node", "shingles")
 
 
 def _rekeyed(regions: DataFrame, seed: int) -> DataFrame:
@@ -247,13 +255,13 @@ def _rekeyed(regions: DataFrame, seed: int) -> DataFrame:
     keyed = written(regions.select("region", "node", "shingles").mapInArrow(rekey, "own long, region long, node long, keys array<long>"), "region-keys")
     labels = _groups(keyed.select(F.col("own").alias("node"), "keys")).withColumnRenamed("node", "own")
     named = keyed.select("own", "region", "node").join(labels, "own").select("region", "node", "label")
-    return regions.join(named, ["region", "node"]).select(F.col("label").alias("region"), "node", "shingles", "linked", "parent")
+    return regions.join(named, ["region", "node"]).select(F.col("label").alias("region"), "node", "shingles", "ring", "parent")
 
 
 def _joined_regions(regions: DataFrame, most: int) -> DataFrame:
     """``a, b``: links that connect all linked sets of ``regions`` (``region, node, shingles``)."""
     found, seed = [], 0
-    regions = regions.select("*", F.lit(None).cast("long").alias("linked"), F.lit(None).cast("long").alias("parent"))
+    regions = regions.select("*", F.lit(1).cast("long").alias("ring"), F.lit(None).cast("long").alias("parent"))
     while True:
         sizes = written(regions.groupBy("region").agg(F.sum(1 + F.floor(F.length("shingles") / (8 * LONG))).alias("size")), "region-sizes")
         sized = regions.join(sizes, "region")
@@ -268,7 +276,7 @@ def _joined_regions(regions: DataFrame, most: int) -> DataFrame:
         if large.isEmpty():
             return reduce(DataFrame.unionAll, found)
         divided = written(_divided(large, most, seed), "regions")
-        found.append(divided.where("linked is not null and linked != node").select(F.col("node").alias("a"), F.col("linked").alias("b")))
+        found.append(divided.where("ring = 0 and pivot != node").select(F.col("node").alias("a"), F.col("pivot").alias("b")))
         regions = written(_rekeyed(divided, seed), "smaller-regions")
 
 
