@@ -20,9 +20,9 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from streamtally.plans import accounts, activity, counting, exports, feeds, keyed_topics, published, quality, risk, sessions
+from streamtally.plans import accounts, activity, counting, exports, feeds, keyed_topics, places, privacy, published, quality, risk, sessions
 from streamtally.sources.topics import read_kafka_stream
-from streamtally.streaming import jobs
+from streamtally.streaming import jobs, live
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -35,11 +35,11 @@ SERVICES = {
 
 def batch_jobs() -> dict[str, Job]:
     """Every job that reads a data folder of landed topics and returns a DataFrame."""
-    modules = [counting, quality, accounts, published, activity, sessions, feeds, exports, risk, keyed_topics]
+    modules = [counting, quality, accounts, published, activity, sessions, feeds, exports, risk, keyed_topics, places, privacy, jobs, live]
     names = {
         counting: [
-            "login_window_counts", "login_counts_daily", "login_counts_payload_time", "login_count_changelog",
-            "login_bursts", "window_count_histogram", "late_data_counts", "dropped_late_records", "coalesced_updates",
+            "login_counts_daily", "login_counts_payload_time", "login_count_changelog",
+            "login_bursts", "window_count_histogram", "dropped_late_records", "coalesced_updates",
             "decoded_logins", "quarantined_logins", "quarantine_replay",
         ],
         quality: [
@@ -48,31 +48,33 @@ def batch_jobs() -> dict[str, Job]:
             "decode_accounts_job",
         ],
         accounts: [
-            "account_latest", "account_history", "account_daily_snapshot", "login_account_enrich", "logins_per_plan_daily",
-            "locked_account_logins", "inactive_accounts", "account_last_count_join", "account_churn_daily",
+            "account_history", "account_daily_snapshot", "login_account_enrich", "logins_per_plan_daily",
+            "locked_account_logins", "inactive_accounts", "account_churn_daily",
         ],
         published: [
-            "counts_table_upsert", "counts_reconcile", "count_revision_anomalies", "counts_console_feed",
-            "counts_search_export", "counts_to_csv", "count_publish_lag",
+            "counts_reconcile", "count_revision_anomalies", "counts_to_csv", "count_publish_lag",
         ],
         activity: [
             "top_users_daily", "user_distinct_ips_daily", "hourly_active_users", "approx_distinct_users_hourly",
             "approx_top_users_daily", "approx_daily_count_quantiles", "password_spray_ips", "user_login_profile",
             "user_ip_first_seen", "clock_skew_hourly", "invalid_ip_logins", "probe_gap_minutes",
             "user_name_near_collisions", "logout_reason_daily", "multi_topic_activity", "shared_ip_user_clusters",
-            "new_users_daily",
+            "new_users_daily", "login_retention",
         ],
         sessions: ["login_logout_sessions", "open_sessions", "orphan_logouts", "session_summary_daily"],
         feeds: ["csv_feed_rejects", "csv_feed_publish"],
         exports: ["login_counts_backfill", "login_table_export", "counts_configurable_sink"],
         risk: ["login_risk_features", "login_anomaly_scores"],
         keyed_topics: ["copartitioned_topics"],
+        places: ["login_geo_mismatch", "login_country_hops"],
+        privacy: ["erase_deleted_users"],
+        jobs: ["login_window_counts", "counts_console_feed", "counts_table_upsert", "counts_search_export", "dedup_login_records", "login_services_chain"],
+        live: ["late_data_counts", "activity_sessions", "account_latest", "account_last_count_join", "plan_usage_live"],
     }
     out: dict[str, Job] = {}
     for module in modules:
         for name in names[module]:
             out[name] = getattr(module, name)
-    out["dedup_login_records"] = jobs.dedup_login_records
     return out
 
 

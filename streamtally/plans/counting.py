@@ -143,16 +143,16 @@ def window_count_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _arrivals(raw: DataFrame) -> DataFrame:
+def arrivals(raw: DataFrame) -> DataFrame:
     """Every distinct record of a login topic, with its user and whether it is a valid login."""
     df = decode_logins(raw, keep=["partition", "offset", "timestamp"], fields=["userName"], with_key=False)
-    counted = (F.col("status") == "ok") & F.col("userName").isNotNull()
+    counted = (F.col("status") == STATUS_OK) & F.col("userName").isNotNull()
     return distinct_records(df.select("partition", "offset", "timestamp", "userName", counted.alias("counted")), ["partition", "offset"])
 
 
 def _late_marked(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = logins(spark, data_dir)
-    return mark_late(_arrivals(raw), 1000, DAY_MS, source=raw)
+    return mark_late(arrivals(raw), 1000, DAY_MS, source=raw)
 
 
 def late_data_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -163,8 +163,12 @@ def late_data_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dropped_late_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid logins that the one-day window retention drops, with their lateness."""
-    dropped = _late_marked(spark, data_dir).where(F.col("late"))
-    return dropped.select(
+    return late_records(_late_marked(spark, data_dir))
+
+
+def late_records(marked: DataFrame) -> DataFrame:
+    """The late ones of records marked by ``mark_late``."""
+    return marked.where(F.col("late")).select(
         "partition",
         "offset",
         "userName",
@@ -189,7 +193,7 @@ def coalesced_updates(spark: SparkSession, data_dir: str, commit_ms: int = COMMI
     last row of each window equals its final count.
     """
     raw = logins(spark, data_dir)
-    arrived = running_max_before(_arrivals(raw), ["partition"], "offset", "timestamp", "before", source=raw)
+    arrived = running_max_before(arrivals(raw), ["partition"], "offset", "timestamp", "before", source=raw)
     arrival = F.greatest(F.col("timestamp"), F.coalesce(F.col("before"), F.col("timestamp")))
     commit = F.floor(F.unix_millis(arrival) / F.lit(commit_ms)) * F.lit(commit_ms)
     valid = arrived.where("counted").withColumn("commitStart", commit)

@@ -41,5 +41,5 @@ def copartitioned_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     copies = []
     for name, records in (("logins", keyed_records(valid, F.col("userName"))), ("accounts", keyed_records(accounts, key_text()))):
         write_table_batch(distinct_records(records, ["source_partition", "source_offset"]), f"{out}/{name}", 0)
-        copies.append(spark.read.schema(records.schema).parquet(f"{out}/{name}"))
+        copies.append(spark.read.schema(records.schema).parquet(f"{out}/{name}").select(*records.columns))  # without the batch in the path
     return copies[0].unionAll(copies[1])

@@ -204,6 +204,20 @@ def current_counts(published: DataFrame) -> DataFrame:
     return fold_count_revisions(d.distinct()).select("userName", "count", "windowStart", "windowEnd")
 
 
+def login_window_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Logins per user and second: the counting job run over the landed login topic, and the totals it published.
+
+    Undecodable records go to a quarantine table beside the counts topic.
+    """
+    run = fresh_dir(spark, "login_window_counts")
+    source = read_topic_stream(spark, data_dir, f"{LOGIN_TABLE}.parquet")
+    for query in start_login_counts(
+        spark, data_dir, f"{run}/counts", f"{run}/checkpoint", quarantine_folder=f"{run}/quarantine", trigger={"availableNow": True}, watermark=None, source=source
+    ):
+        query.awaitTermination()
+    return current_counts(read_topic_folder(spark, f"{run}/counts"))
+
+
 def start_console_feed(
     spark: SparkSession,
     counts_folder: str,
@@ -212,9 +226,12 @@ def start_console_feed(
     errors_folder: str,
     trigger: dict | None = None,
     source: DataFrame | None = None,
+    positions_folder: str | None = None,
 ) -> StreamingQuery:
     """The consumer: a MESSAGE line per count record, undecodable records reported.
 
+    ``positions_folder`` also keeps the lines as a table with the position of their record.
+
     Its checkpoint is its own saved position, independent of other readers. ``source`` replaces
     the folder with any streaming envelope DataFrame, here and in the readers below.
     """
@@ -225,6 +242,8 @@ def start_console_feed(
         lines = console_lines(batch)
         lines.persist()
         write_text_batch(lines.where(F.col("line").isNotNull()), lines_folder, batch_id)
+        if positions_folder:
+            write_table_batch(lines.where(F.col("line").isNotNull()).select("partition", "offset", "line"), positions_folder, batch_id)
         report = lines.groupBy().agg(F.count_if(F.col("status") == STATUS_ERROR).alias("undecodable"))
         report.write.mode("overwrite").json(batch_path(errors_folder, batch_id))
         lines.unpersist()
@@ -234,6 +253,16 @@ def start_console_feed(
     ).start()
 
 
+def counts_console_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The landed counts topic read by the consumer, which writes its lines as text and reports what it can't decode."""
+    run = fresh_dir(spark, "console_feed")
+    source = read_topic_stream(spark, data_dir, f"{COUNT_TABLE}.parquet")
+    start_console_feed(
+        spark, data_dir, f"{run}/lines", f"{run}/checkpoint", f"{run}/errors", {"availableNow": True}, source, f"{run}/positions"
+    ).awaitTermination()
+    return spark.read.parquet(f"{run}/positions").select("partition", "offset", "line")
+
+
 def start_search_export(
     spark: SparkSession,
     counts_folder: str,

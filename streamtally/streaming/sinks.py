@@ -61,8 +61,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return place.getFileSystem(spark._jsc.hadoopConfiguration()).exists(place)
 
 
-def _write_once(df: DataFrame, path: str, fmt: str, options: dict | None = None) -> None:
-    if not path_exists(df.sparkSession, f"{path}/_SUCCESS"):
+def _write_once(df: DataFrame, path: str, fmt: str, options: dict | None = None, partition_by: str | None = None) -> None:
+    if path_exists(df.sparkSession, f"{path}/_SUCCESS"):
+        return
+    if partition_by:
+        df.hint("rebalance", partition_by).write.mode("overwrite").option("partitionOverwriteMode", "static").format(fmt).options(**(options or {})).partitionBy(partition_by).save(path)
+    else:
         df.write.mode("overwrite").format(fmt).options(**(options or {})).save(path)
 
 
@@ -76,9 +80,11 @@ def write_text_batch(lines: DataFrame, folder: str, batch_id: int) -> None:
     _write_once(lines.select("line"), batch_path(folder, batch_id), "text")
 
 
-def write_table_batch(df: DataFrame, folder: str, batch_id: int, fmt: str = "parquet", options: dict | None = None) -> None:
-    """Write one micro-batch in a configured format, idempotently."""
-    _write_once(df, batch_path(folder, batch_id), fmt, options)
+def write_table_batch(
+    df: DataFrame, folder: str, batch_id: int, fmt: str = "parquet", options: dict | None = None, partition_by: str | None = None
+) -> None:
+    """Write one micro-batch in a configured format, idempotently, in a folder for each value of ``partition_by``."""
+    _write_once(df, batch_path(folder, batch_id), fmt, options, partition_by)
 
 
 def bulk_lines(docs: DataFrame) -> DataFrame:
