@@ -20,9 +20,9 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from streamtally.plans import accounts, activity, counting, exports, feeds, keyed_topics, places, privacy, published, quality, risk, sessions
+from streamtally.plans import accounts, activity, counting, exports, feeds, imports, keyed_topics, places, privacy, published, quality, risk, sessions
 from streamtally.sources.topics import read_kafka_stream
-from streamtally.streaming import jobs, live
+from streamtally.streaming import jobs, live, summaries
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -35,7 +35,7 @@ SERVICES = {
 
 def batch_jobs() -> dict[str, Job]:
     """Every job that reads a data folder of landed topics and returns a DataFrame."""
-    modules = [counting, quality, accounts, published, activity, sessions, feeds, exports, risk, keyed_topics, places, privacy, jobs, live]
+    modules = [counting, quality, accounts, published, activity, sessions, feeds, exports, risk, keyed_topics, places, privacy, imports, jobs, live, summaries]
     names = {
         counting: [
             "login_counts_daily", "login_counts_payload_time", "login_count_changelog",
@@ -45,7 +45,7 @@ def batch_jobs() -> dict[str, Job]:
         quality: [
             "exact_duplicate_records", "topic_partition_summary", "decode_error_rate_hourly", "key_payload_mismatch",
             "json_field_census", "login_audit_lines", "date_string_check", "encode_logins", "decode_counts_job",
-            "decode_accounts_job",
+            "decode_accounts_job", "topic_schema_drift",
         ],
         accounts: [
             "account_history", "account_daily_snapshot", "login_account_enrich", "logins_per_plan_daily",
@@ -69,6 +69,8 @@ def batch_jobs() -> dict[str, Job]:
         places: ["login_geo_mismatch", "login_country_hops"],
         privacy: ["erase_deleted_users"],
         jobs: ["login_window_counts", "counts_console_feed", "counts_table_upsert", "counts_search_export", "dedup_login_records", "login_services_chain"],
+        imports: ["account_snapshot_import"],
+        summaries: ["active_users_any_span"],
         live: ["late_data_counts", "activity_sessions", "account_latest", "account_last_count_join", "plan_usage_live"],
     }
     out: dict[str, Job] = {}

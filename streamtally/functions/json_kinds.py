@@ -1,4 +1,4 @@
-"""Top-level field names and JSON kinds of schemaless record values.
+"""Field names and JSON kinds of schemaless record values, at the top level or at any depth.
 
 Spark's JSON readers all ignore text after the first value, so "exactly one JSON
 object and nothing else" cannot be told apart with built-in expressions.  This
@@ -49,8 +49,8 @@ def _last_wins(pairs):
     return dict(pairs)
 
 
-def field_kinds_of(raw: bytes | None) -> list[tuple[str, str]] | None:
-    """(name, kind) of each top-level name of a value that is exactly one JSON object."""
+def _object(raw: bytes | None) -> dict | None:
+    """The value if it is exactly one JSON object."""
     if raw is None:
         return None
     try:
@@ -58,13 +58,37 @@ def field_kinds_of(raw: bytes | None) -> list[tuple[str, str]] | None:
         obj = json.loads(text, parse_constant=_reject_constant, object_pairs_hook=_last_wins)
     except (ValueError, UnicodeDecodeError, RecursionError):
         return None
-    if not isinstance(obj, dict):
-        return None
-    return [(k, _kind(v)) for k, v in obj.items()]
+    return obj if isinstance(obj, dict) else None
+
+
+def field_kinds_of(raw: bytes | None) -> list[tuple[str, str]] | None:
+    """(name, kind) of each top-level name of a value that is exactly one JSON object."""
+    found = _object(raw)
+    return None if found is None else [(k, _kind(v)) for k, v in found.items()]
 
 
-def _as_rows(raw: bytes | None) -> list[dict] | None:
-    kinds = field_kinds_of(raw)
+def path_kinds_of(raw: bytes | None) -> list[tuple[str, str]] | None:
+    """Distinct (path, kind) of the fields at any depth of a value that is exactly one JSON object.
+
+    A path has a / and a name for each step, with ~ and / in names written ~0 and ~1; the elements
+    of an array share the step ~2.
+    """
+    found = _object(raw)
+    if found is None:
+        return None
+    kinds, open_values = {}, [("", found)]
+    while open_values:
+        path, value = open_values.pop()
+        if path:
+            kinds[path, _kind(value)] = None
+        if isinstance(value, dict):
+            open_values += [(f"{path}/{k.replace('~', '~0').replace('/', '~1')}", v) for k, v in value.items()]
+        elif isinstance(value, list):
+            open_values += [(f"{path}/~2", v) for v in value]
+    return list(kinds)
+
+
+def _as_rows(kinds: list[tuple[str, str]] | None) -> list[dict] | None:
     if kinds is None:
         return None
     # half of a surrogate pair, which JSON can escape, has no UTF-8 form
@@ -73,9 +97,19 @@ def _as_rows(raw: bytes | None) -> list[dict] | None:
 
 @F.pandas_udf(FIELD_KINDS_TYPE)
 def _field_kinds_udf(values: pd.Series) -> pd.Series:
-    return values.map(_as_rows)
+    return values.map(lambda raw: _as_rows(field_kinds_of(raw)))
+
+
+@F.pandas_udf(FIELD_KINDS_TYPE)
+def _path_kinds_udf(values: pd.Series) -> pd.Series:
+    return values.map(lambda raw: _as_rows(path_kinds_of(raw)))
 
 
 def field_kinds(value: Column) -> Column:
     """Array of (field, kind) for values that are exactly one JSON object, else null."""
     return _field_kinds_udf(value)
+
+
+def path_kinds(value: Column) -> Column:
+    """Like ``field_kinds`` for the paths of fields at any depth."""
+    return _path_kinds_udf(value)

@@ -7,17 +7,17 @@ key disagrees with the payload, the schemaless field census, and the codec jobs
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from streamtally.functions.json_codec import STATUS_ERROR, STATUS_NULL, STATUS_OK, encode_json
-from streamtally.functions.json_kinds import field_kinds
+from streamtally.functions.json_kinds import field_kinds, path_kinds
 from streamtally.functions.text import render_login
-from streamtally.functions.time import HOUR_MS, bucket_timestamp, format_event_time
+from streamtally.functions.time import HOUR_MS, bucket_timestamp, format_event_time, utc_day
 from streamtally.operators.records import decode_accounts, decode_counts
 from streamtally.operators.scans import previous_value
 from streamtally.plans.counting import decoded_logins, logins
-from streamtally.schemas import ACCOUNT_MODEL, ACCOUNT_TABLE, COUNT_MODEL, COUNT_TABLE, ENVELOPE_COLUMNS, TOPIC_TABLES
+from streamtally.schemas import ACCOUNT_MODEL, ACCOUNT_TABLE, COUNT_MODEL, COUNT_TABLE, ENVELOPE_COLUMNS, LOGIN_TABLE, LOGOUT_TABLE, TOPIC_TABLES
 from streamtally.sources.topics import distinct_records, read_topic_table, union_topics
 
 # Duplicated landed records: one row per position found more than once.
@@ -140,6 +140,31 @@ def json_field_census(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def schema_drift(kinds: DataFrame) -> DataFrame:
+    """Fields that appear, vanish or change their type from one day to the topic's next.
+
+    Input: ``topic, day, kinds``, the last as ``path_kinds`` makes it. Each day is compared with the
+    latest earlier one that has objects.
+    """
+    each = kinds.where(F.col("kinds").isNotNull()).select("topic", "day", F.explode_outer("kinds").alias("kind")).select("topic", "day", "kind.*").distinct()
+    found = each.groupBy("topic", "day", F.col("field").alias("path")).agg(F.array_sort(F.collect_set("kind")).alias("kinds"))
+    in_time = Window.partitionBy("topic").orderBy("day")  # one row a day
+    days = found.select("topic", "day").distinct().select("topic", "day", F.lag("day").over(in_time).alias("earlier")).where("earlier is not null")
+    fields = found.where("path is not null")
+    now = fields.join(days, ["topic", "day"]).select("topic", "day", "path", F.col("kinds").alias("kinds_now"))
+    before = fields.withColumnRenamed("day", "earlier").join(days, ["topic", "earlier"]).select("topic", "day", "path", F.col("kinds").alias("kinds_before"))
+    both = now.join(before, ["topic", "day", "path"], "full_outer")
+    change = F.when(F.col("kinds_before").isNull(), "appeared").when(F.col("kinds_now").isNull(), "vanished").when(F.col("kinds_now") != F.col("kinds_before"), "changed")
+    none = F.array().cast("array<string>")
+    return both.select("topic", "day", "path", change.alias("change"), *[F.coalesce(c, none).alias(c) for c in ("kinds_before", "kinds_now")]).where("change is not null")
+
+
+def topic_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Changes from day to day in the fields of all JSON topics, at any depth."""
+    records = union_topics(read_topic_table(spark, data_dir, table) for table in (LOGIN_TABLE, LOGOUT_TABLE, ACCOUNT_TABLE, COUNT_TABLE))
+    return schema_drift(records.select("topic", utc_day(F.col("timestamp")).alias("day"), path_kinds(F.col("value")).alias("kinds")))
+
+
 def login_audit_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Audit line of each decoded login, password masked."""
     d = decoded_logins(spark, data_dir).where(F.col("status") == STATUS_OK)
