@@ -3,6 +3,7 @@
 import os
 import random
 import re
+import time
 from collections import defaultdict
 from itertools import combinations
 
@@ -179,6 +180,30 @@ def test_text_of_a_page(html, text):
     assert html_text.read_page(html).text(None) == text
 
 
+@pytest.mark.parametrize("html, text", [
+    ("<div class=top><a>Home</a> <a>Sports</a> | <a>World</a></div><div class=text><h1>Head</h1>Prose with <a>a link</a> in it.</div>", "Head\nProse with a link in it."),
+    ("<ul><li><a>Home</a><li><a>Sports</a><li><a>World</a></ul><h1>Head</h1><div class=text>Prose.</div><p><a>One link</a>", "Head\nProse.\nOne link"),
+    ("<article><table class='share-price'><tr><td>12.5</table><p class='notice-period'>Three months<div class='share-buttons'>Post</div><p class='social comment-list'>Hi", "12.5\nThree months"),
+    ("<article><ul><li><a>One</a><li><a>Two</a><li><a>Three</a></ul></article>", "One\nTwo\nThree"),
+    ("<p>1 < 2 <b>yes</b><a href='x", "1 < 2 yes"),
+    ("<p title='open>Text</p><p>more</p>", "Text\nmore"),
+])
+def test_menus_go_and_names_count_as_a_whole(html, text):
+    assert html_text.read_page(html).text(None) == text
+
+
+@pytest.mark.parametrize("html", [
+    "<b " * 350_000, "<script " * 130_000, "<div>" * 100_000 + "x", "<div><i>x" + "</b>" * 100_000, "<b><div>" + "<i>" * 100_000 + "</b>" * 100_000, "<a b='" * 150_000 + ">", "<div class='ad'>" * 60_000 + "x",
+    "<a x=\"'>" * 100_000, "<!-- " * 200_000, "<p>" * 300_000, "<section><article>x" * 30_000,
+    "<div>" * 40_000 + "<article>x</article><div><article>y</article></div>" * 20_000,
+])
+def test_broken_pages_take_little_time(html):
+    start = time.process_time()
+    page = html_text.read_page(html)
+    page.text(page.path(page.own_choice()))
+    assert time.process_time() - start < 4
+
+
 def test_url_rules_and_terms(spark):
     urls = {
         "http://WWW.Example.com/en/1?x": ("allow", "www.example.com/en/"), "https://m.example.com/en/": ("block", "example.com/en/"), "http://a.com": ("allow", None),
