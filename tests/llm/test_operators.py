@@ -103,10 +103,53 @@ def test_short_items_and_items_without_spaces_are_found(spark):
     assert sorted((r.doc_id, r.item_id) for r in decontamination.leaks(docs, benchmark).collect()) == sorted((k, k) for k in items)
 
 
+def _may_differ(size):
+    return max(n for n in range(size) if (size - n) / size >= decontamination.LEAST_EQUAL)
+
+
 def test_short_masks_avoid_all_words_that_may_differ():
     for size in range(1, decontamination.STRETCH):
-        for replaced in combinations(range(size), decontamination.may_differ(size)):
-            assert any(not set(mask) & set(replaced) for mask in decontamination.short_masks(size))
+        placed = [{at + place for place in mask} for mask in decontamination.masks_for(size) for at in range(size - mask[-1])]
+        for replaced in combinations(range(size), _may_differ(size)):
+            assert any(not mask & set(replaced) for mask in placed)
+
+
+def _overlap(text, item):
+    """The greatest number of equal words, and share of a stretch, over all ways to lay the item on the text."""
+    best, width = (0, 0), min(len(item), decontamination.STRETCH)
+    found = []
+    for shift in range(-len(item), len(text)):
+        equal = [0 <= k + shift < len(text) and text[k + shift] == word for k, word in enumerate(item)]
+        share = max(sum(equal[k : k + width]) for k in range(len(item) - width + 1)) / width
+        if share >= decontamination.LEAST_EQUAL:
+            found.append((sum(equal), share))
+    return (max(a for a, _ in found), max(b for _, b in found)) if found else best
+
+
+def test_leaks_equal_brute_force(spark):
+    rng = random.Random(8)
+    items = [[f"w{rng.randrange(40)}" for _ in range(size)] for size in [*range(1, 17), 25, 40]]
+    texts = []
+    for _ in range(60):
+        text = [f"w{rng.randrange(40)}" for _ in range(rng.randrange(30))]
+        for item in rng.sample(items, 2):
+            text += [w if rng.random() < 0.85 else "x" for w in item][rng.randrange(2) :]
+        texts.append(text)
+    docs = spark.createDataFrame([(k, " ".join(t)) for k, t in enumerate(texts)], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(k, " ".join(t)) for k, t in enumerate(items)], "item_id long, text string")
+    got = {(r.doc_id, r.item_id): r.share for r in decontamination.leaks(docs, benchmark).collect()}
+    want = {(d, i): _overlap(t, item)[1] for d, t in enumerate(texts) for i, item in enumerate(items)}
+    assert got == {k: v for k, v in want.items() if v}
+
+
+def test_repeated_items_cost_little_and_everyday_words_remove_nothing(spark, tmp_path):
+    item = " ".join(f"w{k}" for k in range(20))
+    docs = _docs(spark, [f"{item} " * 2000, "yes, they did", None])
+    spark.createDataFrame([(1, item), (2, "Yes")], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    start = time.monotonic()
+    kept = decontamination.drop_leaking_documents(spark, docs, str(tmp_path))
+    assert kept.columns == docs.columns and sorted(r.text or "" for r in kept.collect()) == ["", "", "no id", "yes, they did"]
+    assert time.monotonic() - start < 20
 
 
 def test_packing_places_each_token_once(spark):
