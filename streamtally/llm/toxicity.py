@@ -20,20 +20,22 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from streamtally.llm import texts
 from streamtally.llm.models import logit, sigmoid
+from streamtally.llm.storage import small_side
 
-#: Texts that the fit reads, at most; all documents are scored.
+#: Texts that the fit reads, at most, and bytes of each of the two kinds; all documents are scored. More unlabelled
+#: texts tell more exactly how common a word is, and so keep common words of rarer languages out of the features.
 MOST_TOXIC = 2000
-MOST_UNLABELLED = 5000
-MOST_WORDS = 256
-#: Confirmed texts that must hold a word; how many times the share of unlabelled texts their share must be, and how far
+MOST_UNLABELLED = 10_000
+MOST_BYTES = 100_000_000
+#: Confirmed texts that must hold a word; how many times the share of clean texts their share must be, and how far
 #: it must stand out, in standard errors. No share of all confirmed texts is asked for: few are in a rarer language.
 LEAST_TEXTS = 3
-LEAST_LIFT = 4.0
+LEAST_LIFT = 20.0
 LEAST_ERRORS = 4.0
 THRESHOLD = 0.7
 #: Bytes of a word's beginnings.
@@ -96,8 +98,11 @@ class Model:
         return F.arrow_udf(judge, "double").asNondeterministic()(text)
 
 
-def non_negative_pu(toxic: np.ndarray, unlabelled: np.ndarray, prior: float, steps: int = 1000, rate: float = 0.05, ridge: float = 1e-4) -> np.ndarray:
-    """Weights (the intercept last) of a linear classifier with the logistic loss, by Adam on all rows at once."""
+def non_negative_pu(toxic: np.ndarray, unlabelled: np.ndarray, prior: float, steps: int = 1000, rate: float = 0.05, ridge: float = 3e-3) -> np.ndarray:
+    """Weights (the intercept last) of a linear classifier with the logistic loss, by Adam on all rows at once.
+
+    The fewer toxic rows there are, the more ``ridge`` holds the weights back.
+    """
     p, u = (np.hstack([x, np.ones((len(x), 1))]) for x in (toxic.astype(np.float64), unlabelled.astype(np.float64)))
     w = np.zeros(p.shape[1])
     w[-1] = logit(prior)
@@ -108,24 +113,31 @@ def non_negative_pu(toxic: np.ndarray, unlabelled: np.ndarray, prior: float, ste
         clean_slope = u.T @ in_all / len(u) - prior * (p.T @ as_toxic) / len(p)
         toxic_slope = -prior * (p.T @ (1 - as_toxic)) / len(p)
         slope = toxic_slope + clean_slope if clean_risk >= 0 else -clean_slope
-        slope = slope + ridge * np.append(w[:-1], 0)
+        slope = slope + ridge / len(p) * np.append(w[:-1], 0)
         mean, square = 0.9 * mean + 0.1 * slope, 0.999 * square + 0.001 * slope**2
         w -= rate * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.999**step)) + 1e-8)
     return w
 
 
+def _sampled(rows: DataFrame, most: int) -> DataFrame:
+    """``id`` of at most ``most`` of ``rows`` (``id, size``) with MOST_BYTES together, in the order of a hash; one row at least."""
+    order = F.xxhash64("id")
+    some = rows.select("id", "size", order.alias("order")).orderBy("order", "id").limit(most)
+    before = F.sum("size").over(Window.orderBy("order", "id").rowsBetween(Window.unboundedPreceding, Window.currentRow)) - F.col("size")
+    return some.select("id", (before + F.when(before > 0, F.col("size")).otherwise(0)).alias("bytes")).where(F.col("bytes") <= MOST_BYTES).select("id")
+
+
 def fitted(docs: DataFrame, labels: DataFrame) -> Model:
     """A ``Model`` from ``docs`` (``id, text``) and ``labels`` (``id, toxic`` with 0 or 1).
 
     The labels give the confirmed examples and the class prior. The driver holds the word sets
-    of MOST_TOXIC + MOST_UNLABELLED texts at most.
+    of MOST_TOXIC + MOST_UNLABELLED texts at most, and not of more than MOST_BYTES each.
     """
     rated, found = labels.agg(F.count("toxic"), F.sum("toxic")).first()
     prior = ((found or 0) + 1) / (rated + 2)
-    order = F.xxhash64("id")
-    confirmed = labels.where("toxic = 1 and id is not null").select("id").distinct().orderBy(order, "id").limit(MOST_TOXIC)
-    others = docs.where("id is not null").select("id").orderBy(order, "id").limit(MOST_UNLABELLED)
-    chosen = confirmed.select("id", F.lit(True).alias("confirmed")).unionAll(others.select("id", F.lit(False)))
+    sizes = docs.where("id is not null").select("id", F.coalesce(F.octet_length("text"), F.lit(0)).alias("size"))
+    confirmed = _sampled(sizes.join(small_side(labels.where("toxic = 1").select("id").distinct()), "id"), MOST_TOXIC)
+    chosen = confirmed.select("id", F.lit(True).alias("confirmed")).unionAll(_sampled(sizes, MOST_UNLABELLED).select("id", F.lit(False)))
     rows = docs.join(F.broadcast(chosen), "id").select("confirmed", word_sets(F.col("text")).alias("words")).toArrow()
     held, toxic_row = rows["words"].combine_chunks(), rows["confirmed"].to_pylist()
     sets = np.split(held.flatten().to_numpy().view(np.uint64), np.cumsum(held.value_lengths().to_numpy())[:-1]) if len(held) else []
@@ -139,8 +151,9 @@ def fitted(docs: DataFrame, labels: DataFrame) -> Model:
     other = np.where(everywhere[at] == words, often[at], 0) if len(everywhere) else np.zeros(len(words))
     share, base = counts / len(toxic), (other + 1) / (len(unlabelled) + 1)
     errors = (share - base) / np.sqrt(base * (1 - np.minimum(base, 0.999)) / len(toxic))
-    good = np.flatnonzero((counts >= LEAST_TEXTS) & (share >= LEAST_LIFT * base) & (errors >= LEAST_ERRORS))
-    words = np.sort(words[good[np.argsort(-errors[good], kind="stable")[:MOST_WORDS]]])
+    clean = np.maximum((base - prior * share) / (1 - prior), 1 / (len(unlabelled) + 1))  # without the toxic ones among the unlabelled
+    good = np.flatnonzero((counts >= LEAST_TEXTS) & (share >= LEAST_LIFT * clean) & (errors >= LEAST_ERRORS))
+    words = words[good]
     w = non_negative_pu(*(np.stack([np.isin(words, x) for x in part]) for part in (toxic, unlabelled)), prior)
     return Model(words, w[:-1], float(w[-1]))
 
