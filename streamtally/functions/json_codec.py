@@ -107,9 +107,10 @@ def _decode_stages(value: str, model: dict[str, str], ignore_unknown: bool = Fal
     1. parse the text once (VARIANT-typed fields), flag null records, text that is
        not an object or not UTF-8, and names outside the model;
     2. take each field's VARIANT and its JSON kind;
-    3. convert each field by its kind rule (null when the kind is not allowed);
-    4. the error reason (first failing rule) and the status;
-    5. typed fields, set for ok records only.
+    3. the text of numbers where a field's value depends on how they are written;
+    4. convert each field by its kind rule (null when the kind is not allowed);
+    5. the error reason (first failing rule) and the status;
+    6. typed fields, set for ok records only.
     """
     schema = ", ".join(f"`{name}` variant" for name in model) + ", `__corrupt` string"
     options = ", ".join(f"{_sql_string(k)}, {_sql_string(v)}" for k, v in _STRICT_JSON.items())
@@ -127,10 +128,11 @@ def _decode_stages(value: str, model: dict[str, str], ignore_unknown: bool = Fal
     for i, name in enumerate(model):
         kinds.append((f"__v{i}", f"__parsed.`{name}`"))
         kinds.append((f"__k{i}", f"schema_of_variant(__parsed.`{name}`)"))
-    values = [
-        (f"__val{i}", _FIELD_VALUES[kind](f"__v{i}", f"__k{i}", _number_text(text, name, f"__v{i}")))
-        for i, (name, kind) in enumerate(model.items())
-    ]
+    # how numbers are written only matters for those in string fields and those with a fraction, which few records have
+    written = {i: f"__k{i} <> 'STRING' AND {_NUMBER.format(k=f'__k{i}')}" if kind == "string" else f"startswith(__k{i}, 'DECIMAL')" for i, kind in enumerate(model.values()) if kind != "integer"}
+    texts = [_number_text(text, name, f"__v{i}") if i in written else "NULL" for i, name in enumerate(model)]
+    numbers = [("__numbers", f"CASE WHEN {' OR '.join(written.values())} THEN array({', '.join(texts)}) END" if written else "NULL")]
+    values = [(f"__val{i}", _FIELD_VALUES[kind](f"__v{i}", f"__k{i}", f"__numbers[{i}]")) for i, kind in enumerate(model.values())]
     field_ok = " AND ".join(f"(__v{i} IS NULL OR __k{i} = 'VOID' OR __val{i} IS NOT NULL)" for i in range(len(model)))
     reason = (
         "CASE WHEN __null_record THEN NULL WHEN __not_json THEN 'not_json' "
@@ -148,7 +150,7 @@ def _decode_stages(value: str, model: dict[str, str], ignore_unknown: bool = Fal
         (name, f"CAST(CASE WHEN {STATUS_FIELD} = '{STATUS_OK}' THEN __val{i} END AS {types[kind]})")
         for i, (name, kind) in enumerate(model.items())
     ]
-    return [parse, kinds, values, outcome, typed]
+    return [parse, kinds, numbers, values, outcome, typed]
 
 
 def decode_frame(
