@@ -43,6 +43,7 @@ from streamtally.streaming.sinks import (
     write_text_batch,
     write_topic_batch,
 )
+from streamtally.streaming.tables import KeyedTable
 
 COMMIT_INTERVAL = {"processingTime": "10 seconds"}
 
@@ -281,43 +282,30 @@ def start_search_export(
     return _trigger(decoded.writeStream.option("checkpointLocation", checkpoint).foreachBatch(emit), trigger).start()
 
 
-def merge_count_batch(spark: SparkSession, batch: DataFrame, table: str) -> None:
-    """Merge decoded count records into the keyed current-counts table at ``table``.
+def counts_table(spark: SparkSession, table: str) -> KeyedTable:
+    """The current counts kept in the folder ``table``: for each user and window the revision with the greatest offset."""
+    columns = "wday bigint, userName string, windowStart bigint, count bigint, windowEnd bigint, offset bigint, revisions bigint"
+    return KeyedTable(spark, table, ["wday", "userName", "windowStart"], columns, slices="wday")
 
-    The table keeps, per (userName, windowStart), the revision with the greatest
-    offset and the set of offsets folded so far, partitioned by window day.  Only
-    the days a batch touches are rewritten; merging the same batch twice gives the
-    same table, because the fold takes a maximum and a set union.
+
+def merge_count_batch(batch: DataFrame, batch_id: int, table: str) -> None:
+    """Merge a micro-batch of decoded count records, each new to the table, into the current counts.
+
+    Only the keys of the batch are read and written. A batch that is run again changes nothing.
     """
-    rows = batch.where(
-        (F.col("status") == STATUS_OK) & F.col("userName").isNotNull() & F.col("windowStart").isNotNull()
-    ).select(
-        "userName", "windowStart", "count", "windowEnd", "offset",
-        F.array(F.col("offset")).alias("offsets"),
-        F.floor(F.col("windowStart") / F.lit(86_400_000)).alias("wday"),
-    )
-    merged_input = rows
-    if path_exists(spark, table):
-        days = rows.select("wday").distinct()
-        merged_input = rows.unionByName(spark.read.parquet(table).join(days, "wday", "left_semi").select(*rows.columns))
-    rec = F.struct("count", "windowEnd", "offset")
-    merged = merged_input.groupBy("wday", "userName", "windowStart").agg(
-        F.max_by(rec, F.col("offset")).alias("r"),
-        F.array_distinct(F.flatten(F.collect_list("offsets"))).alias("offsets"),
-    ).select("userName", "windowStart", "r.count", "r.windowEnd", "r.offset", "offsets", "wday")
-    # materialise (in the shared checkpoint folder) before overwriting the partitions it was read from
-    merged = merged.checkpoint(eager=True)
-    (
-        merged.hint("rebalance", "wday").write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("wday")
-        .parquet(table)
-    )
+    current = counts_table(batch.sparkSession, table)
+    rows = batch.where((F.col("status") == STATUS_OK) & F.col("userName").isNotNull() & F.col("windowStart").isNotNull())
+    day = F.floor(F.col("windowStart") / F.lit(86_400_000))
+    rows = rows.select(day.alias("wday"), "userName", "windowStart", "count", "windowEnd", "offset", F.lit(1).cast("bigint").alias("revisions")).persist()
+    both = rows.unionByName(current.read(current.version(before=batch_id), of=rows))
+    last = F.max_by(F.struct("count", "windowEnd", "offset"), "offset").alias("last")
+    merged = both.groupBy("wday", "userName", "windowStart").agg(last, F.sum("revisions").alias("revisions"))
+    current.commit(batch_id, merged.select("wday", "userName", "windowStart", "last.*", "revisions"))
+    rows.unpersist()
 
 
 def read_counts_table(spark: SparkSession, table: str) -> DataFrame:
-    t = spark.read.parquet(table)
-    return t.select("userName", "windowStart", "count", "windowEnd", F.size("offsets").cast("bigint").alias("revisions"))
+    return counts_table(spark, table).read().select("userName", "windowStart", "count", "windowEnd", "revisions")
 
 
 def start_counts_table(
@@ -330,10 +318,10 @@ def start_counts_table(
 ) -> StreamingQuery:
     """Fold the counts topic into the keyed current-counts table, batch by batch."""
     source = stream_topic_folder(spark, counts_folder) if source is None else source
-    decoded = decode_counts(source, keep=["partition", "offset"])
+    decoded = decode_counts(landed_once(source), keep=["partition", "offset"])
 
     def emit(batch: DataFrame, batch_id: int) -> None:
-        merge_count_batch(spark, batch, table)
+        merge_count_batch(batch, batch_id, table)
 
     return _trigger(decoded.writeStream.option("checkpointLocation", checkpoint).foreachBatch(emit), trigger).start()
 

@@ -151,3 +151,21 @@ def test_mid_table_window_counts(spark, mid_dir):
     assert got == brute.window_counts(logins, 1000)
     daily = _as_dict(counting.login_counts_daily(spark, mid_dir), ["userName", "windowStart"], "count")
     assert daily == brute.window_counts(logins, 86_400_000)
+
+
+def test_coalesced_updates_match_brute_force(spark, odd_dir, logins):
+    times = {}
+    for r in sorted(brute.distinct_positions(brute.read_rows(f"{odd_dir}/login_topic.parquet")), key=lambda r: (r["partition"], r["offset"])):
+        before = times.get((r["partition"], "now"), 0)
+        times[r["partition"], "now"] = times[r["partition"], r["offset"]] = max(before, brute.epoch_ms(r["timestamp"]))
+    changes = defaultdict(lambda: defaultdict(int))
+    for r in logins:
+        commit = times[r["partition"], r["offset"]] // 10_000 * 10_000
+        changes[r["userName"], r["ms"] // 1000 * 1000][commit] += 1
+    expected = set()
+    for (user, start), commits in changes.items():
+        total = 0
+        for commit in sorted(commits):
+            total += commits[commit]
+            expected.add((commit, user, total, start, start + 1000))
+    assert {tuple(r) for r in counting.coalesced_updates(spark, odd_dir).collect()} == expected

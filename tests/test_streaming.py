@@ -137,9 +137,12 @@ def test_console_search_and_table_streams(spark, odd_dir, scratch_dir):
     jobs.start_counts_table(spark, topic, table, f"{base}/ckpt_table", trigger=NOW).awaitTermination()
     got = jobs.read_counts_table(spark, table)
     assert _same(got, published.counts_table_upsert(spark, odd_dir))
-    # merging a batch again leaves the table unchanged
+    # merging a batch again leaves the table unchanged, and so do copies of records that land later
     again = published.count_records(spark, odd_dir).where("offset % 2 = 1")
-    jobs.merge_count_batch(spark, again, table)
+    jobs.merge_count_batch(again, jobs.counts_table(spark, table).version(), table)
+    assert _same(jobs.read_counts_table(spark, table), published.counts_table_upsert(spark, odd_dir))
+    jobs.read_topic_folder(spark, topic).where("offset % 2 = 1").write.parquet(f"{topic}/batch=999999999999")
+    jobs.start_counts_table(spark, topic, table, f"{base}/ckpt_table", trigger=NOW).awaitTermination()
     assert _same(jobs.read_counts_table(spark, table), published.counts_table_upsert(spark, odd_dir))
     assert os.path.isdir(table)
 
