@@ -23,7 +23,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamtally.llm import texts
-from streamtally.llm.storage import small_side
 
 GRAM = 4
 BUCKETS = 1 << 16
@@ -98,6 +97,10 @@ def _whole(size: int, bounds: np.ndarray) -> np.ndarray:
     return inside
 
 
+#: Trusted documents that the target is learned from, at most; the corpus is counted whole.
+MOST_TRUSTED = 400_000
+
+
 def gram_counts(docs: DataFrame, text: str, trusted: str) -> DataFrame:
     """``bucket, corpus, trusted``: n-grams of all documents and of the trusted ones, summed in each task first."""
 
@@ -160,8 +163,12 @@ def judged(text: Column, weights: np.ndarray, least_ratio: float = LEAST_RATIO)
 
 
 def fitted(docs: DataFrame, trusted_ids: DataFrame, doc_id: str = "doc_id", text: str = "text") -> np.ndarray:
-    """``ratios`` over all of ``docs``, those in ``trusted_ids`` (one column) being trusted."""
-    ids = small_side(trusted_ids.toDF("trusted_id").where("trusted_id is not null").distinct())
+    """``ratios`` over all of ``docs``, those in ``trusted_ids`` (one column) being trusted.
+
+    Of more than MOST_TRUSTED ids, those first in the order of a hash are taken, so that no text is ever shuffled.
+    """
+    ids = trusted_ids.toDF("trusted_id").where("trusted_id is not null").distinct()
+    ids = F.broadcast(ids.orderBy(F.xxhash64("trusted_id"), "trusted_id").limit(MOST_TRUSTED))
     rows = docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text"))
     marked = rows.join(ids, rows["id"] == ids["trusted_id"], "left").select("text", F.col("trusted_id").isNotNull().alias("trusted"))
     return ratios(gram_counts(marked, "text", "trusted"))

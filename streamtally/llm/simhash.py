@@ -29,7 +29,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from streamtally.llm.storage import written
+from streamtally.llm.storage import small_side, written
 from streamtally.operators.graph import components
 
 SHINGLE = 3
@@ -236,7 +236,7 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """``docs`` with the smallest document of each group only, once; rows without an id all stay."""
     groups = written(grouped(_fingerprints(docs)), "document-groups")
-    copies = groups.where("id != group").select("id").distinct()
+    copies = small_side(groups.where("id != group").select("id").distinct())
     rows = docs.select(F.struct("*").alias("row"), docs["doc_id"].alias("id"))
     kept = rows.join(copies, "id", "left_anti")
     repeated = groups.where("id is not null").groupBy("id").count().where("count > 1").select("id")

@@ -28,12 +28,13 @@ RULES = (
     ("block", "net", "/es/"),
     ("block", "net", "/fr/"),
 )
-#: Words that mark adult, gambling and junk sites on their own.
-STRICT = ("adult", "casino", "escort", "escorts", "hentai", "malware", "nude", "phishing", "porn", "porno", "sex", "spam", "torrent", "viagra", "warez", "xxx")
-#: Words that do so only in company.
+#: Words that mark adult, gambling and junk sites on their own, in English, German, French and Spanish.
+STRICT = ("casino", "casinos", "escort", "escorts", "hentai", "porn", "porno", "pornos", "sexcam", "sexcams", "viagra", "warez", "xxx")
+#: Words that do so only in company, as serious sites write of the same topics.
 SOFT = (
-    "ads", "bet", "bets", "betting", "bonus", "cam", "cheap", "cialis", "click", "crack", "dating", "deal", "download", "farm", "free",
-    "girls", "hot", "jackpot", "keygen", "loan", "loans", "lottery", "pharmacy", "pill", "pills", "poker", "slots", "track", "tracker", "win", "winner",
+    "ads", "adult", "apuestas", "bet", "bets", "betting", "bonus", "cam", "cheap", "cialis", "citas", "click", "crack", "dating", "deal", "download", "erotica",
+    "erotik", "erotique", "farm", "free", "gewinnspiel", "girls", "gratis", "gratuit", "hot", "jackpot", "keygen", "kostenlos", "loan", "loans", "lottery", "malware",
+    "nude", "pharmacy", "phishing", "pill", "pills", "poker", "rencontres", "sex", "sexe", "sexo", "slots", "spam", "torrent", "track", "tracker", "wetten", "win", "winner",
 )
 SEVERAL = 2
 
@@ -55,7 +56,8 @@ def _after_scheme(url: Column) -> Column:
 def rule(host: Column, path: Column, rules: tuple[tuple[str, str, str], ...] = RULES) -> Column:
     """``verdict`` and ``rule`` of the longest rule that fits, null if none does."""
     longest_first = sorted(rules, key=lambda r: -len(r[1] + r[2]))
-    return F.coalesce(*[
+    none = F.lit(None).cast("struct<verdict:string,rule:string>")
+    return F.coalesce(none, *[
         F.when(((host == name) | host.endswith(f".{name}")) & path.startswith(start), F.struct(F.lit(verdict).alias("verdict"), F.lit(name + start).alias("rule")))
         for verdict, name, start in longest_first
     ])
@@ -89,10 +91,10 @@ def terms(url: Column, strict: tuple[str, ...] = STRICT, soft: tuple[str, ...] =
     return F.arrow_udf(count, "struct<strict:int,soft:int>").asNondeterministic()(url)
 
 
-def judged(pages: DataFrame) -> DataFrame:
-    """``page_id, host, path, rule, verdict, strict_terms, soft_terms`` for ``page_id, url``."""
-    found = pages.select("page_id", host(F.col("url")).alias("host"), path(F.col("url")).alias("path"), terms(F.col("url")).alias("terms"))
-    ruled = found.withColumn("by_rule", rule(F.col("host"), F.col("path")))
+def judged(pages: DataFrame, rules: tuple[tuple[str, str, str], ...] = RULES, strict: tuple[str, ...] = STRICT, soft: tuple[str, ...] = SOFT) -> DataFrame:
+    """``page_id, host, path, rule, verdict, strict_terms, soft_terms`` for ``page_id, url``, by the given rules and lower-case terms."""
+    found = pages.select("page_id", host(F.col("url")).alias("host"), path(F.col("url")).alias("path"), terms(F.col("url"), strict, soft).alias("terms"))
+    ruled = found.withColumn("by_rule", rule(F.col("host"), F.col("path"), rules))
     by_terms = F.when((F.col("terms.strict") > 0) | (F.col("terms.soft") >= SEVERAL), "block").otherwise("allow")
     return ruled.select(
         "page_id", "host", "path", "by_rule.rule", F.coalesce("by_rule.verdict", by_terms).alias("verdict"),

@@ -257,6 +257,22 @@ def test_url_rules_and_terms(spark):
     assert {list(urls)[r.page_id]: (r.verdict, r.rule) for r in url_filter.judged(df).collect()} == urls
 
 
+def test_url_rules_and_terms_of_ones_own(spark):
+    df = spark.createDataFrame([(1, "http://a.org/eels"), (2, "http://a.org/casino"), (3, "http://b.org/x/eels"), (4, "http://c.org/eel-pie/crab"), (5, "http://adult-education.org/")], "page_id long, url string")
+    got = url_filter.judged(df, (("allow", "b.org", "/x"),), strict=("eels",), soft=("eel", "crab"))
+    assert {r.page_id: r.verdict for r in got.collect()} == {1: "block", 2: "allow", 3: "allow", 4: "block", 5: "allow"}
+    assert {r.page_id: r.verdict for r in url_filter.judged(df, ()).collect()} == {1: "allow", 2: "block", 3: "allow", 4: "allow", 5: "allow"}
+
+
+def test_quality_rules_shuffle_no_text(spark, monkeypatch):
+    monkeypatch.setattr(quality_rules, "MOST_TRUSTED", 3)
+    docs, seen, counts = _docs(spark, ODD), [], quality_rules.gram_counts
+    monkeypatch.setattr(quality_rules, "gram_counts", lambda rows, *names: seen.append(rows) or counts(rows, *names))
+    assert quality_rules.fitted(docs, docs.select("doc_id")).any()
+    plan = seen[0]._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
 def test_toxicity_of_unseen_texts(spark):
     rng = random.Random(4)
     plain = [f"word{k}" for k in range(300)]
