@@ -1,13 +1,17 @@
-"""Erasing the records of users who deleted their account."""
+"""Erasing the records of users who deleted their account, and collecting those of the others."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from streamtally.operators.records import decode_logins, decode_logouts, key_text
+from streamtally.functions.json_codec import STATUS_OK
+from streamtally.operators.records import decode_accounts, decode_counts, decode_logins, decode_logouts, key_text
+from streamtally.operators.scans import sums_before
+from streamtally.operators.tables import latest_per_key
 from streamtally.plans.accounts import latest_accounts
-from streamtally.schemas import LOGIN_TABLE, LOGOUT_TABLE
+from streamtally.plans.feeds import parse_feed
+from streamtally.schemas import ACCOUNT_MODEL, ACCOUNT_TABLE, COUNT_MODEL, COUNT_TABLE, LOGIN_CSV_TABLE, LOGIN_MODEL, LOGIN_TABLE, LOGOUT_MODEL, LOGOUT_TABLE
 from streamtally.session import fresh_dir
 from streamtally.sources.topics import distinct_records, read_topic, read_topic_table
 
@@ -40,3 +44,51 @@ def erase_deleted_users(spark: SparkSession, data_dir: str) -> DataFrame:
         distinct_records(kept).write.parquet(f"{out}/{table}.parquet")
     remaining = [read_topic(spark, f"{out}/{table}.parquet") for table in (LOGIN_TABLE, LOGOUT_TABLE)]
     return remaining[0].unionByName(remaining[1]).select("topic", "partition", "offset", "key", "value", "timestamp")
+
+
+#: Fields that no export holds.
+SECRET = {"userPassword"}
+
+
+def _decoded_fields(decoded: DataFrame, names: list[str], ok) -> DataFrame:
+    """``topic, partition, offset, timestamp, key, userName, data`` of decoded records, ``data`` empty where not ``ok``."""
+    fields = [F.when(F.col(n).isNotNull(), F.struct(F.lit(n).alias("name"), F.col(n).cast("string").alias("value"))) for n in sorted(set(names) - SECRET)]
+    nothing = F.array().cast("array<struct<name:string,value:string>>")
+    data = F.when(ok, F.array_compact(F.array(*fields))).otherwise(nothing).alias("data")
+    return decoded.select("topic", "partition", "offset", "timestamp", "key", F.when(ok, F.col("userName")).alias("userName"), data)
+
+
+def personal_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every distinct record of all topics with its key, its user and its decoded fields, passwords left out."""
+    found = []
+    for table, decode, model, status in (
+        (LOGIN_TABLE, decode_logins, LOGIN_MODEL, "status"), (LOGOUT_TABLE, decode_logouts, LOGOUT_MODEL, "status"),
+        (ACCOUNT_TABLE, decode_accounts, ACCOUNT_MODEL, "status_code"), (COUNT_TABLE, decode_counts, COUNT_MODEL, "status"),
+    ):
+        found.append(_decoded_fields(decode(read_topic_table(spark, data_dir, table)), list(model), F.col(status) == STATUS_OK))
+    feed = distinct_records(read_topic_table(spark, data_dir, LOGIN_CSV_TABLE))
+    place = feed.select("topic", "partition", "offset", key_text().alias("key"))
+    lines = parse_feed(feed).join(place, ["partition", "offset"])
+    found.append(_decoded_fields(lines, ["userName", "ip", "date"], F.col("reason").isNull()))
+    records = found[0]
+    for more in found[1:]:
+        records = records.unionByName(more)
+    return distinct_records(records)
+
+
+def user_data_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All that the topics hold on each person with an account, written in order of person and time.
+
+    A record belongs to whom its key or its decoded user name is; one that can't be read is judged by its key.
+    """
+    out = fresh_dir(spark, "user_data_export")
+    accounts = read_topic_table(spark, data_dir, ACCOUNT_TABLE).select("partition", "offset", "timestamp", key_text().alias("key"), F.col("value").isNotNull().alias("exists"))
+    people = latest_per_key(distinct_records(accounts.where("key is not null"), ["partition", "offset"]), "key", ["exists"]).where("exists").select(F.col("key").alias("person"))
+    names = F.explode(F.array_distinct(F.array_compact(F.array("key", "userName"))))
+    owned = personal_records(spark, data_dir).select("*", names.alias("person")).join(people, "person")
+    owned.select("person", "topic", "partition", "offset", F.col("timestamp").alias("event_time"), "data", F.lit(1).alias("one")).write.parquet(f"{out}/records")
+    order = ["event_time", "topic", "partition", "offset"]
+    numbered = sums_before(spark.read.parquet(f"{out}/records"), ["person"], order, {"before": "one"}, F.floor(F.unix_millis("event_time") / F.lit(60_000)))
+    export = numbered.select("person", (F.col("before") + 1).cast("bigint").alias("position"), "topic", "partition", "offset", "event_time", "data")
+    export.repartitionByRange("person", "position").sortWithinPartitions("person", "position").write.parquet(f"{out}/export")
+    return spark.read.parquet(f"{out}/export")
