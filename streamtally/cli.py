@@ -20,7 +20,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from streamtally.plans import accounts, activity, counting, exports, feeds, forecast, imports, incidents, keyed_topics, places, privacy, published, quality, risk, sessions
+from streamtally.plans import accounts, activity, counting, exports, feeds, forecast, imports, incidents, keyed_topics, load_test, places, privacy, published, quality, risk, sessions
 from streamtally.sources.topics import read_kafka_stream
 from streamtally.streaming import jobs, live, summaries
 
@@ -35,7 +35,7 @@ SERVICES = {
 
 def batch_jobs() -> dict[str, Job]:
     """Every job that reads a data folder of landed topics and returns a DataFrame."""
-    modules = [counting, quality, accounts, published, activity, sessions, feeds, exports, risk, keyed_topics, places, privacy, incidents, forecast, imports, jobs, live, summaries]
+    modules = [counting, quality, accounts, published, activity, sessions, feeds, exports, risk, keyed_topics, places, privacy, incidents, forecast, load_test, imports, jobs, live, summaries]
     names = {
         counting: [
             "login_counts_daily", "login_counts_payload_time", "login_count_changelog",
@@ -70,6 +70,7 @@ def batch_jobs() -> dict[str, Job]:
         privacy: ["erase_deleted_users", "user_data_export"],
         incidents: ["login_incidents"],
         forecast: ["login_volume_forecast"],
+        load_test: ["load_test_logins"],
         jobs: ["login_window_counts", "counts_console_feed", "counts_table_upsert", "counts_search_export", "dedup_login_records", "login_services_chain"],
         imports: ["account_snapshot_import"],
         summaries: ["active_users_any_span"],
