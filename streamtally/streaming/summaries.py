@@ -16,7 +16,7 @@ from streamtally.operators.records import valid_logins
 from streamtally.plans.activity import SEQUENCE_FEED_PREFIX
 from streamtally.schemas import LOGIN_TABLE
 from streamtally.session import fresh_dir
-from streamtally.sources.topics import read_topic_stream
+from streamtally.sources.topics import read_table_stream
 from streamtally.streaming.jobs import COMMIT_INTERVAL, landed_once
 from streamtally.streaming.tables import KeyedTable
 
@@ -79,6 +79,6 @@ def span_activity(summaries: DataFrame) -> DataFrame:
 def active_users_any_span(spark: SparkSession, data_dir: str) -> DataFrame:
     """Users, returning users and clock skew of every span of days in the login topic, from its hourly summaries."""
     run = fresh_dir(spark, "hourly_summaries")
-    source = read_topic_stream(spark, data_dir, f"{LOGIN_TABLE}.parquet")
+    source = read_table_stream(spark, data_dir, LOGIN_TABLE)
     start_hourly_summaries(source, f"{run}/table", f"{run}/checkpoint", {"availableNow": True}).awaitTermination()
     return span_activity(hourly_summaries(spark, f"{run}/table").read())
