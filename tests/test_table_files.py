@@ -28,3 +28,7 @@ def test_counts_table(spark, small_dir, folder_dir):
 
 def test_account_counts(spark, small_dir, folder_dir):
     _same(spark, live.account_last_count_join, small_dir, folder_dir)
+
+
+def test_counts_search_export(spark, small_dir, folder_dir):
+    _same(spark, jobs.counts_search_export, small_dir, folder_dir)
