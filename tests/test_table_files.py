@@ -32,3 +32,7 @@ def test_account_counts(spark, small_dir, folder_dir):
 
 def test_counts_search_export(spark, small_dir, folder_dir):
     _same(spark, jobs.counts_search_export, small_dir, folder_dir)
+
+
+def test_dedup_login_records(spark, small_dir, folder_dir):
+    _same(spark, jobs.dedup_login_records, small_dir, folder_dir)
