@@ -36,3 +36,7 @@ def test_counts_search_export(spark, small_dir, folder_dir):
 
 def test_dedup_login_records(spark, small_dir, folder_dir):
     _same(spark, jobs.dedup_login_records, small_dir, folder_dir)
+
+
+def test_login_services_chain(spark, small_dir, folder_dir):
+    _same(spark, jobs.login_services_chain, small_dir, folder_dir)
