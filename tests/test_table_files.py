@@ -40,3 +40,7 @@ def test_dedup_login_records(spark, small_dir, folder_dir):
 
 def test_login_services_chain(spark, small_dir, folder_dir):
     _same(spark, jobs.login_services_chain, small_dir, folder_dir)
+
+
+def test_login_window_counts(spark, small_dir, folder_dir):
+    _same(spark, jobs.login_window_counts, small_dir, folder_dir)
