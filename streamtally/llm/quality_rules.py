@@ -97,7 +97,7 @@ def _whole(size: int, bounds: np.ndarray) -> np.ndarray:
     return inside
 
 
-#: Trusted documents that the target is learned from, at most; the corpus is counted whole.
+#: Trusted ids that are sent to all tasks at once, about; more are taken in several passes.
 MOST_TRUSTED = 400_000
 
 
@@ -165,13 +165,19 @@ def judged(text: Column, weights: np.ndarray, least_ratio: float = LEAST_RATIO)
 def fitted(docs: DataFrame, trusted_ids: DataFrame, doc_id: str = "doc_id", text: str = "text") -> np.ndarray:
     """``ratios`` over all of ``docs``, those in ``trusted_ids`` (one column) being trusted.
 
-    Of more than MOST_TRUSTED ids, those first in the order of a hash are taken, so that no text is ever shuffled.
+    Every trusted text counts. No text is ever shuffled: the ids go to the texts, in slices where they are many,
+    and each slice after the first reads its own trusted texts alone.
     """
     ids = trusted_ids.toDF("trusted_id").where("trusted_id is not null").distinct()
-    ids = F.broadcast(ids.orderBy(F.xxhash64("trusted_id"), "trusted_id").limit(MOST_TRUSTED))
+    slices = max(1, -(-ids.count() // MOST_TRUSTED))
     rows = docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text"))
-    marked = rows.join(ids, rows["id"] == ids["trusted_id"], "left").select("text", F.col("trusted_id").isNotNull().alias("trusted"))
-    return ratios(gram_counts(marked, "text", "trusted"))
+    counts = None
+    for k in range(slices):
+        some = F.broadcast(ids.where(F.pmod(F.xxhash64("trusted_id"), F.lit(slices)) == k))
+        marked = rows.join(some, rows["id"] == some["trusted_id"], "inner" if k else "left").select("text", F.col("trusted_id").isNotNull().alias("trusted"))
+        found = gram_counts(marked, "text", "trusted")
+        counts = counts.unionAll(found.withColumn("corpus", F.lit(0).cast("long"))) if k else found
+    return ratios(counts.groupBy("bucket").agg(F.sum("corpus").alias("corpus"), F.sum("trusted").alias("trusted")) if slices > 1 else counts)
 
 
 def trusted_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -273,6 +273,14 @@ def test_quality_rules_shuffle_no_text(spark, monkeypatch):
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
 
 
+def test_quality_rules_learn_from_every_trusted_text(spark, monkeypatch):
+    docs = _docs(spark, [f"{word} and the rest" for word in ("eel", "crab", "squid", "whale", "shrimp", "prawn", "other", "more")])
+    trusted = docs.where("id < 6").select("id")
+    at_once = quality_rules.fitted(docs, trusted, "id")
+    monkeypatch.setattr(quality_rules, "MOST_TRUSTED", 2)
+    assert at_once.any() and (quality_rules.fitted(docs, trusted, "id") == at_once).all()
+
+
 def test_toxicity_of_unseen_texts(spark):
     rng = random.Random(4)
     plain = [f"word{k}" for k in range(300)]
