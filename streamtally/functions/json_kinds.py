@@ -10,10 +10,12 @@ from __future__ import annotations
 
 import json
 import sys
+from collections.abc import Iterator
 
 import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -113,3 +115,24 @@ def field_kinds(value: Column) -> Column:
 def path_kinds(value: Column) -> Column:
     """Like ``field_kinds`` for the paths of fields at any depth."""
     return _path_kinds_udf(value)
+
+
+def daily_path_kinds(records: DataFrame) -> DataFrame:
+    """``topic, day, kinds`` of ``topic, day, value``, the kinds as in ``path_kinds``.
+
+    A row holds what is distinct among many values of its topic and day. There is none for values that are no objects.
+    """
+
+    def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            kinds: dict = {}
+            for topic, day, raw in zip(*(column.to_pylist() for column in batch.columns)):
+                some = path_kinds_of(raw)
+                if some is not None:
+                    kinds.setdefault((topic, day), set()).update(some)
+            rows = [{"topic": topic, "day": day, "kinds": _as_rows(list(some))} for (topic, day), some in kinds.items()]
+            yield pa.RecordBatch.from_pylist(rows, schema)
+
+    kind = pa.struct([("field", pa.string()), ("kind", pa.string())])
+    schema = pa.schema([("topic", pa.string()), ("day", pa.date32()), ("kinds", pa.list_(kind))])
+    return records.select("topic", "day", "value").mapInArrow(found, "topic string, day date, kinds array<struct<field: string, kind: string>>")

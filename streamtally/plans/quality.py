@@ -11,13 +11,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from streamtally.functions.json_codec import STATUS_ERROR, STATUS_NULL, STATUS_OK, encode_json
-from streamtally.functions.json_kinds import field_kinds, path_kinds
+from streamtally.functions.json_kinds import daily_path_kinds, field_kinds, path_kinds
 from streamtally.functions.text import render_login
 from streamtally.functions.time import HOUR_MS, bucket_timestamp, format_event_time, utc_day
 from streamtally.operators.records import decode_accounts, decode_counts
 from streamtally.operators.scans import previous_value
 from streamtally.plans.counting import decoded_logins, logins
 from streamtally.schemas import ACCOUNT_MODEL, ACCOUNT_TABLE, COUNT_MODEL, COUNT_TABLE, ENVELOPE_COLUMNS, LOGIN_TABLE, LOGOUT_TABLE, TOPIC_TABLES
+from streamtally.session import fresh_dir
 from streamtally.sources.topics import distinct_records, read_topic_table, union_topics
 
 # Duplicated landed records: one row per position found more than once.
@@ -162,7 +163,10 @@ def schema_drift(kinds: DataFrame) -> DataFrame:
 def topic_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Changes from day to day in the fields of all JSON topics, at any depth."""
     records = union_topics(read_topic_table(spark, data_dir, table) for table in (LOGIN_TABLE, LOGOUT_TABLE, ACCOUNT_TABLE, COUNT_TABLE))
-    return schema_drift(records.select("topic", utc_day(F.col("timestamp")).alias("day"), path_kinds(F.col("value")).alias("kinds")))
+    path = fresh_dir(spark, "topic_schema_drift")
+    # written, because each day is read as itself and as the day before the next
+    daily_path_kinds(records.select("topic", utc_day(F.col("timestamp")).alias("day"), "value")).write.parquet(path)
+    return schema_drift(spark.read.parquet(path))
 
 
 def login_audit_lines(spark: SparkSession, data_dir: str) -> DataFrame:

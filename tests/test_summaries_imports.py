@@ -5,6 +5,7 @@ from collections import defaultdict
 
 from pyspark.sql import functions as F
 
+from streamtally.functions.json_kinds import daily_path_kinds
 from streamtally.functions.time import utc_day
 from streamtally.operators.records import valid_logins
 from streamtally.plans import accounts, imports, quality
@@ -80,3 +81,9 @@ def test_audit_finds_lost_counts(spark, odd_dir, scratch_dir):
     assert saved.count() > 0 and audit.state_differences(saved, published).isEmpty()
     lost = audit.state_differences(saved, published.where("userName != 'svc_probe'"))
     assert {(r.userName, r.published) for r in lost.collect()} == {("svc_probe", None)}
+
+
+def test_path_kinds_of_a_day_come_together(spark):
+    values = spark.range(0, 1000, 1, 1).selectExpr("'t' topic", "date'2025-06-01' day", "cast(if(id = 7, '{\"a\": [1]}', '{\"a\": \"x\"}') as binary) value")
+    (row,) = daily_path_kinds(values).collect()
+    assert sorted(map(tuple, row.kinds)) == [("/a", "array"), ("/a", "string"), ("/a/~2", "number")]
