@@ -135,12 +135,22 @@ def _measured(docs: DataFrame) -> DataFrame:
     return docs.mapInArrow(measure, "id long, n_shingles long, node long, keys array<long>")
 
 
-def _groups(keyed: DataFrame) -> DataFrame:
-    """``node, label``: the nodes of ``keyed`` (``node, keys``) that keys connect with others."""
+def _edges(keyed: DataFrame) -> DataFrame:
+    """``node, hub``: rows that connect the nodes of ``keyed`` (``node, keys``) that share keys.
+
+    The least node with a key is its hub. Similar nodes share many keys with many hubs, so a node is
+    only tied to its least hub, and so are its other hubs: nodes with the same hubs need them once.
+    """
     single = keyed.select("node", F.explode("keys").alias("key"))
     hubs = single.groupBy("key").agg(F.min("node").alias("hub"), F.max("node").alias("other")).where("hub != other")
-    edges = written(single.join(hubs.select("key", "hub"), "key").select("node", "hub").distinct(), "may-link")
-    return components(edges, "node", "hub")
+    found = single.join(hubs.select("key", "hub"), "key").groupBy("node").agg(F.collect_set("hub").alias("hubs"))
+    tied = F.explode(F.array_union("hubs", F.array("node"))).alias("node")
+    return found.select(tied, F.array_min("hubs").alias("hub")).distinct()
+
+
+def _groups(keyed: DataFrame) -> DataFrame:
+    """``node, label``: the nodes of ``keyed`` (``node, keys``) that keys connect with others."""
+    return components(written(_edges(keyed), "may-link"), "node", "hub")
 
 
 def _unpacked(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
