@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from streamtally.functions.time import MINUTE_MS
 from streamtally.operators.records import valid_logins
-from streamtally.operators.scans import next_in_order, sums_before
+from streamtally.operators.scans import BUSY_ROWS, busy_blocks, next_in_order, sums_before
 from streamtally.plans.counting import logins
 from streamtally.session import fresh_dir
 
@@ -27,42 +27,46 @@ def _written(df: DataFrame, name: str) -> DataFrame:
 
 
 def _with_expiry(rows: DataFrame, age_ms: int) -> DataFrame:
-    """Each row twice: as it arrives (``arrives`` 1, ``step`` 1) and as it gets older than ``age_ms`` (0, -1)."""
+    """Each row twice: as it arrives (``arrives`` 1, ``step`` 1) and, without its position, as it gets older than ``age_ms`` (0, -1)."""
     moments = F.array(
         F.struct(F.col("ms"), F.lit(1).alias("arrives"), F.lit(1).alias("step")),
         F.struct((F.col("ms") + age_ms + 1).alias("ms"), F.lit(0).alias("arrives"), F.lit(-1).alias("step")),
     )
-    return rows.select(*[c for c in rows.columns if c != "ms"], F.inline(moments))
+    events = rows.select(*[c for c in rows.columns if c != "ms"], F.inline(moments))
+    return events.withColumns({c: F.when(F.col("arrives") == 1, F.col(c)) for c in ("partition", "offset")})
 
 
-def risk_features(valid: DataFrame, age_ms: int = HOUR_MS, block_ms: int = MINUTE_MS) -> DataFrame:
+def risk_features(valid: DataFrame, age_ms: int = HOUR_MS, block_ms: int = MINUTE_MS, most: int = BUSY_ROWS) -> DataFrame:
     """For each login of ``partition, offset, timestamp, userName, ip`` what earlier logins tell of it.
 
     Counts over the last hour are running sums in which every login adds one when it arrives and
     takes it back when it is too old. For the users of an address only a user's first current login
-    adds and only the last one takes back, so each counts once. All sums run in time blocks with a
-    carry: neither a busy user nor a busy address is ever ordered in one task.
+    adds and only the last one takes back, so each counts once. Logins are dealt by user once and by
+    address once, and carry what was found along. Users and addresses with more than ``most`` rows
+    are summed in time blocks with a carry, so none of them is ever ordered in one task.
     """
-    block = F.floor(F.col("ms") / F.lit(block_ms))
+    time_block, block = F.floor(F.col("ms") / F.lit(block_ms)), F.col("block")
     known = F.when(F.col("ip") != "n/a", F.col("ip")).alias("address")
     rows = _written(valid.select("partition", "offset", "userName", known, F.unix_millis("timestamp").alias("ms")), "logins")
-    events = _written(_with_expiry(rows, age_ms), "events")
+    events = busy_blocks(_with_expiry(rows, age_ms), ["userName"], time_block, "block", most)
 
-    by_user = sums_before(events, ["userName"], _ORDER, {"prior_logins": "arrives", "user_hour": "step"}, block).where("arrives = 1")
-    latest = next_in_order(
-        rows.withColumn("back", -F.col("ms")).withColumn("p", -F.col("partition")).withColumn("o", -F.col("offset")),
-        ["userName"], ["back", "p", "o"], "ms", "last_ms", F.floor(F.col("back") / F.lit(block_ms)),
-    ).select("partition", "offset", (F.col("ms") - F.col("last_ms")).alias("since_last_ms"))
-
-    by_pair = sums_before(events.where("address is not null"), ["address", "userName"], _ORDER, {"pair_logins": "arrives", "current": "step"}, block)
+    # all of a user's sums find the events where they are
+    found = sums_before(events.repartition("userName", "block"), ["userName"], _ORDER, {"prior_logins": "arrives", "user_hour": "step"}, block, events)
+    found = next_in_order(found, ["userName", "arrives"], ["ms", "partition", "offset"], "ms", "last_ms", block, events, backwards=True)
+    found = sums_before(found, ["address", "userName"], _ORDER, {"pair_logins": "arrives", "current": "step"}, block, events)
     edge = F.when((F.col("arrives") == 1) & (F.col("current") == 0), 1).when((F.col("arrives") == 0) & (F.col("current") == 1), -1).otherwise(0)
-    by_pair = _written(by_pair.withColumn("edge", edge), "pairs")
-    by_address = sums_before(by_pair, ["address"], _ORDER, {"users": "edge"}, block).where("arrives = 1").select(
-        "partition", "offset", (F.col("pair_logins") == 0).alias("new_ip"), (F.col("users") - (F.col("current") > 0).cast("int")).alias("ip_users_hour")
-    )
-    found = by_user.join(latest, ["partition", "offset"]).join(by_address, ["partition", "offset"], "left")
-    return found.select(
-        "partition", "offset", "userName", F.timestamp_millis("ms").alias("login_time"), "prior_logins", "since_last_ms", "user_hour", "new_ip", "ip_users_hour"
+    needed = (F.col("arrives") == 1) | (F.col("address").isNotNull() & (F.col("edge") != 0))
+    arrived = {c: F.when(F.col("arrives") == 1, F.col(c)) for c in ("userName", "prior_logins", "user_hour", "last_ms", "pair_logins", "current")}
+    found = _written(found.withColumn("edge", edge).where(needed).withColumns(arrived).drop("block", "step"), "by-user")
+
+    placed = busy_blocks(found.where("address is not null"), ["address"], time_block, "block", most)
+    by_address = sums_before(placed, ["address"], _ORDER, {"users": "edge"}, block).where("arrives = 1").drop("block")
+    nowhere = found.where("address is null").withColumn("users", F.lit(None).cast("bigint"))
+    return by_address.unionByName(nowhere).select(
+        "partition", "offset", "userName", F.timestamp_millis("ms").alias("login_time"), "prior_logins",
+        (F.col("ms") - F.col("last_ms")).alias("since_last_ms"), "user_hour",
+        F.when(F.col("address").isNotNull(), F.col("pair_logins") == 0).alias("new_ip"),
+        (F.col("users") - (F.col("current") > 0).cast("int")).alias("ip_users_hour"),
     )
 
 

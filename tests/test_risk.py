@@ -1,6 +1,9 @@
 """Login risk features and anomaly scores against plain Python over the same logins."""
 
+from pyspark.sql import functions as F
+
 from streamtally.operators.records import valid_logins
+from streamtally.operators.scans import busy_blocks
 from streamtally.plans import counting, risk
 
 HOUR = 3_600_000
@@ -34,6 +37,19 @@ def test_risk_features_equal_brute_force(spark, odd_dir, small_dir):
         assert len(rows) == len(got) and got == _features(_logins(spark, folder))
 
 
+def test_busy_users_and_addresses_are_summed_in_blocks(spark, odd_dir):
+    valid = valid_logins(counting.logins(spark, odd_dir), ["partition", "offset", "timestamp", "userName", "ip"])
+    rows = risk.risk_features(valid, most=5).collect()
+    got = {(r.partition, r.offset): (r.userName, r.prior_logins, r.since_last_ms, r.user_hour, r.new_ip, r.ip_users_hour) for r in rows}
+    assert len(rows) == len(got) and got == _features(_logins(spark, odd_dir))
+
+
+def test_only_busy_groups_are_divided(spark):
+    df = spark.createDataFrame([("a", k) for k in range(30)] + [("b", 1), ("c", 2), (None, 3)], "g string, o int")
+    got = {(r.g, r.o): r.b for r in busy_blocks(df, ["g"], F.floor(F.col("o") / 10), "b", 20).collect()}
+    assert got == {("a", k): k // 10 for k in range(30)} | {("b", 1): None, ("c", 2): None, (None, 3): None}
+
+
 def test_anomaly_scores_tell_users_apart(spark, small_dir):
     rows = risk.login_anomaly_scores(spark, small_dir).collect()
     start = 1_749_254_400_000
