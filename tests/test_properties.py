@@ -8,6 +8,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 import brute
+from streamtally.operators import graph
 from streamtally.operators.graph import components
 from streamtally.operators.intervals import next_within, previous_within
 from streamtally.operators.ranking import top_k
@@ -112,6 +113,24 @@ def test_components_match_union_find(spark, edges):
     assert got == {n: find(n) for n in parent}
 
 
+def test_a_large_group_is_joined_once_however_many_rounds_follow(spark, monkeypatch):
+    joined = []
+    write = graph._written
+
+    def counted(df, name):
+        out = write(df, name)
+        if name == "linked":
+            joined.append(out.count())
+        return out
+
+    monkeypatch.setattr(graph, "_written", counted)
+    large = [(n, 0) for n in range(100, 600)]
+    zigzag = [(n, g) for g, pair in enumerate([(599, 50), (50, 90), (90, 10), (10, 80), (80, 5), (5, 95), (95, 1)], 1) for n in pair]
+    got = components(spark.createDataFrame(large + zigzag, "node long, group long"))
+    assert {tuple(r) for r in got.collect()} == {(n, 1) for n, _ in large + zigzag}
+    assert len(joined) > 2 and sum(joined) < 1.1 * len(large + zigzag)
+
+
 names = st.sampled_from(["userName", "userPassword", "ip", "date", "dateAsString", "username", "deviceId"])
 values = st.one_of(
     st.none(),
