@@ -4,7 +4,7 @@ from pyspark.sql import Row
 from pyspark.sql import functions as F
 
 from brute import LOGIN_FIELDS, decode, distinct_positions, read_rows
-from streamtally.functions.json_codec import decode_frame, encode_json
+from streamtally.functions.json_codec import _decode_stages, decode_frame, encode_json
 from streamtally.functions.time import format_event_time
 from streamtally.operators.records import decode_counts, decode_logins
 from streamtally.plans import counting
@@ -140,3 +140,15 @@ def test_mid_table_matches_brute_force(spark, mid_dir):
         for r in decode_logins(spark.read.parquet(path), keep=["partition", "offset"]).distinct().collect()
     }
     assert got == expected
+
+
+def test_only_plain_records_skip_the_checks(spark):
+    # made-up values, some of them broken on purpose
+    plain = [b"{}", b'{"userName":"a\xc3\xa9 }","ip":null,"date":-12}', b'{"date":999999999999999999,"userName":"a","userName":"b"}']
+    others = [None, b"", b"null", b'{"userName":"a",}', b'{"userName":"a""ip":"b"}', b'{"userName":"a"} ', b'{"userName":"a"}\n', b'{"userName":"a\\n"}', b'{"userName":7}']
+    others += [b'{"userName":"a\xff"}', b'{"userName":"a\tb"}', b'{"date":"12"}', b'{"date":012}', b'{"date":1.0}', b'{"date":1234567890123456789}', b'{"x":"a"}', b'{"userName":{}}']
+    ((_, is_plain),) = _decode_stages("value", LOGIN_MODEL)[0]
+    found = _frame(spark, plain + others).selectExpr("offset", f"{is_plain} AS plain").where("plain").collect()
+    assert sorted(r.offset for r in found) == list(range(len(plain)))
+    rows = decode_logins(_frame(spark, plain), keep=["offset"]).orderBy("offset").collect()
+    assert [(r.status, r.userName, r.date) for r in rows] == [("ok", None, None), ("ok", "aé }", -12), ("ok", "b", 999999999999999999)]
